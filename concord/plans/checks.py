@@ -312,3 +312,101 @@ def negative_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = evaluate_summary(spark, lambda: negative_stock_check(spark, tables_dir),
                                SUMMARY_SCHEMA)
     return summary.select(F.lit("negative_stock").alias("check_name"), "*")
+
+
+# DuckDB statements of the expected results, over the tables as views.
+
+VALIDATE_CUSTOMERS_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE system = 'postgres') AS postgres_count,
+         count(*) FILTER (WHERE system = 'oracle') AS oracle_count,
+         count(*) FILTER (WHERE system = 'teradata') AS teradata_count,
+         count(*) FILTER (WHERE system = 'snowflake') AS snowflake_count
+  FROM customer_extracts WHERE created_date >= DATE '2026-08-30')
+SELECT *,
+  CASE WHEN postgres_count = oracle_count AND oracle_count = teradata_count
+            AND teradata_count = snowflake_count THEN 'PASSED' ELSE 'FAILED' END,
+  CASE WHEN postgres_count = oracle_count AND oracle_count = teradata_count
+            AND teradata_count = snowflake_count
+       THEN 'Customer counts match across all systems'
+       ELSE 'Customer counts do not match across systems' END
+FROM c
+"""
+
+REVENUE_DAYS_SQL = """
+WITH d AS (
+  SELECT CAST(transaction_date AS DATE) AS date,
+         count(*) FILTER (WHERE system = 'postgres') AS n_pg,
+         count(*) FILTER (WHERE system = 'snowflake') AS n_sf,
+         sum(amount) FILTER (WHERE system = 'postgres') AS pg,
+         sum(amount) FILTER (WHERE system = 'snowflake') AS sf
+  FROM ledger_entries WHERE transaction_date >= TIMESTAMP '2026-09-23 00:00:00'
+  GROUP BY 1)
+"""
+
+VALIDATE_REVENUE_SQL = REVENUE_DAYS_SQL + """
+, c AS (
+  SELECT coalesce(sum(n_pg), 0) AS rows_pg, coalesce(sum(n_sf), 0) AS rows_sf,
+         count(*) FILTER (WHERE n_pg > 0 AND n_sf > 0) AS compared,
+         count(*) FILTER (WHERE n_pg > 0 AND n_sf > 0 AND abs(pg - sf) * 100 > abs(pg)) AS flagged
+  FROM d)
+SELECT CASE WHEN rows_pg = 0 OR rows_sf = 0 THEN 'ERROR'
+            WHEN flagged > 0 THEN 'FAILED' ELSE 'PASSED' END,
+       CASE WHEN rows_pg = 0 OR rows_sf = 0 THEN
+                 'Error during validation: no rows in '
+                 || CASE WHEN rows_pg = 0 THEN 'postgres' ELSE 'snowflake' END
+                 || ' at or after 2026-09-23 00:00:00'
+            WHEN flagged > 0 THEN 'Found ' || flagged || ' days with revenue discrepancy > 1%'
+            ELSE 'Revenue data matches within 1% tolerance across systems' END,
+       CASE WHEN rows_pg > 0 AND rows_sf > 0 THEN compared END,
+       CASE WHEN rows_pg > 0 AND rows_sf > 0 THEN flagged END
+FROM c
+"""
+
+REVENUE_DISCREPANCIES_SQL = REVENUE_DAYS_SQL + """
+SELECT date, pg AS daily_revenue_pg, sf AS daily_revenue_sf,
+       CASE WHEN pg <> 0 THEN abs(CAST(pg - sf AS DOUBLE) / CAST(pg AS DOUBLE)) * 100 END
+FROM d WHERE n_pg > 0 AND n_sf > 0 AND abs(pg - sf) * 100 > abs(pg)
+ORDER BY date
+"""
+
+LOW_STOCK_PAIRS_SQL = """
+WITH l AS (SELECT * FROM stock_snapshots
+           WHERE system = 'postgres' AND current_stock < reorder_point),
+     r AS (SELECT * FROM stock_snapshots
+           WHERE system = 'oracle' AND current_stock < reorder_point),
+     p AS (SELECT l.product_id, l.product_name,
+                  l.current_stock AS current_stock_pg, l.last_updated AS last_updated_pg,
+                  r.current_stock AS current_stock_oracle, r.last_updated AS last_updated_oracle
+           FROM l JOIN r ON l.product_id IS NOT DISTINCT FROM r.product_id
+                        AND l.product_name IS NOT DISTINCT FROM r.product_name)
+"""
+
+INVENTORY_DISCREPANCIES_SQL = LOW_STOCK_PAIRS_SQL + """
+SELECT * FROM p WHERE current_stock_pg IS DISTINCT FROM current_stock_oracle
+"""
+
+VALIDATE_INVENTORY_SQL = LOW_STOCK_PAIRS_SQL + """
+, c AS (SELECT (SELECT count(*) FROM l) AS nl, (SELECT count(*) FROM r) AS nr,
+               (SELECT count(*) FROM p) AS compared,
+               (SELECT count(*) FROM p WHERE current_stock_pg <> current_stock_oracle) AS flagged)
+SELECT CASE WHEN nl = 0 OR nr = 0 THEN 'ERROR' WHEN flagged > 0 THEN 'FAILED' ELSE 'PASSED' END,
+       CASE WHEN nl = 0 OR nr = 0 THEN 'Error during inventory validation: no rows to compare in '
+                 || CASE WHEN nl = 0 THEN 'postgres' ELSE 'oracle' END
+            WHEN flagged > 0 THEN 'Found ' || flagged || ' products with inventory discrepancies'
+            ELSE 'Inventory levels match across systems' END,
+       CASE WHEN nl > 0 AND nr > 0 THEN compared END,
+       CASE WHEN nl > 0 AND nr > 0 THEN flagged END
+FROM c
+"""
+
+NEGATIVE_STOCK_SQL = """
+SELECT 'negative_stock',
+       CASE WHEN count(*) FILTER (WHERE current_stock < 0) > 0 THEN 'FAILED' ELSE 'PASSED' END,
+       CASE WHEN count(*) FILTER (WHERE current_stock < 0) > 0
+            THEN 'Found ' || count(*) FILTER (WHERE current_stock < 0)
+                 || ' snapshot rows with negative stock'
+            ELSE 'No snapshot row has negative stock' END,
+       count(*), count(*) FILTER (WHERE current_stock < 0)
+FROM stock_snapshots
+"""

@@ -159,7 +159,8 @@ def pair_counts(tagged: DataFrame, keys: Sequence[str], value: str, left: str, r
     For each key, pairs = n_left * n_right and equal pairs = sum over values
     of n_left(value) * n_right(value).  Two small aggregations replace the
     quadratic self-join, so a product with many snapshot rows on each side
-    costs its row count, not its pair count.  Keys group NULL with NULL.
+    costs its row count, not its pair count.  Keys group NULL with NULL; a
+    NULL value never equals anything, so such pairs count as mismatched.
     Columns: ``rows_left, rows_right, pairs, mismatched``.
     """
     is_l = F.col(side) == F.lit(left)
@@ -167,8 +168,9 @@ def pair_counts(tagged: DataFrame, keys: Sequence[str], value: str, left: str, r
     by_value = (tagged.filter(F.col(side).isin(left, right))
                       .groupBy(*keys, value)
                       .agg(F.count_if(is_l).alias("cl"), F.count_if(is_r).alias("cr")))
+    same = F.when(F.col(value).isNotNull(), F.col("cl") * F.col("cr")).otherwise(F.lit(0))
     by_key = by_value.groupBy(*keys).agg(F.sum("cl").alias("nl"), F.sum("cr").alias("nr"),
-                                         F.sum(F.col("cl") * F.col("cr")).alias("eq"))
+                                         F.sum(same).alias("eq"))
     return by_key.agg(
         F.coalesce(F.sum("nl"), F.lit(0)).alias("rows_left"),
         F.coalesce(F.sum("nr"), F.lit(0)).alias("rows_right"),

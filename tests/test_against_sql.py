@@ -2,7 +2,8 @@
 
 import pytest
 
-from concord.plans import checks, revenue
+from concord.plans import checks, customers, inventory, revenue
+from concord.sources import systems
 from tests.compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -22,6 +23,27 @@ CASES = [
     ("revenue_restatements", revenue.revenue_restatements, revenue.REVENUE_RESTATEMENTS_SQL),
     ("account_revenue_reconcile", revenue.account_revenue_reconcile,
      revenue.ACCOUNT_REVENUE_RECONCILE_SQL),
+    ("filter_trailing_month", customers.filter_trailing_month, customers.FILTER_TRAILING_MONTH_SQL),
+    ("count_by_system", customers.count_by_system, customers.COUNT_BY_SYSTEM_SQL),
+    ("counts_side_by_side", customers.counts_side_by_side, customers.COUNTS_SIDE_BY_SIDE_SQL),
+    ("counts_all_equal", customers.counts_all_equal, customers.COUNTS_ALL_EQUAL_SQL),
+    ("customer_count_history", customers.customer_count_history,
+     customers.CUSTOMER_COUNT_HISTORY_SQL),
+    ("customer_daily_reconcile", customers.customer_daily_reconcile,
+     customers.CUSTOMER_DAILY_RECONCILE_SQL),
+    ("customer_presence_matrix", customers.customer_presence_matrix,
+     customers.CUSTOMER_PRESENCE_MATRIX_SQL),
+    ("multi_system_scan", systems.multi_system_scan, customers.MULTI_SYSTEM_SCAN_SQL),
+    ("filter_low_stock", inventory.filter_low_stock, inventory.FILTER_LOW_STOCK_SQL),
+    ("join_composite_key", inventory.join_composite_key, inventory.COMPOSITE_PAIRS_SQL),
+    ("filter_mismatch", inventory.filter_mismatch, inventory.FILTER_MISMATCH_SQL),
+    ("discrepancy_verdict", inventory.discrepancy_verdict, inventory.DISCREPANCY_VERDICT_SQL),
+    ("discrepancy_verdict_by_pairs", inventory.discrepancy_verdict_by_pairs,
+     inventory.DISCREPANCY_VERDICT_SQL),
+    ("latest_stock_snapshot", inventory.latest_stock_snapshot, inventory.LATEST_STOCK_SQL),
+    ("low_stock_one_sided", inventory.low_stock_one_sided, inventory.LOW_STOCK_ONE_SIDED_SQL),
+    ("inventory_value_diff", inventory.inventory_value_diff, inventory.INVENTORY_VALUE_DIFF_SQL),
+    ("discrepancy_export", inventory.discrepancy_export, checks.INVENTORY_DISCREPANCIES_SQL),
 ]
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from concord.plans import checks, customers, inventory, revenue
+from concord.plans import (authorizations, checks, customers, inventory, operations, revenue,
+                           transactions)
 from concord.sources import systems
 from tests.compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
@@ -44,6 +45,23 @@ CASES = [
     ("low_stock_one_sided", inventory.low_stock_one_sided, inventory.LOW_STOCK_ONE_SIDED_SQL),
     ("inventory_value_diff", inventory.inventory_value_diff, inventory.INVENTORY_VALUE_DIFF_SQL),
     ("discrepancy_export", inventory.discrepancy_export, checks.INVENTORY_DISCREPANCIES_SQL),
+    ("transaction_match", transactions.transaction_match, transactions.TRANSACTION_MATCH_SQL),
+    ("key_coverage_check", transactions.key_coverage_check, transactions.KEY_COVERAGE_SQL),
+    ("duplicate_keys_by_system", transactions.duplicate_keys_by_system,
+     transactions.DUPLICATE_KEYS_SQL),
+    ("approx_account_heavy_hitters", transactions.approx_account_heavy_hitters,
+     transactions.HEAVY_HITTERS_SQL),
+    ("route_items", operations.route_items, operations.ROUTE_ITEMS_SQL),
+    ("route_volume_daily", operations.route_volume_daily, operations.ROUTE_VOLUME_DAILY_SQL),
+    ("batch_outcomes", operations.batch_outcomes, operations.BATCH_OUTCOMES_SQL),
+    ("batch_error_lines", operations.batch_error_lines, operations.BATCH_ERROR_LINES_SQL),
+    ("daily_operations", operations.daily_operations, operations.DAILY_OPERATIONS_SQL),
+    ("item_retry_summary", operations.item_retry_summary, operations.ITEM_RETRY_SUMMARY_SQL),
+    ("authorization_routing", authorizations.authorization_routing,
+     authorizations.AUTHORIZATION_ROUTING_SQL),
+    ("authorization_gate_counts", authorizations.authorization_gate_counts,
+     authorizations.AUTHORIZATION_GATE_COUNTS_SQL),
+    ("fraud_case_queue", authorizations.fraud_case_queue, authorizations.FRAUD_CASE_QUEUE_SQL),
 ]
 
 

@@ -91,17 +91,17 @@ def customer_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def reconcile_daily_totals(df: DataFrame, base: str, other: str, as_of=DEFAULT_AS_OF,
-                           days: int = 7, pct=1, side: str = "system",
+                           days: int | None = 7, pct=1, side: str = "system",
                            ts: str = "transaction_date", amount: str = "amount",
                            value_name: str = "daily_revenue") -> CheckResult:
     """Recent daily totals of ``other`` must be within ``pct`` % of ``base``.
 
     Rows at or after midnight of ``as_of - days`` are kept (no upper bound,
-    so ``days`` = 7 spans eight dates plus any future-dated rows).  Days on
-    one side only are not compared.  Either side without rows gives ERROR.
+    so ``days`` = 7 spans eight dates plus any future-dated rows); with
+    ``days`` None every row counts.  Days on one side only are not
+    compared.  Either side without rows gives ERROR.
     """
-    cutoff = midnight_days_back(as_of, days)
-    recent = df.filter(F.col(ts) >= cutoff)
+    recent = df.filter(F.col(ts) >= midnight_days_back(as_of, days)) if days is not None else df
     daily = paired_daily_totals(recent, base, other, side, ts, amount)
     both = (F.col("n_base") > 0) & (F.col("n_other") > 0)
     rule = flagged(beyond_tolerance("total_base", "total_other", pct))
@@ -119,10 +119,12 @@ def reconcile_daily_totals(df: DataFrame, base: str, other: str, as_of=DEFAULT_A
     empty_base = F.col("rows_base") == 0
     empty_other = F.col("rows_other") == 0
     is_error = empty_base | empty_other
-    since = to_pydate(as_of) - dt.timedelta(days=days)
     empty_side = F.when(empty_base, F.lit(base)).otherwise(F.lit(other))
-    error_message = F.concat(F.lit(ERROR_PREFIX + "no rows in "), empty_side,
-                             F.lit(f" at or after {since.isoformat()} 00:00:00"))
+    window = ""
+    if days is not None:
+        since = to_pydate(as_of) - dt.timedelta(days=days)
+        window = f" at or after {since.isoformat()} 00:00:00"
+    error_message = F.concat(F.lit(ERROR_PREFIX + "no rows in "), empty_side, F.lit(window))
     status, message = status_message(F.col("flagged"), REVENUE_FAIL.format(pct=pct),
                                      REVENUE_PASS.format(pct=pct))
     summary = counts.select(

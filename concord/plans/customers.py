@@ -106,19 +106,21 @@ def customer_presence_matrix(spark: SparkSession, tables_dir: str,
     return present.withColumn("systems", n).filter(F.col("systems") < len(systems))
 
 
-def approx_distinct_customers(spark: SparkSession, tables_dir: str, rsd: float = 0.005,
+def approx_distinct_customers(spark: SparkSession, tables_dir: str, lg_k: int = 18,
                               exact_below: int = 1000) -> DataFrame:
-    """Distinct customers per system, estimated with HyperLogLog++.
-
-    With ``rsd`` 0.5 % the 2 % error bound sits four standard errors out.
-    Systems whose estimate could be under ``exact_below`` are counted
-    exactly in a second, cheap pass: their ids are few, so the partial
-    de-duplication on each task leaves little to shuffle.
+    """Distinct customers per system, estimated with HyperLogLog sketches.
+
+    Each task builds a compact DataSketches HLL sketch per system (2^lg_k
+    registers, about 0.2 % standard error at the default) and sketches merge
+    across tasks, so no customer id is shuffled.  Systems whose estimate
+    could lie under ``exact_below`` are counted exactly in a second pass:
+    their ids are few, so the partial de-duplication on each task leaves
+    little to shuffle.
     """
     ids = extracts(spark, tables_dir).select("system", "customer_id")
     est = ids.groupBy("system").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    margin = int(exact_below * (1 + 10 * rsd)) + 1
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("estimate"))
+    margin = int(exact_below * 1.05) + 1
     small = est.filter(F.col("estimate") < margin).select("system")
     # one row per system: the small side of the join is bounded by the
     # number of systems, so it is broadcast

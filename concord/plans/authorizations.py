@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.functions.dates import calendar_day
+from concord.session import output_folder
 from concord.sources.tables import read_table
 
 # Gates in order; the first whose predicate is true labels the message.
@@ -45,16 +46,19 @@ def label_authorizations(df: DataFrame, gates=DEFAULT_GATES, default=DEFAULT_LAB
 
 
 def authorization_routing(spark: SparkSession, tables_dir: str,
-                          output_path: str | None = None) -> DataFrame:
+                          output_path: str | None = None, write: bool = True) -> DataFrame:
     """One row per distinct authorization with its gate label.
 
-    With ``output_path`` the labels are written there as the analytics table.
+    The labels are written as the analytics table (``output_path``, by
+    default a folder per input below the checkpoint root) and read back;
+    ``write=False`` returns them unwritten.
     """
     out = label_authorizations(requests(spark, tables_dir)).select("auth_id", "label").distinct()
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return out
+    if not write:
+        return out
+    path = output_path or output_folder(spark, "authorization_routing", tables_dir)
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def authorization_gate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

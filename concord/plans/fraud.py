@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from concord.session import work_folder
+from concord.session import output_folder
 from concord.sources.tables import read_table
 
 FLAGS = ("system_declined", "basic_fraud", "funds_declined", "fraud_rules_met", "outbound_call")
@@ -67,8 +67,8 @@ def pipeline() -> Pipeline:
     return Pipeline(stages=[idx, enc, vec, lr])
 
 
-def model_path(spark: SparkSession) -> str:
-    return work_folder(spark, "models", "fraud")
+def model_path(spark: SparkSession, tables_dir: str) -> str:
+    return output_folder(spark, "fraud_model", tables_dir)
 
 
 def with_score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def train(spark: SparkSession, tables_dir: str, path: str | None = None) -> tupl
     """Fit on the training ids, save, and report quality on held-out ids."""
     train_df, test_df = held_out(authorizations(spark, tables_dir))
     model = pipeline().fit(train_df)
-    model.write().overwrite().save(path or model_path(spark))
+    model.write().overwrite().save(path or model_path(spark, tables_dir))
     scored = with_score(model, test_df)
     counts = test_df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraud_tag")).alias("p")).first()
     auc = None
@@ -97,11 +97,11 @@ def fraud_model_train(spark: SparkSession, tables_dir: str, path: str | None = N
 
 
 def fraud_model_score(spark: SparkSession, tables_dir: str, path: str | None = None,
-                      output_path: str | None = None) -> DataFrame:
+                      output_path: str | None = None, write: bool = True) -> DataFrame:
     """Score every distinct authorization with the saved model (trained
-    first when none is saved).  With ``output_path`` the scores are written
-    there for case review."""
-    where = path or model_path(spark)
+    first when none is saved).  The scores are written for case review
+    (``output_path``, by default a folder per input) and read back."""
+    where = path or model_path(spark, tables_dir)
     try:
         model = PipelineModel.load(where)
     except Exception as exc:  # no saved model yet: train one
@@ -110,7 +110,8 @@ def fraud_model_score(spark: SparkSession, tables_dir: str, path: str | None = N
             raise
         model = train(spark, tables_dir, where)[0]
     scores = with_score(model, authorizations(spark, tables_dir)).select("auth_id", "fraud_score")
-    if output_path:
-        scores.write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return scores
+    if not write:
+        return scores
+    where_out = output_path or output_folder(spark, "fraud_scores", tables_dir)
+    scores.write.mode("overwrite").parquet(where_out)
+    return spark.read.parquet(where_out)

@@ -13,7 +13,7 @@ from concord.operators.latest import latest_per_side, latest_rows
 from concord.operators.verdict import verdict
 from concord.plans.checks import (INVENTORY_FAIL, INVENTORY_KEYS, INVENTORY_PASS, below_threshold,
                                   inventory_check, pair_counts)
-from concord.session import checkpoint_root, ensure_checkpoint_dir, work_folder
+from concord.session import ensure_checkpoint_dir, output_folder
 from concord.sources.tables import read_table
 
 SNAPSHOT_KEYS = ("system", "product_id")
@@ -86,13 +86,25 @@ def discrepancy_verdict_by_pairs(spark: SparkSession, tables_dir: str) -> DataFr
                    INVENTORY_FAIL, INVENTORY_PASS)
 
 
-def latest_stock_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current row per system and product: newest ``last_updated`` (NULL
     oldest), ties to the smaller stock, reorder point, then name."""
     stock = snapshots(spark, tables_dir)
     return latest_rows(stock, SNAPSHOT_KEYS, "last_updated", SNAPSHOT_TIES, SNAPSHOT_PAYLOAD)
 
 
+def latest_stock_snapshot(spark: SparkSession, tables_dir: str,
+                          table_path: str | None = None) -> DataFrame:
+    """Merge the snapshots into the current-stock table and return it.
+
+    The table (``table_path``, by default a folder per input below the
+    checkpoint root) keeps one row per system and product; merging the same
+    snapshots again leaves it unchanged.
+    """
+    path = table_path or output_folder(spark, "current_stock", tables_dir)
+    return merge_current_stock(spark, snapshots(spark, tables_dir), path)
+
+
 def merge_current_stock(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge snapshot rows into the current-stock table at ``table_path``.
 
@@ -165,8 +177,7 @@ def discrepancy_export(spark: SparkSession, tables_dir: str, output_path: str |
     The folder is replaced on every run and read with the explicit schema,
     so an empty result still reads back with its six columns.
     """
-    path = output_path or work_folder(spark, "exports", "inventory_discrepancies")
-    checkpoint_root(spark)
+    path = output_path or output_folder(spark, "inventory_discrepancies", tables_dir)
     details = inventory_check(spark, tables_dir).details
     details.write.mode("overwrite").parquet(path)
     return spark.read.schema(PAIR_SCHEMA).parquet(path)

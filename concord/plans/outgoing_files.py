@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from concord.functions.codecs import base64_unbroken, text_or_empty, yyyymmdd, zero_pad
 from concord.operators.sequence import position_within
-from concord.session import work_folder
+from concord.session import output_folder, work_folder
 from concord.sources.tables import read_table
 
 DEFAULT_CREATED = dt.datetime(2026, 10, 1, 6, 0, 0)
@@ -226,14 +226,17 @@ def cash_letter_write(spark: SparkSession, tables_dir: str, output_path: str | N
                       created: dt.datetime = DEFAULT_CREATED) -> DataFrame:
     """Write one ordered text file per file id and return its lines.
 
-    Files go to ``output_path/file_id=<id>/``; a rerun overwrites only the
-    file ids it writes (dynamic partition overwrite).  Each file is written
-    by one task, in line order, every line ending in a newline.
+    Files go to ``output_path/file_id=<id>/`` (by default a folder per
+    input below the checkpoint root); a rerun replaces the files of the ids
+    it writes (dynamic partition overwrite).  Each file is written by one
+    task, in line order, every line ending in a newline.  The returned
+    lines are read back from the files of this run's ids.
     """
-    lines = file_lines(distinct_items(spark, tables_dir, images=True), created)
-    path = output_path or work_folder(spark, "outgoing_files")
-    write_files(lines, path)
-    return written_lines(spark, path)
+    items = distinct_items(spark, tables_dir, images=True)
+    path = output_path or output_folder(spark, "outgoing_files", tables_dir)
+    write_files(file_lines(items, created), path)
+    written = items.select("file_id").distinct()
+    return written_lines(spark, path).join(written, "file_id", "left_semi")
 
 
 def write_files(lines: DataFrame, path: str) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from concord.operators.verdict import ERROR, CheckResult, error_text
 from concord.plans import checks
+from concord.session import output_folder
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -81,5 +82,11 @@ def standard_suite(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT_AS
 
 def validation_report(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT_AS_OF,
                       report_path: str | None = None) -> DataFrame:
-    """The report table of the standard suite: one row per check."""
-    return run_suite(spark, standard_suite(spark, tables_dir, as_of), report_path).report
+    """The standard suite's verdicts, one row per check.
+
+    The rows are also appended, with the run time, to the report table
+    (``report_path``, by default a folder per input below the checkpoint
+    root).
+    """
+    path = report_path or output_folder(spark, "validation_report", tables_dir)
+    return run_suite(spark, standard_suite(spark, tables_dir, as_of), path).report

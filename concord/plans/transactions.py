@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.session import output_folder
 from concord.sources.tables import read_table
 
 LEDGER_COLUMNS = ("entry_id", "system", "account_id", "transaction_date", "amount", "posted_at",
@@ -29,15 +30,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def transaction_match(spark: SparkSession, tables_dir: str, base: str = "postgres",
-                      other: str = "snowflake", output_path: str | None = None) -> DataFrame:
+                      other: str = "snowflake", output_path: str | None = None,
+                      write: bool = True) -> DataFrame:
     """Per transaction id: missing on a side, conflicting copies, or values
     that differ.  Matched ids are absent.
 
     Rows are first reduced to distinct rows (copies loaded twice count
     once), then one aggregation per id counts each side's distinct rows and
     keeps each side's values; with exactly one row per side the values are
-    compared NULL-safely.  With ``output_path`` the result is also written
-    there as the discrepancy table.
+    compared NULL-safely.  The result is written as the discrepancy table
+    (``output_path``, by default a folder per input below the checkpoint
+    root) and read back from it; ``write=False`` returns it unwritten.
     """
     rows = distinct_rows(ledger(spark, tables_dir).filter(F.col("system").isin(base, other)))
     is_b, is_o = F.col("system") == base, F.col("system") == other
@@ -63,10 +66,11 @@ def transaction_match(spark: SparkSession, tables_dir: str, base: str = "postgre
                          F.when(F.col("no") == 1, F.col("amt_o")).alias("amount_sf"),
                          F.when(F.col("nb") == 1, F.col("ts_b")).alias("transaction_date_pg"),
                          F.when(F.col("no") == 1, F.col("ts_o")).alias("transaction_date_sf")))
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return out
+    if not write:
+        return out
+    path = output_path or output_folder(spark, "transaction_match", tables_dir)
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def key_coverage_check(spark: SparkSession, tables_dir: str, base: str = "postgres",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -76,3 +77,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def output_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The default output folder of ``job`` run over ``tables_dir``.
+
+    Keyed by a digest of the input folder so runs over different tables
+    never write into each other's outputs.
+    """
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_folder(spark, "outputs", job, digest)

@@ -370,15 +370,26 @@ def _split_file(cap: int):
     def split(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("item_id", kind="mergesort")
         c = pdf["c"].to_numpy(dtype=np.int64)
-        total = np.cumsum(c)
         part = np.zeros(len(c), dtype=np.int32)
-        start, k = 0, 1
-        while start < len(c):
-            base = total[start - 1] if start else 0
-            end = int(np.searchsorted(total, base + cap, side="right"))
-            end = max(end, start + 1)
-            part[start:end] = k
-            start, k = end, k + 1
+        if (c < 0).any():
+            # running totals can fall, so walk item by item
+            k, fill = 1, 0
+            for i, v in enumerate(c):
+                if i and fill + v > cap:
+                    k, fill = k + 1, 0
+                fill += v
+                part[i] = k
+        else:
+            # running totals never fall: each part ends where the running
+            # total first passes the part's start total plus the cap
+            total = np.cumsum(c)
+            start, k = 0, 1
+            while start < len(c):
+                base = total[start - 1] if start else 0
+                end = int(np.searchsorted(total, base + cap, side="right"))
+                end = max(end, start + 1)
+                part[start:end] = k
+                start, k = end, k + 1
         return pd.DataFrame({"file_id": pdf["file_id"].to_numpy(), "item_id": pdf["item_id"].to_numpy(),
                              "part_no": part})
     return split
@@ -391,9 +402,9 @@ def file_split_by_capacity(spark: SparkSession, tables_dir: str,
 
     The walk is greedy and sequential within a file: an item joins the
     current part unless that would pass the cap.  Each file is handled by
-    one Arrow-batched pandas call on two integer columns; the running total
-    is a vectorised cumulative sum and each part end a binary search, so the
-    cost is one sort plus one search per part.
+    one Arrow-batched pandas call on two integer columns; with no negative
+    amounts the running total is a vectorised cumulative sum and each part
+    end a binary search, so the cost is one sort plus one search per part.
     """
     items = distinct_items(spark, tables_dir).select(
         "file_id", "item_id", F.coalesce(cents(F.col("amount")), F.lit(0)).alias("c"))

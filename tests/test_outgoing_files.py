@@ -67,6 +67,15 @@ def test_file_split_matches_greedy_walk(spark, sf001, cap):
     assert got == want
 
 
+def test_split_with_negative_amounts_walks_items(spark):
+    split = of._split_file(10)
+    import pandas as pd
+    pdf = pd.DataFrame({"file_id": ["F"] * 6, "item_id": [1, 2, 3, 4, 5, 6],
+                        "c": [6, 5, -4, 7, 30, 1]})
+    got = list(split(pdf)["part_no"])
+    assert got == greedy([6, 5, -4, 7, 30, 1], 10) == [1, 2, 2, 2, 3, 4]
+
+
 def test_detail_line_pads_without_cutting(spark):
     # made-up item values for the test
     df = spark.createDataFrame(

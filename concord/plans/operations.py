@@ -130,6 +130,20 @@ def processing_time_quantiles(spark: SparkSession, tables_dir: str,
                           F.col("q")[1].cast("long").alias("p95_ms"))
 
 
+def item_rescans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outgoing items stored more than once (rescans), per file and item,
+    with the number of copies and the first and last capture time.
+
+    Copies are counted with one aggregation by file and item; the outgoing
+    jobs send each item once, so this shows how much rescanning they absorb.
+    """
+    per_item = (items(spark, tables_dir).select("file_id", "item_id", "captured_at")
+                .groupBy("file_id", "item_id")
+                .agg(F.count(F.lit(1)).alias("copies"), F.min("captured_at").alias("first_captured"),
+                     F.max("captured_at").alias("last_captured")))
+    return per_item.filter(F.col("copies") > 1)
+
+
 ROUTE_ITEMS_SQL = """
 SELECT i.item_id, i.routing_number, coalesce(r.route, 'default')
 FROM (SELECT DISTINCT item_id, routing_number FROM check_items) i
@@ -173,3 +187,8 @@ SELECT item_id, count(*), min(ts), max(ts), count(*) FILTER (WHERE success) > 0,
        count(*) FILTER (WHERE success IS NOT TRUE)
 FROM scan_attempts WHERE item_id IS NOT NULL GROUP BY 1
 """
+
+ITEM_RESCANS_SQL = """
+SELECT file_id, item_id, count(*), min(captured_at), max(captured_at)
+FROM check_items GROUP BY 1, 2 HAVING count(*) > 1
+"""

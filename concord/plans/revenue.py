@@ -125,6 +125,26 @@ def account_revenue_reconcile(spark: SparkSession, tables_dir: str, base: str =
                   .filter(F.col("difference") != 0))
 
 
+def account_daily_reconcile(spark: SparkSession, tables_dir: str, base: str = "postgres",
+                            other: str = "snowflake") -> DataFrame:
+    """Per account and transaction day, the totals of the two systems where
+    they differ (a side without amounts totals 0).
+
+    Narrows a failed daily revenue check down to the accounts behind it.
+    One aggregation keyed by account and day; the busy account is pre-summed
+    on every task.
+    """
+    df = ledger(spark, tables_dir).select("system", "account_id", "transaction_date", "amount")
+    totals = (df.filter(F.col("system").isin(base, other) & F.col("transaction_date").isNotNull())
+                .groupBy("account_id", calendar_day("transaction_date").alias("date"))
+                .agg(F.coalesce(F.sum(F.when(F.col("system") == base, F.col("amount"))), zero())
+                      .alias("total_pg"),
+                     F.coalesce(F.sum(F.when(F.col("system") == other, F.col("amount"))), zero())
+                      .alias("total_sf")))
+    return (totals.withColumn("difference", F.col("total_sf") - F.col("total_pg"))
+                  .filter(F.col("difference") != 0))
+
+
 # DuckDB statements of the expected results, over the tables as views.
 
 DAILY_SERIES_SQL = """
@@ -194,3 +214,16 @@ SELECT * FROM (
   FROM ledger_entries WHERE system IN ('postgres', 'snowflake') GROUP BY 1) t
 WHERE difference <> 0
 """
+
+ACCOUNT_DAILY_RECONCILE_SQL = """
+SELECT * FROM (
+  SELECT account_id, CAST(transaction_date AS DATE) AS date,
+         coalesce(sum(amount) FILTER (WHERE system = 'postgres'), 0) AS total_pg,
+         coalesce(sum(amount) FILTER (WHERE system = 'snowflake'), 0) AS total_sf,
+         coalesce(sum(amount) FILTER (WHERE system = 'snowflake'), 0)
+           - coalesce(sum(amount) FILTER (WHERE system = 'postgres'), 0) AS difference
+  FROM ledger_entries
+  WHERE system IN ('postgres', 'snowflake') AND transaction_date IS NOT NULL
+  GROUP BY 1, 2) t
+WHERE difference <> 0
+"""

@@ -52,6 +52,9 @@ CASES = [
     ("approx_account_heavy_hitters", transactions.approx_account_heavy_hitters,
      transactions.HEAVY_HITTERS_SQL),
     ("route_items", operations.route_items, operations.ROUTE_ITEMS_SQL),
+    ("item_rescans", operations.item_rescans, operations.ITEM_RESCANS_SQL),
+    ("account_daily_reconcile", revenue.account_daily_reconcile,
+     revenue.ACCOUNT_DAILY_RECONCILE_SQL),
     ("route_volume_daily", operations.route_volume_daily, operations.ROUTE_VOLUME_DAILY_SQL),
     ("batch_outcomes", operations.batch_outcomes, operations.BATCH_OUTCOMES_SQL),
     ("batch_error_lines", operations.batch_error_lines, operations.BATCH_ERROR_LINES_SQL),

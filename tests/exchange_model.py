@@ -8,7 +8,7 @@ from __future__ import annotations
 import base64
 import binascii
 import re
-from datetime import date, datetime
+from datetime import datetime
 
 FIELD_COUNTS = {"01": 7, "10": 6, "20": 6, "25": 10, "50": 7, "52": 7, "70": 9, "90": 11, "99": 32}
 B64 = re.compile(r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$")
@@ -145,5 +145,3 @@ def image_lengths(name, content):
                 out.append((name, line_no, rt, declared, actual))
     return out
 
-
-_ = date

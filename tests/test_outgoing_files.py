@@ -1,6 +1,5 @@
 """Outgoing check-exchange files."""
 
-import datetime as dt
 import os
 import random
 import tempfile
@@ -126,5 +125,3 @@ def test_write_orders_lines_and_replaces_on_rerun(spark, sf0001):
     assert rf.parse_records(files).filter("NOT valid").count() == 0
     assert rf.unit_totals(rf.parse_records(files), files).filter("status <> 'PASSED'").count() == 0
 
-
-_ = dt

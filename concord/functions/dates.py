@@ -36,8 +36,12 @@ def date_lit(value: DateLike) -> Column:
 
 def timestamp_lit(value: dt.datetime | dt.date | str) -> Column:
     """A zone-less timestamp literal, comparable with TIMESTAMP_NTZ columns
-    without a cast on the column side (so the filter reaches the scan)."""
-    return F.lit(to_pydatetime(value)).cast("timestamp_ntz")
+    without a cast on the column side (so the filter reaches the scan).
+
+    Built from text: a Python datetime literal would pass through the
+    process's and the session's time zones.
+    """
+    return F.lit(to_pydatetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def months_back(as_of: DateLike | Column, months: int = 1) -> Column:
@@ -60,3 +64,16 @@ def calendar_day(ts: str | Column) -> Column:
     input into a zoned timestamp.
     """
     return F.to_date(ts if isinstance(ts, Column) else F.col(ts))
+
+
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp,
+    computed from its calendar parts so the session time zone plays no part
+    (a cast to a zoned timestamp would merge wall times around daylight
+    saving changes)."""
+    c = ts if isinstance(ts, Column) else F.col(ts)
+    days = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))).cast("long")
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from concord.functions.dates import ntz_micros
+
 
 def snapshot_order(ts: str, tie_breakers: Sequence[str]) -> list[Column]:
     """Sort fields under which the current row is the *smallest*.
@@ -15,7 +17,7 @@ def snapshot_order(ts: str, tie_breakers: Sequence[str]) -> list[Column]:
     breaker ascending with NULL last.  Strings compare by code point.
     """
     fields = [F.col(ts).isNull().alias("_ts_null"),
-              (-F.unix_micros(F.col(ts).cast("timestamp"))).alias("_ts_neg")]
+              (-ntz_micros(ts)).alias("_ts_neg")]
     for i, c in enumerate(tie_breakers):
         fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
     return fields

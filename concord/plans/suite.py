@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from concord.functions.dates import timestamp_lit
 from concord.operators.verdict import ERROR, CheckResult, error_text
 from concord.plans import checks
 from concord.session import output_folder
@@ -63,7 +64,7 @@ def run_suite(spark: SparkSession, suite: Sequence[Check], report_path: str | No
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     if report_path:
         stamp = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (report.withColumn("run_at", F.lit(stamp).cast("timestamp_ntz"))
+        (report.withColumn("run_at", timestamp_lit(stamp))
                .write.mode("append").parquet(report_path))
     return SuiteResult(report, details)
 

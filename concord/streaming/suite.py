@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from concord.functions.dates import timestamp_lit
 from concord.plans import checks
 from concord.plans.suite import Check, run_suite
 from concord.streaming.common import start
@@ -42,7 +43,7 @@ def append_verdicts(spark: SparkSession, tables_dir: str, table: str,
         report = run_suite(spark, batch_checks(spark, cached, tables_dir, as_of)).report
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         (report.withColumn("batch_id", F.lit(batch_id).cast("long"))
-               .withColumn("run_at", F.lit(stamp).cast("timestamp_ntz"))
+               .withColumn("run_at", timestamp_lit(stamp))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(table))
         cached.unpersist()

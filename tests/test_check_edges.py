@@ -176,3 +176,32 @@ def test_jobs_write_their_tables(spark, sf0001, name):
     assert sorted(map(tuple, written.collect())) == sorted(
         map(tuple, job(spark, sf0001, write=False).collect()))
     assert os.path.isdir(path)
+
+
+def test_ntz_micros_ignores_session_zone(spark):
+    from concord.functions.dates import ntz_micros
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(T(2026, 3, 8, 2, 30),), (T(2026, 3, 8, 3, 30),),
+                                    (T(1969, 12, 31, 23, 59, 59, 999999),)], "t timestamp_ntz")
+        got = [r.m for r in df.select(ntz_micros("t").alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    epoch = T(1970, 1, 1)
+    want = [int((r - epoch).total_seconds() * 1_000_000) for r in
+            (T(2026, 3, 8, 2, 30), T(2026, 3, 8, 3, 30), T(1969, 12, 31, 23, 59, 59, 999999))]
+    assert got == want
+
+
+def test_cutoff_literal_ignores_session_zone(spark):
+    from concord.functions.dates import midnight_days_back
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([(T(2026, 9, 22, 23, 59),), (T(2026, 9, 23, 0, 0),)],
+                                   "t timestamp_ntz")
+        kept = [r.t for r in df.filter(F.col("t") >= midnight_days_back("2026-09-30", 7)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert kept == [T(2026, 9, 23, 0, 0)]

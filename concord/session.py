@@ -18,6 +18,10 @@ DEFAULT_CONF = {
 }
 
 
+# Where a local session without spark.checkpoint.dir keeps its work folder.
+LOCAL_ROOT_KEY = "concord.local.work.dir"
+
+
 def build_session(master: str | None = None, app_name: str = "concord",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -49,17 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster an absent setting is an error, as a machine-local folder would
     not be visible to the other machines.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_KEY, None)
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="concord-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set(LOCAL_ROOT_KEY, root)
     return root
 
 

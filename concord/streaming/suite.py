@@ -15,12 +15,18 @@ from concord.plans.suite import Check, run_suite
 from concord.streaming.common import start
 
 
-def batch_checks(spark: SparkSession, batch: DataFrame, tables_dir: str,
-                 as_of=checks.DEFAULT_AS_OF) -> list[Check]:
-    """Checks for one batch: the revenue tolerance over the days of the
-    batch's rows (no lookback),
-    repeated entry rows within the batch, then the customer and inventory
-    checks over their current tables."""
+def batch_checks(batch: DataFrame, as_of=checks.DEFAULT_AS_OF) -> list[Check]:
+    """Checks of one batch of ledger rows, each reading only the batch:
+
+    * ``revenue_data`` - the revenue tolerance over the days of the batch's
+      rows (no lookback);
+    * ``repeated_entries`` - rows loaded more than once within the batch;
+    * ``posted_before_transaction`` - rows whose posting time precedes the
+      transaction time.
+
+    Checks of tables that do not change with the arriving rows (customers,
+    inventory) belong in a scheduled suite, not in every micro-batch.
+    """
     return [
         Check("revenue_data", lambda: checks.reconcile_daily_totals(
             batch.select("system", "transaction_date", "amount"), "postgres", "snowflake", as_of,
@@ -28,19 +34,20 @@ def batch_checks(spark: SparkSession, batch: DataFrame, tables_dir: str,
         Check("repeated_entries", lambda: checks.custom_check(
             batch.groupBy(*batch.columns).count(), F.col("count") > 1,
             "Found %d ledger rows loaded more than once", "No ledger row is loaded twice")),
-        Check("customer_data", lambda: checks.customer_check(spark, tables_dir, as_of)),
-        Check("inventory_levels", lambda: checks.inventory_check(spark, tables_dir),
-              checks.INVENTORY_ERROR_PREFIX),
+        Check("posted_before_transaction", lambda: checks.custom_check(
+            batch, F.col("posted_at") < F.col("transaction_date"),
+            "Found %d ledger rows posted before their transaction time",
+            "Every ledger row is posted at or after its transaction time")),
     ]
 
 
-def append_verdicts(spark: SparkSession, tables_dir: str, table: str,
+def append_verdicts(spark: SparkSession, table: str,
                     as_of=checks.DEFAULT_AS_OF) -> Callable[[DataFrame, int], None]:
     """A batch writer: evaluate the suite on the batch and write its report
     rows under the batch's own partition (overwritten on a re-run)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         cached = batch.cache()
-        report = run_suite(spark, batch_checks(spark, cached, tables_dir, as_of)).report
+        report = run_suite(spark, batch_checks(cached, as_of)).report
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         (report.withColumn("batch_id", F.lit(batch_id).cast("long"))
                .withColumn("run_at", timestamp_lit(stamp))
@@ -50,8 +57,9 @@ def append_verdicts(spark: SparkSession, tables_dir: str, table: str,
     return write
 
 
-def start_validation_suite(ledger: DataFrame, tables_dir: str, table: str, checkpoint: str,
+def start_validation_suite(ledger: DataFrame, table: str, checkpoint: str,
                            as_of=checks.DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
+    """Append each batch's verdict rows, with batch id and run time, to ``table``."""
     spark = ledger.sparkSession
-    return start(ledger, append_verdicts(spark, tables_dir, table, as_of), checkpoint, "append",
+    return start(ledger, append_verdicts(spark, table, as_of), checkpoint, "append",
                  available_now, name="validation_suite")

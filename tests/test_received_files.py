@@ -108,3 +108,27 @@ def test_summary_and_image_lengths(spark, cases, files_df, monkeypatch):
     got = [tuple(r) for r in rf.image_length_check(spark, "unused").collect()]
     want = [row for name, _, c in cases for row in model.image_lengths(name, c)]
     assert_same_rows(got, want)
+
+
+def test_received_items_routing(spark, cases, files_df, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    routes = {r["routing_number"]: r["route"]
+              for r in pq.read_table(os.path.join(folder, "routes.parquet")).to_pylist()}
+    monkeypatch.setattr(rf, "exchange_files", lambda s, d: files_df)
+    got = {r.route: (r.items, None if r.total_amount is None else float(r.total_amount))
+           for r in rf.received_items_routing(spark, folder).collect()}
+    want = {}
+    for name, _, c in cases:
+        for item in model.items(name, c):
+            key = None if item[5] is None or item[6] is None else item[5] + item[6]
+            route = routes.get(key, "default")
+            n, total = want.get(route, (0, None))
+            amount = item[8]
+            total = total if amount is None else (amount if total is None else total + amount)
+            want[route] = (n + 1, total)
+    assert set(got) == set(want)
+    for route, (n, total) in want.items():
+        assert got[route][0] == n
+        assert (got[route][1] is None) == (total is None)
+        if total is not None:
+            assert abs(got[route][1] - total) < 1e-6

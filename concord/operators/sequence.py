@@ -1,43 +1,24 @@
 """Positions within a group, computed without gathering the group.
 
 A ``row_number`` window partitioned by the group sends each whole group to
-one task.  Here the (group, order) keys are range-partitioned instead, so a
-large group spans many tasks; each task numbers its keys locally, the
-per-task counts (one small row per task and group) give each task's offset
-within the group, and offset plus local index is the position.
-
-The numbered keys are checkpointed to the shared checkpoint folder before
-the counts are taken: partition ids and local indexes must be the same in
-every use, and a recomputed range exchange may sample different bounds.
-The checkpoint also survives lost executors.
+one task.  The position is instead a running count over range-partitioned
+keys (``operators.prefix.running_total``), so a large group spans many
+tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.session import ensure_checkpoint_dir
+from concord.operators.prefix import running_total
 
 
 def position_within(df: DataFrame, group: str, order: str, out: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its ``group`` when
     ordered by ``order``.  (group, order) must be unique."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = (df.select(group, order)
-              .repartitionByRange(n, group, order)
-              .sortWithinPartitions(group, order)
-              .select(group, order, F.spark_partition_id().alias("_pid"),
-                      F.monotonically_increasing_id().alias("_idx"))
-              .checkpoint())
-    counts = keys.groupBy("_pid", group).agg(F.min("_idx").alias("_first"),
-                                             F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", group, "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    positions = keys.join(offsets, ["_pid", group]).select(
-        group, order, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int").alias(out))
+    ones = df.select(group, order, F.lit(1).alias("_one"))
+    counted = running_total(ones, group, [order], "_one", "_pos", partitions)
+    positions = counted.select(group, order, F.col("_pos").cast("int").alias(out))
     return df.join(positions, [group, order])

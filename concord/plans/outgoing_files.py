@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concord.functions.codecs import base64_unbroken, text_or_empty, yyyymmdd, zero_pad
+from concord.operators.capacity import capacity_parts
 from concord.operators.sequence import position_within
 from concord.session import output_folder, work_folder
 from concord.sources.tables import read_table
@@ -396,16 +397,30 @@ def _split_file(cap: int):
 
 
 def file_split_by_capacity(spark: SparkSession, tables_dir: str,
-                           cap_cents: int = 999_999_999_999) -> DataFrame:
+                           cap_cents: int = 999_999_999_999,
+                           max_items_per_task: int = 1_000_000) -> DataFrame:
     """Split each outgoing file, in item order, into consecutive parts whose
     cent totals stay within ``cap_cents`` (the 12-digit control field).
 
-    The walk is greedy and sequential within a file: an item joins the
-    current part unless that would pass the cap.  Each file is handled by
-    one Arrow-batched pandas call on two integer columns; with no negative
-    amounts the running total is a vectorised cumulative sum and each part
-    end a binary search, so the cost is one sort plus one search per part.
+    The walk is greedy: an item joins the current part unless that would
+    pass the cap.  A file of at most ``max_items_per_task`` items (checked
+    per file) is walked by one Arrow-batched pandas call over two integer
+    columns, a cumulative sum and one binary search per part.  Larger files
+    take the distributed form (``operators.capacity``), whose rounds are
+    joins on unique keys.  A file with a negative amount has running totals
+    that can fall, which only an item-by-item walk handles; such files are
+    walked in one task whatever their size.
     """
     items = distinct_items(spark, tables_dir).select(
         "file_id", "item_id", F.coalesce(cents(F.col("amount")), F.lit(0)).alias("c"))
-    return items.groupBy("file_id").applyInPandas(_split_file(cap_cents), SPLIT_SCHEMA)
+    stats = items.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"),
+                                         (F.min("c") < 0).alias("_negative"))
+    tagged = items.join(stats, "file_id")
+    small = (F.col("_n") <= max_items_per_task) | F.col("_negative")
+    walked = (tagged.filter(small).drop("_n", "_negative")
+                    .groupBy("file_id").applyInPandas(_split_file(cap_cents), SPLIT_SCHEMA))
+    large = tagged.filter(~small).drop("_n", "_negative")
+    if large.limit(1).count() == 0:
+        return walked
+    spread = capacity_parts(large, "file_id", "item_id", "c", cap_cents)
+    return walked.unionByName(spread.select("file_id", "item_id", F.col("part_no").cast("int")))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from concord.operators.capacity import capacity_parts
 from concord.operators.sequence import position_within
 from concord.plans import outgoing_files as of
 from concord.plans import received_files as rf
@@ -49,10 +50,13 @@ def greedy(values, cap):
     return parts
 
 
-@pytest.mark.parametrize("cap", [999_999_999_999, 500_000, 1])
-def test_file_split_matches_greedy_walk(spark, sf001, cap):
+@pytest.mark.parametrize("cap,per_task", [(999_999_999_999, 1_000_000), (500_000, 1_000_000),
+                                          (1, 1_000_000), (999_999_999_999, 0), (2_000_000, 2),
+                                          (1, 3)])
+def test_file_split_matches_greedy_walk(spark, sf001, cap, per_task):
     got = {(r.file_id, r.item_id): r.part_no
-           for r in of.file_split_by_capacity(spark, sf001, cap_cents=cap).collect()}
+           for r in of.file_split_by_capacity(spark, sf001, cap_cents=cap,
+                                              max_items_per_task=per_task).collect()}
     items = (of.distinct_items(spark, sf001).select("file_id", "item_id", "amount").collect())
     by_file = {}
     for r in items:
@@ -66,6 +70,21 @@ def test_file_split_matches_greedy_walk(spark, sf001, cap):
     assert got == want
 
 
+def test_capacity_parts_matches_greedy_on_skewed_groups(spark):
+    rng = random.Random(5)
+    rows = [("hot", i, rng.choice([0, rng.randint(0, 40), rng.randint(0, 200)])) for i in range(600)]
+    rows += [(f"g{i % 4}", 1000 + i, rng.randint(0, 90)) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, k long, v long")
+    for cap in (1, 100, 10_000):
+        got = {(r.g, r.k): r.part_no for r in capacity_parts(df, "g", "k", "v", cap).collect()}
+        want = {}
+        for g in {r[0] for r in rows}:
+            items = sorted((k, v) for gg, k, v in rows if gg == g)
+            for (k, _), p in zip(items, greedy([v for _, v in items], cap)):
+                want[(g, k)] = p
+        assert got == want
+
+
 def test_split_with_negative_amounts_walks_items(spark):
     split = of._split_file(10)
     import pandas as pd

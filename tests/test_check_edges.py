@@ -205,3 +205,13 @@ def test_cutoff_literal_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert kept == [T(2026, 9, 23, 0, 0)]
+
+
+def test_command_line_prints_verdicts(spark, sf0001, capsys):
+    from concord.__main__ import main
+    path = os.path.join(tempfile.mkdtemp(prefix="cli-"), "report")
+    code = main(["validate", sf0001, "--report", path])
+    out = capsys.readouterr().out
+    assert "Validating customer data..." in out and "Status: " in out
+    assert code in (0, 1)
+    assert spark.read.parquet(path).count() == 3

@@ -71,22 +71,18 @@ def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_lines(items: DataFrame, created: dt.datetime = DEFAULT_CREATED) -> DataFrame:
     """The 01, 10 and 20 header records of every file, letter and bundle.
 
-    Routing numbers and business date are the file's (taken per bundle,
-    then spread over the file with a window on the small bundle table).
+    Routing numbers and business date are the file's: one aggregate per
+    file (pre-combined on every task), joined back to its letters and
+    bundles.
     """
     cd, ct = created.strftime("%Y%m%d"), created.strftime("%H%M")
-    bundles = items.groupBy("file_id", "letter_no", "bundle_id").agg(
+    files = items.groupBy("file_id").agg(
         F.min("dest_routing").alias("dest"), F.min("origin_routing").alias("origin"),
-        F.min("business_date").alias("bd"))
-    per_file = Window.partitionBy("file_id")
-    bundles = bundles.select("file_id", "letter_no", "bundle_id",
-                             F.min("dest").over(per_file).alias("dest"),
-                             F.min("origin").over(per_file).alias("origin"),
-                             yyyymmdd(F.min("bd").over(per_file)).alias("bd"))
+        yyyymmdd(F.min("business_date")).alias("bd"))
+    bundles = (items.select("file_id", "letter_no", "bundle_id").distinct()
+                    .join(files, "file_id"))
+    letters = bundles.select("file_id", "letter_no", "dest", "origin", "bd").distinct()
     dest, origin, bd = F.col("dest"), F.col("origin"), F.col("bd")
-    files = bundles.groupBy("file_id").agg(F.first(dest).alias("dest"), F.first(origin).alias("origin"))
-    letters = bundles.groupBy("file_id", "letter_no").agg(
-        F.first(dest).alias("dest"), F.first(origin).alias("origin"), F.first(bd).alias("bd"))
     h01 = files.select("file_id", F.lit("01").alias("record_type"),
                        F.lit(None).cast("int").alias("letter_no"),
                        F.lit(None).cast("string").alias("bundle_id"),

@@ -134,6 +134,23 @@ def read_table(spark: SparkSession, source: JdbcSource, table: str,
     return lower_labels(df)
 
 
+def register_catalog(spark: SparkSession, name: str, source: JdbcSource,
+                     fetch_size: int = 10_000) -> str:
+    """Register ``source`` as a JDBC table catalog called ``name``.
+
+    Tables then read as ``spark.table(f"{name}.<schema>.<table>")``.  Through
+    the catalog Spark pushes filters, column-to-column predicates, counts
+    and grouped sums into the database, so a count or daily-total check
+    moves one row per group instead of every row.
+    """
+    prefix = f"spark.sql.catalog.{name}"
+    spark.conf.set(prefix, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    for key, value in {**source.options(), "pushDownAggregate": "true",
+                       "pushDownPredicate": "true", "fetchsize": str(fetch_size)}.items():
+        spark.conf.set(f"{prefix}.{key}", value)
+    return name
+
+
 # The daily revenue query in each dialect, as the reconciliation sends it:
 # per calendar day, the sum of amounts at or after midnight seven days before
 # the run date, ordered by day.

@@ -63,3 +63,12 @@ def test_tag_systems_unions_copies(spark):
     b = spark.createDataFrame([(2,), (3,)], "id long")
     rows = sorted(map(tuple, tag_systems({"postgres": a, "oracle": b}).collect()))
     assert rows == [(1, "postgres"), (2, "oracle"), (3, "oracle")]
+
+
+def test_register_catalog_sets_pushdown_options(spark):
+    src = jdbc.source_for("postgres", ENV)
+    name = jdbc.register_catalog(spark, "pg_test", src)
+    prefix = f"spark.sql.catalog.{name}"
+    assert spark.conf.get(prefix).endswith("JDBCTableCatalog")
+    assert spark.conf.get(f"{prefix}.url") == src.url
+    assert spark.conf.get(f"{prefix}.pushDownAggregate") == "true"

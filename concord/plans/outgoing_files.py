@@ -26,10 +26,12 @@ ITEM_COLUMNS = ("item_id", "file_id", "letter_no", "bundle_id", "dest_routing",
 
 
 def distinct_items(spark: SparkSession, tables_dir: str, images: bool = False) -> DataFrame:
-    """Items once each; copies are identical rows, so the projected columns
-    are de-duplicated (images only when needed, keeping the shuffle narrow)."""
+    """Items once each.  Rows sharing an item id are identical copies
+    (rescans), so one row per item id is kept: the de-duplication hashes a
+    single long rather than every column, and images are read only when
+    needed."""
     cols = [*ITEM_COLUMNS, *(("front_image", "back_image") if images else ())]
-    return read_table(spark, tables_dir, "check_items").select(*cols).distinct()
+    return read_table(spark, tables_dir, "check_items").select(*cols).dropDuplicates(["item_id"])
 
 
 def cents(amount: Column) -> Column:

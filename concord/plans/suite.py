@@ -69,16 +69,58 @@ def run_suite(spark: SparkSession, suite: Sequence[Check], report_path: str | No
     return SuiteResult(report, details)
 
 
+CheckBuilder = Callable[[SparkSession, str], CheckResult]
+
+
+class CheckRegistry:
+    """Checks by name, run in the order they were registered.
+
+    A registered builder takes ``(spark, tables_dir)`` and returns a
+    ``CheckResult``; ``error_prefix`` starts the message of its ERROR row.
+    """
+
+    def __init__(self) -> None:
+        self._checks: list[tuple[str, CheckBuilder, str]] = []
+
+    def register(self, name: str, build: CheckBuilder,
+                 error_prefix: str = checks.ERROR_PREFIX) -> CheckRegistry:
+        if any(n == name for n, _, _ in self._checks):
+            raise ValueError(f"check {name!r} is already registered")
+        self._checks.append((name, build, error_prefix))
+        return self
+
+    def names(self) -> list[str]:
+        return [n for n, _, _ in self._checks]
+
+    def suite(self, spark: SparkSession, tables_dir: str) -> list[Check]:
+        return [Check(name, (lambda b=build: b(spark, tables_dir)), prefix)
+                for name, build, prefix in self._checks]
+
+
+def standard_registry(as_of=checks.DEFAULT_AS_OF) -> CheckRegistry:
+    """The customer, revenue and inventory checks."""
+    return (CheckRegistry()
+            .register("customer_data", lambda s, d: checks.customer_check(s, d, as_of))
+            .register("revenue_data", lambda s, d: checks.revenue_check(s, d, as_of))
+            .register("inventory_levels", lambda s, d: checks.inventory_check(s, d),
+                      checks.INVENTORY_ERROR_PREFIX))
+
+
 def standard_suite(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT_AS_OF,
                    extra: Sequence[Check] = ()) -> list[Check]:
     """The customer, revenue and inventory checks, then any extra checks."""
-    return [
-        Check("customer_data", lambda: checks.customer_check(spark, tables_dir, as_of)),
-        Check("revenue_data", lambda: checks.revenue_check(spark, tables_dir, as_of)),
-        Check("inventory_levels", lambda: checks.inventory_check(spark, tables_dir),
-              checks.INVENTORY_ERROR_PREFIX),
-        *extra,
-    ]
+    return [*standard_registry(as_of).suite(spark, tables_dir), *extra]
+
+
+def export_details(result: SuiteResult, folder: str) -> dict[str, str]:
+    """Write each check's discrepancy rows to ``folder/<check_name>``,
+    replacing what a previous run wrote there; returns the paths."""
+    paths = {}
+    for name, details in result.details.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        details.write.mode("overwrite").parquet(path)
+        paths[name] = path
+    return paths
 
 
 def validation_report(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT_AS_OF,

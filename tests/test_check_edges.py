@@ -215,3 +215,17 @@ def test_command_line_prints_verdicts(spark, sf0001, capsys):
     assert "Validating customer data..." in out and "Status: " in out
     assert code in (0, 1)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_registry_runs_checks_in_order_with_custom_check(spark, sf0001):
+    registry = suite.standard_registry().register("negative_stock", checks.negative_stock_check)
+    assert registry.names() == ["customer_data", "revenue_data", "inventory_levels", "negative_stock"]
+    with pytest.raises(ValueError):
+        registry.register("negative_stock", checks.negative_stock_check)
+    result = suite.run_suite(spark, registry.suite(spark, sf0001))
+    assert [r.check_name for r in result.report.collect()] == registry.names()
+    folder = tempfile.mkdtemp(prefix="details-")
+    paths = suite.export_details(result, folder)
+    assert set(paths) == set(result.details)
+    for name, path in paths.items():
+        assert spark.read.parquet(path).count() == result.details[name].count()

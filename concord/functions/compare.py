@@ -51,3 +51,18 @@ def differs(left: str | Column, right: str | Column, nulls_equal: bool = False)
     if nulls_equal:
         return ~lcol.eqNullSafe(rcol)
     return F.coalesce(lcol != rcol, F.lit(True))
+
+
+def nan_to_null(df, columns):
+    """Replace NaN with NULL in the floating-point ``columns`` of ``df``.
+
+    Spark orders NaN above every number and treats NaN = NaN as true, so a
+    NaN total would be flagged by the tolerance rule and match itself in a
+    comparison; as NULL it is never flagged.  Other column types pass
+    through unchanged.
+    """
+    kinds = dict(df.dtypes)
+    for c in columns:
+        if kinds.get(c) in ("float", "double"):
+            df = df.withColumn(c, F.when(~F.isnan(F.col(c)), F.col(c)))
+    return df

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from concord.functions.compare import beyond_tolerance, differs, flagged, percent_difference
+from concord.functions.compare import (beyond_tolerance, differs, flagged, nan_to_null,
+                                      percent_difference)
 from concord.functions.dates import midnight_days_back, months_back, to_pydate
 from concord.operators.align import align
 from concord.operators.counts import counts_wide, distinct_count_of
@@ -93,16 +94,21 @@ def customer_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 def reconcile_daily_totals(df: DataFrame, base: str, other: str, as_of=DEFAULT_AS_OF,
                            days: int | None = 7, pct=1, side: str = "system",
                            ts: str = "transaction_date", amount: str = "amount",
-                           value_name: str = "daily_revenue") -> CheckResult:
+                           value_name: str = "daily_revenue",
+                           on_empty: str = "error") -> CheckResult:
     """Recent daily totals of ``other`` must be within ``pct`` % of ``base``.
 
     Rows at or after midnight of ``as_of - days`` are kept (no upper bound,
     so ``days`` = 7 spans eight dates plus any future-dated rows); with
     ``days`` None every row counts.  Days on one side only are not
-    compared.  Either side without rows gives ERROR.
+    compared.  Either side without rows gives ERROR, or with ``on_empty``
+    "pass" an empty comparison that passes.
     """
+    if on_empty not in ("error", "pass"):
+        raise ValueError("on_empty must be 'error' or 'pass'")
     recent = df.filter(F.col(ts) >= midnight_days_back(as_of, days)) if days is not None else df
-    daily = paired_daily_totals(recent, base, other, side, ts, amount)
+    daily = nan_to_null(paired_daily_totals(recent, base, other, side, ts, amount),
+                        ["total_base", "total_other"])
     both = (F.col("n_base") > 0) & (F.col("n_other") > 0)
     rule = flagged(beyond_tolerance("total_base", "total_other", pct))
     bsuf, osuf = suffix_for(base), suffix_for(other)
@@ -118,7 +124,7 @@ def reconcile_daily_totals(df: DataFrame, base: str, other: str, as_of=DEFAULT_A
                        F.count_if(both & rule).alias("flagged"))
     empty_base = F.col("rows_base") == 0
     empty_other = F.col("rows_other") == 0
-    is_error = empty_base | empty_other
+    is_error = (empty_base | empty_other) if on_empty == "error" else F.lit(False)
     empty_side = F.when(empty_base, F.lit(base)).otherwise(F.lit(other))
     window = ""
     if days is not None:
@@ -187,16 +193,19 @@ def reconcile_rows(df: DataFrame, left: str, right: str, keys: Sequence[str] = I
                    value: str = "current_stock", carry: Sequence[str] = ("last_updated",),
                    side: str = "system", error_prefix: str = INVENTORY_ERROR_PREFIX,
                    fail_template: str = INVENTORY_FAIL,
-                   pass_message: str = INVENTORY_PASS) -> CheckResult:
+                   pass_message: str = INVENTORY_PASS, on_empty: str = "error") -> CheckResult:
     """Rows of two systems paired on ``keys`` must agree on ``value``.
 
     Every matching pair counts (repeated keys multiply); ``carry`` columns
     ride along into the details but are not compared.  Either side without
-    rows gives ERROR.
+    rows gives ERROR, or with ``on_empty`` "pass" an empty comparison.
     """
+    if on_empty not in ("error", "pass"):
+        raise ValueError("on_empty must be 'error' or 'pass'")
     keys = list(keys)
     counts = pair_counts(df.select(*keys, value, side), keys, value, left, right, side)
-    is_error = (F.col("rows_left") == 0) | (F.col("rows_right") == 0)
+    is_error = (((F.col("rows_left") == 0) | (F.col("rows_right") == 0)) if on_empty == "error"
+                else F.lit(False))
     empty_side = F.when(F.col("rows_left") == 0, F.lit(left)).otherwise(F.lit(right))
     status, message = status_message(F.col("mismatched"), fail_template, pass_message)
     summary = counts.select(

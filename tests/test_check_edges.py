@@ -229,3 +229,23 @@ def test_registry_runs_checks_in_order_with_custom_check(spark, sf0001):
     assert set(paths) == set(result.details)
     for name, path in paths.items():
         assert spark.read.parquet(path).count() == result.details[name].count()
+
+
+def test_empty_side_can_pass(spark):
+    rows = [("postgres", T(2026, 9, 24), D("1.00"))]
+    res = reconcile_daily_totals(spark.createDataFrame(rows, LEDGER), "postgres", "snowflake",
+                                 "2026-09-30", 7, 1, on_empty="pass")
+    assert summary(res) == ("PASSED", 0, 0)
+    one = spark.createDataFrame([("postgres", 1, "a", 1, T(2026, 9, 1))], STOCK)
+    assert summary(reconcile_rows(one, "postgres", "oracle", on_empty="pass")) == ("PASSED", 0, 0)
+    with pytest.raises(ValueError):
+        reconcile_rows(one, "postgres", "oracle", on_empty="skip")
+
+
+def test_nan_totals_are_never_flagged(spark):
+    rows = [("postgres", T(2026, 9, 24), float("nan")), ("snowflake", T(2026, 9, 24), 5.0),
+            ("postgres", T(2026, 9, 25), 100.0), ("snowflake", T(2026, 9, 25), 150.0)]
+    df = spark.createDataFrame(rows, "system string, transaction_date timestamp_ntz, amount double")
+    res = reconcile_daily_totals(df, "postgres", "snowflake", "2026-09-30", 7, 1)
+    assert summary(res) == ("FAILED", 2, 1)
+    assert [r.date.day for r in res.details.collect()] == [25]

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concord.functions.dates import calendar_day
@@ -16,21 +17,27 @@ from concord.streaming.common import start
 def append_new_ids(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
     """A batch writer appending rows whose ``auth_id`` the table lacks.
 
-    The table is partitioned by request day and the anti-join keys include
-    the day, so each batch reads only the days it touches.  A replayed
-    message, in the same batch or a later one, and a batch re-run after a
-    failure all find their ids already written.
+    The table is partitioned by request day and is read only for the days
+    present in the batch (partition pruning), so a batch costs its own days,
+    not the table's history.  A replayed message, in the same batch or a
+    later one, and a batch re-run after a failure all find their ids
+    already written.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["auth_id"])
+        unique = batch.dropDuplicates(["auth_id"]).cache()
+        fresh = unique
+        # the request days of one batch: a few calendar dates
+        days = [r.day for r in unique.select("day").distinct().collect()]
         try:
-            existing = spark.read.parquet(table).select("auth_id", "day")
+            existing = (spark.read.parquet(table).filter(F.col("day").isin(days))
+                        .select("auth_id", "day"))
             fresh = fresh.join(existing, ["auth_id", "day"], "left_anti")
         except Exception as exc:  # the first batch creates the table
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
                     and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         fresh.write.mode("append").partitionBy("day").parquet(table)
+        unique.unpersist()
     return write
 
 

@@ -131,6 +131,38 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str, lg_k: int =
                        .alias("approx_customers")))
 
 
+def customer_value_diff(spark: SparkSession, tables_dir: str, baseline: str = "postgres",
+                        others: Sequence[str] = ("oracle", "teradata", "snowflake")) -> DataFrame:
+    """Customer records that differ from the baseline system, value by value.
+
+    Each system's current record of a customer is its latest extract
+    (newest ``extracted_at``; ties to the earlier creation date, then the
+    smaller status).  For every customer held by the baseline and another
+    system, one row per differing column: ``created_date`` as a date string
+    and ``status`` trimmed and lower-cased (so case and padding alone do not
+    count), NULL equal to NULL.  One aggregation by customer picks every
+    system's current record at once.
+    """
+    from concord.operators.latest import latest_per_side
+
+    systems = [baseline, *others]
+    df = (extracts(spark, tables_dir).filter(F.col("system").isin(systems))
+          .withColumn("status_norm", F.lower(F.trim(F.col("status")))))
+    cur = latest_per_side(df, "customer_id", "system", systems, "extracted_at",
+                          ("created_date", "status_norm"), ("created_date", "status_norm"))
+    entries = []
+    for other in others:
+        for column, text in (("created_date", lambda c: c.cast("string")),
+                             ("status", lambda c: c)):
+            field = "created_date" if column == "created_date" else "status_norm"
+            b, o = F.col(f"{baseline}.{field}"), F.col(f"{other}.{field}")
+            entries.append(F.when(
+                F.col(baseline).isNotNull() & F.col(other).isNotNull() & ~b.eqNullSafe(o),
+                F.struct(F.lit(other).alias("system"), F.lit(column).alias("column_name"),
+                         text(b).alias("value_baseline"), text(o).alias("value_other"))))
+    return cur.select("customer_id", F.inline(F.array_compact(F.array(*entries))))
+
+
 FILTER_TRAILING_MONTH_SQL = """
 SELECT * FROM customer_extracts WHERE created_date >= DATE '2026-08-30'
 """
@@ -201,3 +233,21 @@ MULTI_SYSTEM_SCAN_SQL = """
 SELECT system, customer_id, created_date, extracted_at, status FROM customer_extracts
 WHERE system IN ('postgres', 'oracle', 'teradata', 'snowflake')
 """
+
+CUSTOMER_VALUE_DIFF_SQL = """
+WITH c AS (
+  SELECT customer_id, system, created_date, lower(trim(status)) AS status_norm,
+         row_number() OVER (PARTITION BY customer_id, system
+             ORDER BY extracted_at DESC NULLS LAST, created_date ASC NULLS LAST,
+                      lower(trim(status)) ASC NULLS LAST) AS rn
+  FROM customer_extracts),
+     cur AS (SELECT * FROM c WHERE rn = 1),
+     b AS (SELECT * FROM cur WHERE system = 'postgres'),
+     o AS (SELECT * FROM cur WHERE system IN ('oracle', 'teradata', 'snowflake'))
+SELECT b.customer_id, o.system, 'created_date', CAST(b.created_date AS VARCHAR),
+       CAST(o.created_date AS VARCHAR)
+FROM b JOIN o USING (customer_id) WHERE b.created_date IS DISTINCT FROM o.created_date
+UNION ALL
+SELECT b.customer_id, o.system, 'status', b.status_norm, o.status_norm
+FROM b JOIN o USING (customer_id) WHERE b.status_norm IS DISTINCT FROM o.status_norm
+"""

@@ -35,6 +35,7 @@ CASES = [
     ("customer_presence_matrix", customers.customer_presence_matrix,
      customers.CUSTOMER_PRESENCE_MATRIX_SQL),
     ("multi_system_scan", systems.multi_system_scan, customers.MULTI_SYSTEM_SCAN_SQL),
+    ("customer_value_diff", customers.customer_value_diff, customers.CUSTOMER_VALUE_DIFF_SQL),
     ("filter_low_stock", inventory.filter_low_stock, inventory.FILTER_LOW_STOCK_SQL),
     ("join_composite_key", inventory.join_composite_key, inventory.COMPOSITE_PAIRS_SQL),
     ("filter_mismatch", inventory.filter_mismatch, inventory.FILTER_MISMATCH_SQL),

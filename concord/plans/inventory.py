@@ -183,6 +183,28 @@ def discrepancy_export(spark: SparkSession, tables_dir: str, output_path: str |
     return spark.read.schema(PAIR_SCHEMA).parquet(path)
 
 
+def stock_history_gaps(spark: SparkSession, tables_dir: str, base: str = "postgres",
+                       other: str = "oracle") -> DataFrame:
+    """Products whose snapshot history in ``other`` lacks snapshot times the
+    baseline holds: per product, how many baseline snapshot times (distinct
+    ``last_updated``, NULL excluded) the other system has no snapshot for,
+    and the first and last of them.
+
+    A lagging or partial load shows here before it changes any current
+    stock.  Both sides are reduced to distinct (product, time) pairs and
+    compared with an anti-join on both keys, so a product's long history is
+    spread over tasks by time.
+    """
+    stock = snapshots(spark, tables_dir).filter(F.col("last_updated").isNotNull())
+    times = stock.select("system", "product_id", "last_updated")
+    have = times.filter(F.col("system") == base).select("product_id", "last_updated").distinct()
+    other_times = times.filter(F.col("system") == other).select("product_id", "last_updated")
+    missing = have.join(other_times, ["product_id", "last_updated"], "left_anti")
+    return missing.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("missing_snapshots"),
+        F.min("last_updated").alias("first_missing"), F.max("last_updated").alias("last_missing"))
+
+
 COMPOSITE_PAIRS_SQL = """
 WITH l AS (SELECT * FROM stock_snapshots WHERE system = 'postgres'),
      r AS (SELECT * FROM stock_snapshots WHERE system = 'oracle')
@@ -260,3 +282,13 @@ SELECT product_id, 'last_updated', strftime(t1, '%Y-%m-%d %H:%M:%S.%f'),
        strftime(t2, '%Y-%m-%d %H:%M:%S.%f') FROM j
 WHERE t1 IS DISTINCT FROM t2
 """
+
+STOCK_HISTORY_GAPS_SQL = """
+SELECT product_id, count(*), min(last_updated), max(last_updated)
+FROM (SELECT DISTINCT product_id, last_updated FROM stock_snapshots
+      WHERE system = 'postgres' AND last_updated IS NOT NULL) p
+WHERE NOT EXISTS (SELECT 1 FROM stock_snapshots o
+                  WHERE o.system = 'oracle' AND o.product_id = p.product_id
+                    AND o.last_updated = p.last_updated)
+GROUP BY 1
+"""

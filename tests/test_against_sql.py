@@ -45,6 +45,7 @@ CASES = [
     ("latest_stock_snapshot", inventory.latest_stock_snapshot, inventory.LATEST_STOCK_SQL),
     ("low_stock_one_sided", inventory.low_stock_one_sided, inventory.LOW_STOCK_ONE_SIDED_SQL),
     ("inventory_value_diff", inventory.inventory_value_diff, inventory.INVENTORY_VALUE_DIFF_SQL),
+    ("stock_history_gaps", inventory.stock_history_gaps, inventory.STOCK_HISTORY_GAPS_SQL),
     ("discrepancy_export", inventory.discrepancy_export, checks.INVENTORY_DISCREPANCIES_SQL),
     ("transaction_match", transactions.transaction_match, transactions.TRANSACTION_MATCH_SQL),
     ("key_coverage_check", transactions.key_coverage_check, transactions.KEY_COVERAGE_SQL),

@@ -79,15 +79,23 @@ def with_score(model: PipelineModel, df: DataFrame) -> DataFrame:
 def train(spark: SparkSession, tables_dir: str, path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training ids, save, and report quality on held-out ids."""
     train_df, test_df = held_out(authorizations(spark, tables_dir))
-    model = pipeline().fit(train_df)
+    # the optimiser passes over the training rows many times
+    train_df = train_df.cache()
+    try:
+        model = pipeline().fit(train_df)
+        train_rows = train_df.count()
+    finally:
+        train_df.unpersist()
     model.write().overwrite().save(path or model_path(spark, tables_dir))
     scored = with_score(model, test_df)
     counts = test_df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraud_tag")).alias("p")).first()
     auc = None
     if counts.p and counts.p < counts.n:
+        # numBins=0: the exact curve over every distinct score (tied
+        # scores form one step, counting half), not a 1000-bin sketch
         auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="label",
-                                            metricName="areaUnderROC").evaluate(scored)
-    report = spark.createDataFrame([(train_df.count(), counts.n, counts.p, auc)], TRAIN_SCHEMA)
+                                            metricName="areaUnderROC", numBins=0).evaluate(scored)
+    report = spark.createDataFrame([(train_rows, counts.n, counts.p, auc)], TRAIN_SCHEMA)
     return model, report
 
 

@@ -131,7 +131,9 @@ def sampled_transaction_check(spark: SparkSession, tables_dir: str, fraction: fl
     per-side minimum and maximum, constant state however many copies).
     """
     threshold = int(fraction * 2 ** 31)
-    bucket = F.pmod(F.xxhash64(F.col("entry_id"), F.lit(seed)), F.lit(2 ** 31))
+    # xxhash64 over (entry_id, seed): the seed is hashed after the id, so a
+    # different seed draws an independent sample
+    bucket = F.pmod(F.xxhash64(F.col("entry_id"), F.lit(seed).cast("long")), F.lit(2 ** 31))
     df = (ledger(spark, tables_dir).select("entry_id", "system", "amount")
           .filter(F.col("system").isin(base, other) & (bucket < threshold)))
     is_b, is_o = F.col("system") == base, F.col("system") == other

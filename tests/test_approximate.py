@@ -45,3 +45,33 @@ def test_sampled_transaction_check_interval(spark, sf001):
     low, high = transactions.wilson_interval(row.differing_ids, row.sampled_ids)
     assert math.isclose(row.rate_low, low) and math.isclose(row.rate_high, high)
     assert row.rate_low <= row.differing_rate <= row.rate_high
+
+
+def spark_xxhash64_longs(*values: int) -> int:
+    """Spark's xxhash64 over BIGINT columns: each value's 8 little-endian
+    bytes hashed in turn, the first with seed 42, each next seeded by the
+    previous hash; the result is signed."""
+    import struct
+
+    import xxhash
+    h = 42
+    for v in values:
+        h = xxhash.xxh64(struct.pack("<q", v), seed=h % (1 << 64)).intdigest()
+    return h - (1 << 64) if h >= (1 << 63) else h
+
+
+def test_sampled_transaction_check_counts_by_brute_force(spark, sf001):
+    fraction, seed = 0.3, 7
+    row = transactions.sampled_transaction_check(spark, sf001, fraction=fraction, seed=seed).first()
+    con = duck_for(sf001)
+    per_id = con.execute("""
+        SELECT entry_id,
+               count(*) FILTER (WHERE system = 'postgres'), count(*) FILTER (WHERE system = 'snowflake'),
+               min(amount) FILTER (WHERE system = 'postgres'), max(amount) FILTER (WHERE system = 'postgres'),
+               min(amount) FILTER (WHERE system = 'snowflake'), max(amount) FILTER (WHERE system = 'snowflake')
+        FROM ledger_entries GROUP BY 1""").fetchall()
+    threshold = int(fraction * 2 ** 31)
+    sampled = [r for r in per_id if spark_xxhash64_longs(r[0], seed) % (2 ** 31) < threshold]
+    both = [r for r in sampled if r[1] > 0 and r[2] > 0]
+    differing = [r for r in both if not (r[3] == r[4] == r[5] == r[6])]
+    assert (row.sampled_ids, row.differing_ids) == (len(both), len(differing))

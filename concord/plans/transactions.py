@@ -107,13 +107,14 @@ def approx_account_heavy_hitters(spark: SparkSession, tables_dir: str,
     Counts are exact: the aggregation by (system, account) pre-sums on every
     task, so the busiest account adds one partial row per task.  The share
     is the account's rows over the system's rows, the total coming from the
-    same counts (a small, per-system aggregate joined back).
+    same counts (a per-system aggregate joined back).
     """
     df = ledger(spark, tables_dir).select("system", "account_id")
     per_acct = df.groupBy("system", "account_id").agg(F.count(F.lit(1)).alias("n"))
     totals = per_acct.groupBy("system").agg(F.sum("n").alias("total"))
-    # one row per system: bounded by the number of systems
-    shares = per_acct.join(F.broadcast(totals), "system").select(
+    # no broadcast hint: adaptive execution measures the (per-system) totals
+    # at run time and broadcasts them when they are small
+    shares = per_acct.join(totals, "system").select(
         "system", "account_id", (F.col("n") / F.col("total")).alias("share"))
     return shares.filter(F.col("share") >= min_share)
 

@@ -132,3 +132,15 @@ def test_received_items_routing(spark, cases, files_df, monkeypatch):
         assert (got[route][1] is None) == (total is None)
         if total is not None:
             assert abs(got[route][1] - total) < 1e-6
+
+
+def test_read_exchange_folder_reads_raw_files_whole(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(SAMPLE.encode())
+    (tmp_path / "b.csv").write_bytes(SAMPLE.replace("\n", "\r\n").encode())
+    files = rf.read_exchange_folder(spark, str(tmp_path))
+    assert sorted(r.file_name for r in files.collect()) == ["a.csv", "b.csv"]
+    records = rf.parse_records(files)
+    counts = {r.file_name: r["count"] for r in records.groupBy("file_name").count().collect()}
+    assert counts == {"a.csv": 12, "b.csv": 12}
+    units = rf.unit_totals(records, files).collect()
+    assert {r.status for r in units} == {"PASSED"}

@@ -116,9 +116,9 @@ def read_query(spark: SparkSession, source: JdbcSource, query: str,
     return lower_labels(df)
 
 
-def read_table(spark: SparkSession, source: JdbcSource, table: str,
-               partition_column: str | None = None, lower_bound=None, upper_bound=None,
-               num_partitions: int | None = None, fetch_size: int = 10_000) -> DataFrame:
+def read_jdbc_table(spark: SparkSession, source: JdbcSource, table: str,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None, fetch_size: int = 10_000) -> DataFrame:
     """A whole table, read in ``num_partitions`` parallel range queries on
     ``partition_column`` when given (each executor pulls one range)."""
     reader = (spark.read.format("jdbc").options(**source.options())

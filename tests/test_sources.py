@@ -72,3 +72,10 @@ def test_register_catalog_sets_pushdown_options(spark):
     assert spark.conf.get(prefix).endswith("JDBCTableCatalog")
     assert spark.conf.get(f"{prefix}.url") == src.url
     assert spark.conf.get(f"{prefix}.pushDownAggregate") == "true"
+
+
+def test_failed_table_read_hides_password(spark):
+    src = jdbc.JdbcSource("oracle", "jdbc:nosuchdriver://h/db", "no.such.Driver", "u", "s3cret")
+    with pytest.raises(RuntimeError) as info:
+        jdbc.read_jdbc_table(spark, src, "TRANSACTIONS", "TRANSACTION_ID", 1, 1000, 4)
+    assert "s3cret" not in str(info.value)

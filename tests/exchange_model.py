@@ -64,9 +64,14 @@ def items(name, content):
                 if rt2 == "52" and not got_b:
                     back, got_b = decode(f2[-1]), True
             cents = digits(fields[5])
+            if cents is not None and cents > 999_999_999_999:
+                cents = None  # beyond DECIMAL(12,2)
+            seq = digits(fields[6])
+            if seq is not None and seq > 2_147_483_647:
+                seq = None  # beyond INT
             out.append((name, line_no, letter, bundle, bundle_id if bundle else None, fields[2],
                         fields[3], fields[4], None if cents is None else cents / 100,
-                        digits(fields[6]), front, back))
+                        seq, front, back))
     return out
 
 

@@ -4,10 +4,12 @@ processing-time percentiles."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.functions.dates import calendar_day
+from concord.functions.dates import calendar_day, timestamp_lit
 from concord.operators.joins import lookup
 from concord.sources.tables import read_table
 
@@ -104,6 +106,28 @@ def daily_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_operations_from(df)
 
 
+def operations_restatements(spark: SparkSession, tables_dir: str,
+                            known_at: dt.datetime = dt.datetime(2026, 9, 30)) -> DataFrame:
+    """Daily summary figures that changed after a reporting cutoff because
+    attempts were logged late.
+
+    Per day of ``ts`` and cleaned route (as in the daily summary): received
+    and processed counted over attempts logged before ``known_at`` and over
+    all attempts.  One row per group whose figures differ.  One aggregation
+    with conditional counts.
+    """
+    df = (attempts(spark, tables_dir).select("ts", "logged_at", "route", "success")
+          .filter(F.col("ts").isNotNull()))
+    known = F.col("logged_at") < timestamp_lit(known_at)
+    grouped = (df.groupBy(calendar_day("ts").alias("day"), clean_route().alias("route"))
+                 .agg(F.count_if(known).alias("received_known"),
+                      F.count(F.lit(1)).alias("received_final"),
+                      F.count_if(known & succeeded()).alias("processed_known"),
+                      F.count_if(succeeded()).alias("processed_final")))
+    return grouped.filter((F.col("received_known") != F.col("received_final"))
+                          | (F.col("processed_known") != F.col("processed_final")))
+
+
 def item_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scanned item: attempts, first and last time, success, failures."""
     df = (attempts(spark, tables_dir).select("item_id", "ts", "success")
@@ -192,3 +216,15 @@ ITEM_RESCANS_SQL = """
 SELECT file_id, item_id, count(*), min(captured_at), max(captured_at)
 FROM check_items GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+OPERATIONS_RESTATEMENTS_SQL = """
+SELECT * FROM (
+  SELECT CAST(ts AS DATE) AS day, lower(trim(route, ' ')) AS route,
+         count(*) FILTER (WHERE logged_at < TIMESTAMP '2026-09-30 00:00:00') AS received_known,
+         count(*) AS received_final,
+         count(*) FILTER (WHERE logged_at < TIMESTAMP '2026-09-30 00:00:00' AND success)
+           AS processed_known,
+         count(*) FILTER (WHERE success) AS processed_final
+  FROM scan_attempts WHERE ts IS NOT NULL GROUP BY 1, 2) t
+WHERE received_known <> received_final OR processed_known <> processed_final
+"""

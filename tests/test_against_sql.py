@@ -55,6 +55,8 @@ CASES = [
      transactions.HEAVY_HITTERS_SQL),
     ("route_items", operations.route_items, operations.ROUTE_ITEMS_SQL),
     ("item_rescans", operations.item_rescans, operations.ITEM_RESCANS_SQL),
+    ("operations_restatements", operations.operations_restatements,
+     operations.OPERATIONS_RESTATEMENTS_SQL),
     ("account_daily_reconcile", revenue.account_daily_reconcile,
      revenue.ACCOUNT_DAILY_RECONCILE_SQL),
     ("route_volume_daily", operations.route_volume_daily, operations.ROUTE_VOLUME_DAILY_SQL),

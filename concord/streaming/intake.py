@@ -29,6 +29,19 @@ def write_records(records_table: str, quarantine_table: str) -> Callable[[DataFr
     return write
 
 
+def raw_file_stream(spark: SparkSession, landing: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Exchange files as they land in ``landing``, one row per file
+    (``file_name, content``).  ``wholetext`` keeps each file in one value,
+    line ends included, so files are parsed whole; the source's checkpoint
+    records which files were taken."""
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(landing).select(F.col("_metadata.file_name").alias("file_name"),
+                                       F.col("value").alias("content"))
+
+
 def start_file_intake(files: DataFrame, records_table: str, quarantine_table: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse arriving files (one row per file: ``file_name, content``).

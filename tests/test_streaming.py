@@ -107,3 +107,24 @@ def test_file_intake_parses_each_file_once(spark):
     got = sorted((r.file_name, r.line_no, r.valid) for r in
                  intake.intake_records(spark, recs, quar).collect())
     assert got == [("f1", 1, True), ("f1", 2, False), ("f2", 1, False)]
+
+
+def test_file_intake_from_raw_landing_folder(spark):
+    run = tempfile.mkdtemp(prefix="st-raw-")
+    landing, recs, quar, ck = (os.path.join(run, x) for x in ("landing", "recs", "quar", "ck"))
+    os.makedirs(landing)
+    # made-up file contents for the test
+    with open(os.path.join(landing, "in1.csv"), "w", newline="") as f:
+        f.write("01,03,P,1,2,20260701,0600,N\r\n\r\n99,1\r\n")
+
+    def go():
+        run_to_end(intake.start_file_intake(intake.raw_file_stream(spark, landing), recs, quar, ck))
+
+    go()
+    with open(os.path.join(landing, "in2.csv"), "w", newline="") as f:
+        f.write("10,01,1,2,20260701,20260701,0600")
+    go()
+    got = sorted((r.file_name, r.line_no, r.record_type, r.valid)
+                 for r in intake.intake_records(spark, recs, quar).collect())
+    assert got == [("in1.csv", 1, "01", True), ("in1.csv", 3, "99", False),
+                   ("in2.csv", 1, "10", True)]

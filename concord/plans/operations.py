@@ -37,6 +37,20 @@ def route_items(spark: SparkSession, tables_dir: str, default_route: str = "defa
     return lookup(distinct, routes(spark, tables_dir), "routing_number", "route", default_route)
 
 
+def unrouted_routing_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payor routing numbers of outgoing items that no route lists, so they
+    take the default route: per number, distinct items and their amount.
+
+    Items are reduced to (routing number, count, amount) before the
+    anti-join with the routes table, so the join sees one row per number.
+    """
+    distinct = items(spark, tables_dir).select("item_id", "routing_number", "amount").distinct()
+    per_number = distinct.groupBy("routing_number").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("amount").alias("total_amount"))
+    listed = routes(spark, tables_dir).select("routing_number")
+    return per_number.join(listed, "routing_number", "left_anti")
+
+
 def route_volume_daily(spark: SparkSession, tables_dir: str,
                        default_route: str = "default") -> DataFrame:
     """Outgoing item count and amount per business date and route."""
@@ -228,3 +242,10 @@ SELECT * FROM (
   FROM scan_attempts WHERE ts IS NOT NULL GROUP BY 1, 2) t
 WHERE received_known <> received_final OR processed_known <> processed_final
 """
+
+UNROUTED_ROUTING_NUMBERS_SQL = """
+SELECT routing_number, count(*), sum(amount)
+FROM (SELECT DISTINCT item_id, routing_number, amount FROM check_items) i
+WHERE routing_number NOT IN (SELECT routing_number FROM routes)
+GROUP BY 1
+"""

@@ -55,6 +55,8 @@ CASES = [
      transactions.HEAVY_HITTERS_SQL),
     ("route_items", operations.route_items, operations.ROUTE_ITEMS_SQL),
     ("item_rescans", operations.item_rescans, operations.ITEM_RESCANS_SQL),
+    ("unrouted_routing_numbers", operations.unrouted_routing_numbers,
+     operations.UNROUTED_ROUTING_NUMBERS_SQL),
     ("operations_restatements", operations.operations_restatements,
      operations.OPERATIONS_RESTATEMENTS_SQL),
     ("account_daily_reconcile", revenue.account_daily_reconcile,

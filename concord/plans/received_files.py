@@ -107,9 +107,9 @@ def with_positions(records: DataFrame) -> DataFrame:
     ``letter_no``: valid 10 records so far; ``bundle_no``: valid 20 records
     since the latest 10; ``bundle_id``: last field of that 20; ``item_scope``
     increments at every record that ends an item's image list (25, 20, 10,
-    70, 90, 99); ``bundle_scope`` at 20, 10 and 99; ``letter_scope`` at 10
-    and 99.  ``last_bundle_opener`` / ``last_letter_opener`` name the latest
-    such opener before the record.
+    70, 90, 99).  ``last_bundle_opener`` names the latest 20, 10 or 99 up
+    to the record and ``last_letter_opener`` the latest 10 or 99: a control
+    record closes a bundle or letter only when its opener is the latest.
     """
     valid = records.filter("valid")
     w = (Window.partitionBy("file_name").orderBy("line_no")
@@ -123,8 +123,6 @@ def with_positions(records: DataFrame) -> DataFrame:
         running(is_type("10")).alias("letter_no"),
         running(is_type("20")).alias("_c20"),
         running(is_type("25", "20", "10", "70", "90", "99")).alias("item_scope"),
-        running(is_type("20", "10", "99")).alias("bundle_scope"),
-        running(is_type("10", "99")).alias("letter_scope"),
         F.last(F.when(is_type("20", "10", "99"), F.col("record_type")), ignorenulls=True)
          .over(w).alias("last_bundle_opener"),
         F.last(F.when(is_type("10", "99"), F.col("record_type")), ignorenulls=True)

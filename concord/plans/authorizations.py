@@ -76,6 +76,23 @@ def fraud_case_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("label") == "case_with_call").alias("call_required")).distinct()
 
 
+def auth_replay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed authorization messages per account and request day.
+
+    ``messages`` counts rows, ``authorizations`` distinct ids and ``replays``
+    the difference; only account-days with a replay appear.  Copies are
+    counted per id first (pre-combined on every task), then summed per
+    account and day, so a busy account costs one partial row per task.
+    """
+    per_id = (requests(spark, tables_dir)
+              .select("auth_id", "account_id", calendar_day("requested_at").alias("day"))
+              .groupBy("auth_id", "account_id", "day").agg(F.count(F.lit(1)).alias("copies")))
+    per_day = per_id.groupBy("account_id", "day").agg(
+        F.sum("copies").alias("messages"), F.count(F.lit(1)).alias("authorizations"))
+    return (per_day.withColumn("replays", F.col("messages") - F.col("authorizations"))
+                   .filter(F.col("replays") > 0))
+
+
 LABEL_SQL = """
 CASE WHEN system_declined THEN 'system_declined' WHEN basic_fraud THEN 'basic_fraud'
      WHEN funds_declined THEN 'funds_declined'
@@ -97,3 +114,9 @@ SELECT DISTINCT auth_id, account_id, requested_at, amount, label = 'case_with_ca
 FROM (SELECT *, {LABEL_SQL} AS label FROM auth_requests) t
 WHERE label IN ('case_with_call', 'case_without_call')
 """
+
+AUTH_REPLAY_SUMMARY_SQL = """
+SELECT account_id, CAST(requested_at AS DATE) AS day, count(*) AS messages,
+       count(DISTINCT auth_id) AS authorizations, count(*) - count(DISTINCT auth_id) AS replays
+FROM auth_requests GROUP BY 1, 2 HAVING count(*) > count(DISTINCT auth_id)
+"""

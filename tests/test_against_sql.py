@@ -71,6 +71,8 @@ CASES = [
     ("authorization_gate_counts", authorizations.authorization_gate_counts,
      authorizations.AUTHORIZATION_GATE_COUNTS_SQL),
     ("fraud_case_queue", authorizations.fraud_case_queue, authorizations.FRAUD_CASE_QUEUE_SQL),
+    ("auth_replay_summary", authorizations.auth_replay_summary,
+     authorizations.AUTH_REPLAY_SUMMARY_SQL),
 ]
 
 

@@ -53,31 +53,34 @@ def customer_count_history(spark: SparkSession, tables_dir: str,
                            systems: Sequence[str] = KNOWN_SYSTEMS) -> DataFrame:
     """The customer count check replayed for every ``as_of`` in [start, end].
 
-    Rows are first reduced to counts per system and creation date (a
-    calendar-sized table).  Each ``as_of`` is then a marker at its cutoff
-    date; a running sum from the newest date down gives, at each marker,
-    the rows created on or after that cutoff.  No row is copied per date.
+    Rows are first reduced to counts per system and creation date (at most
+    one row per calendar day and system).  Each ``as_of`` becomes a marker
+    at its cutoff date in every system; a running sum per system from the
+    newest date down gives, at each marker, the rows created on or after
+    that cutoff.  No row is copied per date, and the window is partitioned
+    by system.
     """
     systems = list(systems)
-    spark_dates = F.sequence(date_lit(start), date_lit(end))
-    as_ofs = spark.range(1).select(F.explode(spark_dates).alias("as_of"))
+    as_ofs = spark.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias("as_of"))
     per_day = (extracts(spark, tables_dir)
                .filter(F.col("system").isin(systems) & F.col("created_date").isNotNull())
-               .groupBy(F.col("created_date").alias("d"))
-               .agg(*[F.count_if(F.col("system") == s).alias(s) for s in systems])
-               .select("d", F.lit(None).cast("date").alias("as_of"), *systems))
-    markers = as_ofs.select(months_back(F.col("as_of"), 1).alias("d"), "as_of",
-                            *[F.lit(0).cast("long").alias(s) for s in systems])
-    w = (Window.orderBy(F.col("d").desc(), F.col("as_of").asc_nulls_first())
+               .groupBy("system", F.col("created_date").alias("d"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("as_of", F.lit(None).cast("date")))
+    markers = (as_ofs.select("as_of", F.explode(F.array(*[F.lit(s) for s in systems])).alias("system"))
+                     .select("system", months_back(F.col("as_of"), 1).alias("d"),
+                             F.lit(0).cast("long").alias("n"), "as_of"))
+    w = (Window.partitionBy("system").orderBy(F.col("d").desc(), F.col("as_of").asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = per_day.unionByName(markers).select(
-        "as_of", *[F.sum(s).over(w).alias(f"{s}_count") for s in systems])
-    names = [f"{s}_count" for s in systems]
-    equal = distinct_count_of(names) == 1
-    return (running.filter(F.col("as_of").isNotNull())
-                   .select("as_of", *names,
-                           F.when(equal, F.lit("PASSED")).otherwise(F.lit("FAILED"))
-                            .alias("validation_status")))
+    running = (per_day.unionByName(markers)
+               .select("system", "as_of", F.sum("n").over(w).alias("n"))
+               .filter(F.col("as_of").isNotNull()))
+    wide = running.groupBy("as_of").pivot("system", systems).agg(F.first("n"))
+    cols = [F.coalesce(F.col(s), F.lit(0)).cast("long").alias(f"{s}_count") for s in systems]
+    out = wide.select("as_of", *cols)
+    equal = distinct_count_of([f"{s}_count" for s in systems]) == 1
+    return out.withColumn("validation_status",
+                          F.when(equal, F.lit("PASSED")).otherwise(F.lit("FAILED")))
 
 
 def customer_daily_reconcile(spark: SparkSession, tables_dir: str,

@@ -249,3 +249,16 @@ def test_nan_totals_are_never_flagged(spark):
     res = reconcile_daily_totals(df, "postgres", "snowflake", "2026-09-30", 7, 1)
     assert summary(res) == ("FAILED", 2, 1)
     assert [r.date.day for r in res.details.collect()] == [25]
+
+
+def test_salted_align_gives_the_same_pairs(spark):
+    from concord.operators.align import align
+    left = spark.createDataFrame([(1, "a", i) for i in range(40)] + [(2, None, 7), (3, "c", 1)],
+                                 "id long, name string, v long")
+    right = spark.createDataFrame([(1, "a", i) for i in range(25)] + [(2, None, 8), (4, "d", 1)],
+                                  "id long, name string, v long")
+    plain = sorted(map(tuple, align(left, right, ["id", "name"], ("_l", "_r")).collect()),
+                   key=repr)
+    salted = sorted(map(tuple, align(left, right, ["id", "name"], ("_l", "_r"), salt=6).collect()),
+                    key=repr)
+    assert plain == salted and len(plain) == 40 * 25 + 1

@@ -193,12 +193,15 @@ def reconcile_rows(df: DataFrame, left: str, right: str, keys: Sequence[str] = I
                    value: str = "current_stock", carry: Sequence[str] = ("last_updated",),
                    side: str = "system", error_prefix: str = INVENTORY_ERROR_PREFIX,
                    fail_template: str = INVENTORY_FAIL,
-                   pass_message: str = INVENTORY_PASS, on_empty: str = "error") -> CheckResult:
+                   pass_message: str = INVENTORY_PASS, on_empty: str = "error",
+                   salt: int = 1) -> CheckResult:
     """Rows of two systems paired on ``keys`` must agree on ``value``.
 
     Every matching pair counts (repeated keys multiply); ``carry`` columns
     ride along into the details but are not compared.  Either side without
     rows gives ERROR, or with ``on_empty`` "pass" an empty comparison.
+    ``salt`` spreads the pairing of each key over that many tasks (see
+    ``operators.align``).
     """
     if on_empty not in ("error", "pass"):
         raise ValueError("on_empty must be 'error' or 'pass'")
@@ -217,7 +220,7 @@ def reconcile_rows(df: DataFrame, left: str, right: str, keys: Sequence[str] = I
     lsuf, rsuf = suffix_for(left), suffix_for(right)
     cols = [*keys, value, *carry]
     pairs = align(df.filter(F.col(side) == left).select(*cols),
-                  df.filter(F.col(side) == right).select(*cols), keys, (lsuf, rsuf))
+                  df.filter(F.col(side) == right).select(*cols), keys, (lsuf, rsuf), salt=salt)
     details = pairs.filter(differs(value + lsuf, value + rsuf)).select(
         *keys, value + lsuf, *[c + lsuf for c in carry], value + rsuf, *[c + rsuf for c in carry])
     return CheckResult(summary, details)

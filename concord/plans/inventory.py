@@ -40,22 +40,23 @@ def filter_low_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
         "system", "product_id", "product_name", "current_stock", "last_updated")
 
 
-def composite_pairs(stock: DataFrame, left: str = "postgres", right: str = "oracle") -> DataFrame:
+def composite_pairs(stock: DataFrame, left: str = "postgres", right: str = "oracle",
+                    salt: int = 1) -> DataFrame:
     cols = ["product_id", "product_name", "current_stock", "last_updated"]
     return align(stock.filter(F.col("system") == left).select(*cols),
                  stock.filter(F.col("system") == right).select(*cols),
-                 INVENTORY_KEYS, ("_pg", "_oracle")).select(*PAIR_SCHEMA.fieldNames())
+                 INVENTORY_KEYS, ("_pg", "_oracle"), salt=salt).select(*PAIR_SCHEMA.fieldNames())
 
 
-def join_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def join_composite_key(spark: SparkSession, tables_dir: str, salt: int = 1) -> DataFrame:
     """Every postgres row paired with every oracle row of equal id and name
     (NULL matching NULL, names compared exactly)."""
-    return composite_pairs(snapshots(spark, tables_dir))
+    return composite_pairs(snapshots(spark, tables_dir), salt=salt)
 
 
-def filter_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_mismatch(spark: SparkSession, tables_dir: str, salt: int = 1) -> DataFrame:
     """Composite-key pairs whose stock differs, a NULL counting as different."""
-    pairs = composite_pairs(snapshots(spark, tables_dir))
+    pairs = composite_pairs(snapshots(spark, tables_dir), salt=salt)
     return pairs.filter(differs("current_stock_pg", "current_stock_oracle"))
 
 

@@ -38,6 +38,8 @@ CASES = [
     ("customer_value_diff", customers.customer_value_diff, customers.CUSTOMER_VALUE_DIFF_SQL),
     ("filter_low_stock", inventory.filter_low_stock, inventory.FILTER_LOW_STOCK_SQL),
     ("join_composite_key", inventory.join_composite_key, inventory.COMPOSITE_PAIRS_SQL),
+    ("join_composite_key_salted", lambda s, d: inventory.join_composite_key(s, d, salt=4),
+     inventory.COMPOSITE_PAIRS_SQL),
     ("filter_mismatch", inventory.filter_mismatch, inventory.FILTER_MISMATCH_SQL),
     ("discrepancy_verdict", inventory.discrepancy_verdict, inventory.DISCREPANCY_VERDICT_SQL),
     ("discrepancy_verdict_by_pairs", inventory.discrepancy_verdict_by_pairs,

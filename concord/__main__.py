@@ -23,10 +23,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--as-of", default=checks.DEFAULT_AS_OF.isoformat())
     run.add_argument("--report", default=None, help="report table folder (appended)")
+    run.add_argument("--parallelism", type=int, default=3, help="checks run at once")
     args = parser.parse_args(argv)
 
     spark = build_session()
-    report = suite.validation_report(spark, args.tables_dir, args.as_of, args.report)
+    report = suite.validation_report(spark, args.tables_dir, args.as_of, args.report,
+                                     args.parallelism)
     rows = report.collect()
     for row in rows:
         print(f"Validating {row.check_name.replace('_', ' ')}...")

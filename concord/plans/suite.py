@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,25 +43,36 @@ class SuiteResult(NamedTuple):
     details: dict[str, DataFrame]
 
 
-def run_suite(spark: SparkSession, suite: Sequence[Check], report_path: str | None = None,
-              run_at: dt.datetime | None = None) -> SuiteResult:
-    """Evaluate each check's summary in order; append the rows to a report.
+def evaluate_check(check: Check) -> tuple[tuple, DataFrame | None]:
+    """One report row for ``check`` and its details; a failure becomes the
+    check's ERROR row."""
+    try:
+        result = check.build()
+        got = result.summary.select(*REPORT_SCHEMA.fieldNames()[1:]).collect()
+        if len(got) != 1:
+            raise RuntimeError(f"summary has {len(got)} rows")
+        return (check.name, *got[0]), result.details
+    except Exception as exc:  # a failing check is reported as its ERROR row
+        return (check.name, ERROR, check.error_prefix + error_text(exc), None, None), None
+
 
-    With ``report_path`` the rows are appended, with the run time, to a
-    Parquet report table there.
+def run_suite(spark: SparkSession, suite: Sequence[Check], report_path: str | None = None,
+              run_at: dt.datetime | None = None, parallelism: int = 1) -> SuiteResult:
+    """Evaluate each check's summary; report the rows in the suite's order.
+
+    With ``parallelism`` > 1 up to that many checks run at once as
+    concurrent Spark jobs (they read different tables, so they can share
+    the cluster); the report order and each check's error isolation do not
+    change.  With ``report_path`` the rows are appended, with the run time,
+    to a Parquet report table there.
     """
-    rows, details = [], {}
-    for check in suite:
-        try:
-            result = check.build()
-            got = result.summary.select(*REPORT_SCHEMA.fieldNames()[1:]).collect()
-            if len(got) != 1:
-                raise RuntimeError(f"summary has {len(got)} rows")
-            rows.append((check.name, *got[0]))
-            if result.details is not None:
-                details[check.name] = result.details
-        except Exception as exc:  # a failing check is reported as its ERROR row
-            rows.append((check.name, ERROR, check.error_prefix + error_text(exc), None, None))
+    if parallelism > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            outcomes = list(pool.map(evaluate_check, suite))
+    else:
+        outcomes = [evaluate_check(check) for check in suite]
+    rows = [row for row, _ in outcomes]
+    details = {check.name: d for check, (_, d) in zip(suite, outcomes) if d is not None}
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     if report_path:
         stamp = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -124,12 +136,14 @@ def export_details(result: SuiteResult, folder: str) -> dict[str, str]:
 
 
 def validation_report(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT_AS_OF,
-                      report_path: str | None = None) -> DataFrame:
+                      report_path: str | None = None, parallelism: int = 3) -> DataFrame:
     """The standard suite's verdicts, one row per check.
 
-    The rows are also appended, with the run time, to the report table
+    The three checks run as concurrent Spark jobs (``parallelism``).  The
+    rows are also appended, with the run time, to the report table
     (``report_path``, by default a folder per input below the checkpoint
     root).
     """
     path = report_path or output_folder(spark, "validation_report", tables_dir)
-    return run_suite(spark, standard_suite(spark, tables_dir, as_of), path).report
+    return run_suite(spark, standard_suite(spark, tables_dir, as_of), path,
+                     parallelism=parallelism).report

@@ -262,3 +262,15 @@ def test_salted_align_gives_the_same_pairs(spark):
     salted = sorted(map(tuple, align(left, right, ["id", "name"], ("_l", "_r"), salt=6).collect()),
                     key=repr)
     assert plain == salted and len(plain) == 40 * 25 + 1
+
+
+def test_parallel_suite_matches_sequential(spark, sf0001):
+    def broken():
+        return checks.revenue_check(spark, "/nonexistent/folder")
+    suite_checks = [*suite.standard_suite(spark, sf0001),
+                    suite.Check("broken", broken)]
+    one = [tuple(r) for r in suite.run_suite(spark, suite_checks).report.collect()]
+    many = [tuple(r) for r in suite.run_suite(spark, suite_checks, parallelism=4).report.collect()]
+    assert one == many
+    assert [r[0] for r in many] == ["customer_data", "revenue_data", "inventory_levels", "broken"]
+    assert many[-1][1] == "ERROR"

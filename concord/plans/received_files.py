@@ -73,16 +73,6 @@ def parse_records(files: DataFrame) -> DataFrame:
                         valid.alias("valid"), error.alias("error"))
 
 
-def parse_by_file(files: DataFrame) -> DataFrame:
-    """``parse_records`` after spreading the files over tasks by name.
-
-    Each file is one row, so the shuffle moves every file once; the
-    exploded records keep that partitioning, and the per-file windows of
-    the jobs that follow record order need no second shuffle of records.
-    """
-    return parse_records(files.repartition("file_name"))
-
-
 def cash_letter_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-blank line of every received file as a typed record."""
     return parse_records(exchange_files(spark, tables_dir).select("file_name", "content"))
@@ -166,7 +156,7 @@ def items_from_records(records: DataFrame) -> DataFrame:
 def cash_letter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per check in the received files, images decoded."""
     files = exchange_files(spark, tables_dir).select("file_name", "content")
-    return items_from_records(parse_by_file(files))
+    return items_from_records(parse_records(files))
 
 
 def unit_totals(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -237,7 +227,7 @@ def unit_totals(records: DataFrame, files: DataFrame) -> DataFrame:
 def control_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared control totals of received files against their items."""
     files = exchange_files(spark, tables_dir).select("file_name", "content")
-    return unit_totals(parse_by_file(files), files)
+    return unit_totals(parse_records(files), files)
 
 
 def received_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,3 +85,22 @@ def test_job_matches_sql(spark, request, folder, name, job, sql):
     got = rows_of_spark(job(spark, tables))
     want = rows_of_duck(duck_for(tables), sql)
     assert_same_rows(got, want, ordered="ORDER BY" in sql.upper().split(")")[-1])
+
+
+ZONED = ["validate_revenue", "revenue_discrepancies", "date_functions", "late_postings",
+         "revenue_restatements", "latest_stock_snapshot", "daily_operations",
+         "processing_time_quantiles", "inventory_value_diff", "customer_value_diff",
+         "operations_restatements", "authorization_gate_counts", "filter_trailing_days"]
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ZONED],
+                         ids=[c[0] for c in CASES if c[0] in ZONED])
+def test_results_do_not_depend_on_session_zone(spark, sf001, name, job, sql):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = rows_of_spark(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = rows_of_duck(duck_for(sf001), sql)
+    assert_same_rows(got, want, ordered="ORDER BY" in sql.upper().split(")")[-1])

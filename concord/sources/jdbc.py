@@ -116,6 +116,19 @@ def read_query(spark: SparkSession, source: JdbcSource, query: str,
     return lower_labels(df)
 
 
+def read_query_partitioned(spark: SparkSession, source: JdbcSource, query: str,
+                           partition_column: str, lower_bound, upper_bound,
+                           num_partitions: int = 8, fetch_size: int = 10_000) -> DataFrame:
+    """A native query read in ``num_partitions`` parallel range slices.
+
+    Spark refuses ``partitionColumn`` together with ``query``, so the query
+    is wrapped as a derived table; each executor then runs the query with
+    its own range predicate on ``partition_column``.
+    """
+    return read_jdbc_table(spark, source, f"({query}) q", partition_column, lower_bound,
+                           upper_bound, num_partitions, fetch_size)
+
+
 def read_jdbc_table(spark: SparkSession, source: JdbcSource, table: str,
                     partition_column: str | None = None, lower_bound=None, upper_bound=None,
                     num_partitions: int | None = None, fetch_size: int = 10_000) -> DataFrame:

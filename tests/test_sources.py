@@ -79,3 +79,11 @@ def test_failed_table_read_hides_password(spark):
     with pytest.raises(RuntimeError) as info:
         jdbc.read_jdbc_table(spark, src, "TRANSACTIONS", "TRANSACTION_ID", 1, 1000, 4)
     assert "s3cret" not in str(info.value)
+
+
+def test_partitioned_query_read_hides_password(spark):
+    src = jdbc.JdbcSource("postgres", "jdbc:nosuchdriver://h/db", "no.such.Driver", "u", "s3cret")
+    with pytest.raises(RuntimeError) as info:
+        jdbc.read_query_partitioned(spark, src, "SELECT * FROM transactions", "transaction_id",
+                                    1, 1000, 4)
+    assert "s3cret" not in str(info.value)

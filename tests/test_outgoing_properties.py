@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from concord.plans import outgoing_files as of
 from concord.plans import received_files as rf
 
-SETTINGS = settings(max_examples=6, deadline=None, phases=[Phase.explicit, Phase.generate],
+SETTINGS = settings(derandomize=True, max_examples=6, deadline=None,
+                    phases=[Phase.explicit, Phase.generate],
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 SCHEMA = ("item_id long, file_id string, letter_no int, bundle_id string, dest_routing string, "
           "origin_routing string, business_date date, routing_number string, "

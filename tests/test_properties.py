@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from concord.plans.checks import pair_counts, reconcile_daily_totals, reconcile_rows
 
-SETTINGS = settings(max_examples=15, deadline=None,
+SETTINGS = settings(derandomize=True, max_examples=15, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 LEDGER = "system string, transaction_date timestamp_ntz, amount decimal(18,2)"
 

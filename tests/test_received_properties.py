@@ -9,7 +9,8 @@ from concord.plans import received_files as rf
 from tests import exchange_model as model
 from tests.compare import assert_same_rows
 
-SETTINGS = settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate],
+SETTINGS = settings(derandomize=True, max_examples=8, deadline=None,
+                    phases=[Phase.explicit, Phase.generate],
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 # Generated records are made up for the test; some are deliberately malformed.

@@ -128,3 +128,34 @@ def test_file_intake_from_raw_landing_folder(spark):
                  for r in intake.intake_records(spark, recs, quar).collect())
     assert got == [("in1.csv", 1, "01", True), ("in1.csv", 3, "99", False),
                    ("in2.csv", 1, "10", True)]
+
+
+def test_revenue_stream_with_allowed_lateness_finalises_old_days(spark):
+    run = tempfile.mkdtemp(prefix="st-late-")
+    landing, sink, ck = (os.path.join(run, x) for x in ("landing", "sink", "ck"))
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], LEDGER).schema
+
+    def go():
+        stream = file_stream(spark, landing, schema, "parquet", max_files_per_trigger=1)
+        run_to_end(revenue.start_revenue_reconcile(stream, sink, ck, allowed_lateness="2 days"))
+
+    land(spark, [(1, "postgres", 1, T(2026, 9, 1, 10), Decimal("100.00"), T(2026, 9, 1, 11), None),
+                 (1, "snowflake", 1, T(2026, 9, 1, 10), Decimal("100.00"), T(2026, 9, 1, 11), None)],
+         LEDGER, landing, "b1")
+    go()
+    # within the lateness: 2026-09-02 updates; the watermark then moves to 2026-09-08
+    land(spark, [(2, "postgres", 1, T(2026, 9, 2, 9), Decimal("5.00"), T(2026, 9, 2), None),
+                 (3, "postgres", 1, T(2026, 9, 10, 9), Decimal("7.00"), T(2026, 9, 10), None)],
+         LEDGER, landing, "b2")
+    go()
+    # far behind the watermark: dropped, the day is final
+    land(spark, [(4, "snowflake", 1, T(2026, 9, 2, 9), Decimal("9.00"), T(2026, 9, 12), None),
+                 (5, "snowflake", 1, T(2026, 9, 10, 10), Decimal("7.00"), T(2026, 9, 12), None)],
+         LEDGER, landing, "b3")
+    go()
+    got = {r.date: (r.daily_revenue_pg, r.daily_revenue_sf, r.discrepant)
+           for r in revenue.revenue_verdicts(spark, sink).collect()}
+    assert got == {dt.date(2026, 9, 1): (Decimal("100.00"), Decimal("100.00"), False),
+                   dt.date(2026, 9, 2): (Decimal("5.00"), None, None),
+                   dt.date(2026, 9, 10): (Decimal("7.00"), Decimal("7.00"), False)}

@@ -18,6 +18,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,7 @@ from concord.sources.tables import read_table
 
 WORD = re.compile(r"\n| *[^ \n]+| +")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 1_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -116,55 +118,98 @@ class PieceVocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=2)
+def vocabulary_of(model_file: str, sharpness: float = 1.0) -> PieceVocabulary:
+    """The vocabulary of a file, read once per Python worker."""
+    return PieceVocabulary(model_file, sharpness)
+
+
 class Lattice:
     """The piece lattices of distinct words, filtered forward.
 
-    A word of n characters has n + 1 nodes in a row.  ``reach[node, k]`` is the
-    probability that the last piece before ``node`` has at most k + 1
-    characters; ``ids[node, k]`` is that piece.
+    A word of n characters has n + 1 nodes in a row.  The pieces that end at a
+    node lie together from ``offset[node]`` on, shorter ones first: ``ids`` names
+    a piece, ``length`` its characters, and ``reach`` is the probability that the
+    last piece before the node is this one or one ahead of it.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, words: list[str]):
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        self.first = np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))
+        sizes = np.fromiter(map(len, words), dtype=np.int32, count=len(words))
+        self.first = np.concatenate(([0], np.cumsum(sizes + 1)[:-1])).astype(np.int32)
         self.last = self.first + sizes
-        codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"),
-                              dtype=np.uint32).astype(np.uint64)
+        codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         n = len(codes)
-        at = np.arange(n) - np.repeat(self.first, sizes + 1)
-        width = vocabulary.longest
-        weights = np.zeros((n, width), dtype=np.float32)
-        self.ids = np.full((n, width), -1, dtype=np.int32)
-        left = np.repeat(sizes, sizes + 1) - at
-        starts = np.flatnonzero(left > 0)
-        hashes = np.full(len(starts), GOLDEN)
-        for k in range(width):
-            inside = left[starts] > k
-            starts, hashes = starts[inside], hashes[inside]
+        at = np.arange(n, dtype=np.int32) - np.repeat(self.first, sizes + 1)
+        ends, pieces = self.find_pieces(vocabulary, codes.astype(np.uint64), np.repeat(self.last, sizes + 1))
+        weights = [vocabulary.weights[piece] for piece in pieces]
+        ids = [vocabulary.ids[piece] for piece in pieces]
+        alone = at > 0
+        alone[ends[0]] = False  # characters without a piece of their own
+        lone = np.flatnonzero(alone).astype(np.int32)
+        ends[0] = np.concatenate((ends[0], lone))
+        weights[0] = np.concatenate((weights[0], np.full(len(lone), vocabulary.rare, dtype=np.float32)))
+        ids[0] = np.concatenate((ids[0], vocabulary.size + codes[lone - 1].astype(np.int32)))
+
+        shares = self.filter_forward(at, ends, weights)
+        count = np.zeros(n, dtype=np.int32)
+        for end in ends:
+            count[end] += 1
+        self.offset = (np.cumsum(count) - count).astype(np.int32)
+        self.reach = np.empty(int(count.sum()), dtype=np.float32)
+        self.ids = np.empty(len(self.reach), dtype=np.int32)
+        self.length = np.empty(len(self.reach), dtype=np.int32)
+        place, reached = self.offset.copy(), np.zeros(n, dtype=np.float32)
+        for k, end in enumerate(ends):
+            reached[end] += shares[k]
+            self.reach[place[end]], self.ids[place[end]], self.length[place[end]] = reached[end], ids[k], k + 1
+            place[end] += 1
+        self.reach[place[at > 0] - 1] = 2.0  # the last piece takes what rounding leaves
+
+    @staticmethod
+    def find_pieces(vocabulary: PieceVocabulary, codes: np.ndarray, last: np.ndarray) -> tuple[list, list]:
+        """For every length, the nodes at which pieces end and the pieces."""
+        starts = np.flatnonzero(last > np.arange(len(last))).astype(np.int32)
+        room = last[starts] - starts
+        hashes, ends, pieces = np.full(len(starts), GOLDEN), [], []
+        for k in range(vocabulary.longest):
+            if k:
+                inside = np.flatnonzero(room > k)
+                starts, hashes, room = starts[inside], hashes[inside], room[inside]
             hashes = vocabulary.step(hashes, codes[starts + k])
             which, found = vocabulary.find(hashes)
-            ends = starts[which] + k + 1
-            weights[ends, k] = vocabulary.weights[found]
-            self.ids[ends, k] = vocabulary.ids[found]
-        lone = np.flatnonzero((at > 0) & (self.ids[:, 0] < 0))
-        weights[lone, 0] = vocabulary.rare
-        self.ids[lone, 0] = vocabulary.size + codes[lone - 1].astype(np.int64)
-
-        total = np.zeros(n + width)  # shifted by width: room before the first node
-        total[self.first + width] = 1.0
-        self.reach = np.ones((n, width), dtype=np.float32)
-        by_step = np.argsort(at.astype(np.int32), kind="stable")
-        steps = np.concatenate(([0], np.cumsum(np.bincount(at))))
-        back = width - 1 - np.arange(width)
-        for step in range(1, len(steps) - 1):
-            ends = by_step[steps[step]:steps[step + 1]]
-            k = min(step, width)
-            summed = np.cumsum(total[ends[:, None] + back[:k]] * weights[ends, :k], axis=1)
-            total[ends + width] = summed[:, -1]
-            self.reach[ends, :k] = summed / summed[:, -1:]
+            ends.append(starts[which] + np.int32(k + 1))
+            pieces.append(found)
+        return ends, pieces
+
+    @staticmethod
+    def filter_forward(at: np.ndarray, ends: list, weights: list) -> list[np.ndarray]:
+        """For every piece, its share in the weight of all paths to its end."""
+        total = np.zeros(len(at))
+        total[at == 0] = 1.0
+        shares = [np.empty(len(end), dtype=np.float32) for end in ends]
+        orders, borders = [], []
+        for end in ends:
+            step = at[end]
+            narrow = step.astype(np.int16) if not len(step) or step.max() < 1 << 15 else step
+            orders.append(np.argsort(narrow, kind="stable"))
+            borders.append(np.concatenate(([0], np.cumsum(np.bincount(step, minlength=2)))))
+        for step in range(1, int(at.max(initial=0)) + 1):
+            here = []
+            for k in range(min(step, len(ends))):
+                if step + 1 < len(borders[k]) and borders[k][step] < borders[k][step + 1]:
+                    which = orders[k][borders[k][step]:borders[k][step + 1]]
+                    end = ends[k][which]
+                    paths = total[end - (k + 1)] * weights[k][which]
+                    total[end] += paths
+                    here.append((k, which, end, paths))
+            for k, which, end, paths in here:
+                shares[k][which] = paths / total[end]
             if step % 8 == 0:  # only ratios between close nodes matter
-                recent = ends[:, None] + back + 1
-                total[recent] /= total[ends + width][:, None]
+                end = np.concatenate([h[2] for h in here if h[0] == 0] or [np.zeros(0, np.int32)])
+                scale = 1 / total[end]
+                for back in range(min(step, len(ends))):
+                    total[end - back] *= scale
+        return shares
 
 
 def sample_pieces(vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
@@ -173,22 +218,23 @@ def sample_pieces(vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarra
     seen.default_factory = seen.__len__
     words = [list(map(seen.__getitem__, WORD.findall(" " + text))) for text in texts]
     lattice = Lattice(vocabulary, list(seen))
-    word = np.concatenate([np.array(row, dtype=np.int64) for row in words])
-    size = (lattice.last - lattice.first)[word]
-    end = np.cumsum(size)
-    rows = np.repeat(np.arange(len(texts)), [len(row) for row in words])
+    word = np.fromiter(chain.from_iterable(words), dtype=np.int32, count=sum(map(len, words)))
+    end = np.cumsum((lattice.last - lattice.first)[word], dtype=np.int64)
     row_start = np.concatenate(([0], np.cumsum([len(text) + 1 for text in texts])))
     drawn = np.full(row_start[-1], -1, dtype=np.int32)
-    base = (keys - row_start[:-1].astype(np.uint64) * GOLDEN)[rows]
+    base = np.repeat(keys - row_start[:-1].astype(np.uint64) * GOLDEN, [len(row) for row in words])
     node, first = lattice.last[word], lattice.first[word]
     while len(node):
         u = uniform(base + end.astype(np.uint64) * GOLDEN)
-        back = (lattice.reach[node] <= u[:, None]).sum(axis=1)
-        back = np.minimum(back, lattice.ids.shape[1] - 1)
-        ids = lattice.ids[node, back]
-        node, end = node - back - 1, end - back - 1
-        drawn[end] = ids
-        on = node > first
+        piece = lattice.offset[node]
+        later = np.flatnonzero(lattice.reach[piece] <= u)
+        while len(later):
+            piece[later] += 1
+            later = later[lattice.reach[piece[later]] <= u[later]]
+        back = lattice.length[piece]
+        node, end = node - back, end - back
+        drawn[end] = lattice.ids[piece]
+        on = np.flatnonzero(node > first)
         node, end, first, base = node[on], end[on], first[on], base[on]
     return [as_bytes(vocabulary, part[part >= 0])
             for part in np.split(drawn, row_start[1:-1])]
@@ -229,7 +275,7 @@ def encode_pieces(documents: DataFrame, model_file: str, key_col: str, text_col:
     """
     @F.pandas_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        vocabulary = PieceVocabulary(model_file, sharpness)
+        vocabulary = vocabulary_of(model_file, sharpness)
         for texts, keys in batches:
             ids = np.full(len(texts), None, dtype=object)
             known = np.flatnonzero((texts.notna() & (texts != "")).to_numpy())
@@ -249,7 +295,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces_col: str = "pieces
     """Add ``out``: the text that each row's piece ids stand for."""
     @F.pandas_udf(StringType())
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = PieceVocabulary(model_file)
+        vocabulary = vocabulary_of(model_file)
         for ids in batches:
             yield pd.Series([vocabulary.decode(row) for row in ids], dtype=object)
 

@@ -22,11 +22,11 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from concord.llm.token_counts import SPACE, check_splittable, default_model
 from concord.sources.tables import read_table
@@ -111,10 +111,8 @@ class PieceVocabulary:
             value = self.step(value, np.array([code], dtype=np.uint64))
         return int(value[0])
 
-    def decode(self, ids) -> str | None:
-        """The text that ``ids`` stand for; NULL stays NULL."""
-        if ids is None:
-            return None
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ``ids`` stand for."""
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
@@ -265,6 +263,29 @@ def slices(texts: list[str], max_chars: int = SLICE_CHARS) -> Iterator[tuple[int
         yield start, len(texts)
 
 
+def encode_batch(vocabulary: PieceVocabulary, texts: pa.Array, keys: pa.Array) -> pa.ListArray:
+    """Sampled ids of a batch; NULL for a NULL text, none for an empty one."""
+    known = np.flatnonzero(pc.fill_null(pc.binary_length(texts), 0))
+    present, hashes = texts.take(pa.array(known)).to_pylist(), keys.to_numpy(zero_copy_only=False).astype(np.uint64)[known]
+    found = [ids for a, b in slices(present) for ids in sample_pieces(vocabulary, present[a:b], hashes[a:b])]
+    sizes = np.zeros(len(texts), dtype=np.int64)
+    sizes[known] = [len(ids) for ids in found]
+    borders = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    flat = np.concatenate([np.zeros(0, dtype=np.int32), *found])
+    return pa.ListArray.from_arrays(pa.array(borders), pa.array(flat), mask=texts.is_null())
+
+
+def decode_batch(vocabulary: PieceVocabulary, pieces: pa.ListArray) -> pa.StringArray:
+    """The text that each row's ids stand for; NULL stays NULL."""
+    flat, borders = pieces.values.to_numpy(zero_copy_only=False), pieces.offsets.to_numpy()
+    return pa.array([vocabulary.decode(flat[a:b]) if valid else None for a, b, valid in
+                     zip(borders[:-1], borders[1:], pieces.is_valid().to_pylist())], type=pa.string())
+
+
+def row_key(key_col: str, seed: int) -> Column:
+    return F.xxhash64(F.col(key_col).cast("string"), F.lit(seed))
+
+
 def encode_pieces(documents: DataFrame, model_file: str, key_col: str, text_col: str = "text",
                   out: str = "pieces", seed: int = 0, sharpness: float = 1.0) -> DataFrame:
     """Add ``out``: the piece ids of one sampled segmentation of each text.
@@ -273,41 +294,38 @@ def encode_pieces(documents: DataFrame, model_file: str, key_col: str, text_col:
     empty text none; a NULL key counts as a key of its own.  ``out`` replaces
     a column of that name; other columns and all rows stay.
     """
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        vocabulary = vocabulary_of(model_file, sharpness)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
-            ids = np.full(len(texts), None, dtype=object)
-            known = np.flatnonzero((texts.notna() & (texts != "")).to_numpy())
-            ids[np.flatnonzero((texts == "").to_numpy())] = [np.zeros(0, np.int32)] * int((texts == "").sum())
-            present, hashes = texts.iloc[known].tolist(), keys.to_numpy()[known].astype(np.uint64)
-            for a, b in slices(present):
-                for i, row in zip(known[a:b], sample_pieces(vocabulary, present[a:b], hashes[a:b])):
-                    ids[i] = row
-            yield pd.Series(ids)
+            yield encode_batch(vocabulary_of(model_file, sharpness), texts, keys)
 
-    row_key = F.xxhash64(F.col(key_col).cast("string"), F.lit(seed))
-    return documents.withColumn(out, encode(F.col(text_col), row_key))
+    return documents.withColumn(out, encode(F.col(text_col), row_key(key_col, seed)))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, pieces_col: str = "pieces",
                   out: str = "text") -> DataFrame:
     """Add ``out``: the text that each row's piece ids stand for."""
-    @F.pandas_udf(StringType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = vocabulary_of(model_file)
-        for ids in batches:
-            yield pd.Series([vocabulary.decode(row) for row in ids], dtype=object)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pieces in batches:
+            yield decode_batch(vocabulary_of(model_file), pieces)
 
     return encoded.withColumn(out, decode(F.col(pieces_col)))
 
 
-def encode_and_verify(documents: DataFrame, model_file: str) -> DataFrame:
-    """Piece ids of every document, and whether they decode to its text."""
-    encoded = encode_pieces(documents.select("doc_id", "text"), model_file, "doc_id")
-    decoded = decode_pieces(encoded, model_file, out="decoded")
-    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+def encode_and_verify(documents: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
+    """Sampled piece ids of every document, and whether they decode to its
+    text; both in one pass, so that no decoded text leaves the worker."""
+    @F.arrow_udf("pieces array<int>, lossless boolean")
+    def round_trip(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        vocabulary = vocabulary_of(model_file)
+        for texts, keys in batches:
+            pieces = encode_batch(vocabulary, texts, keys)
+            equal = pc.fill_null(pc.equal(decode_batch(vocabulary, pieces), texts), True)
+            yield pa.StructArray.from_arrays([pieces, equal], ["pieces", "lossless"])
+
+    coded = documents.select("doc_id", round_trip("text", row_key("doc_id", seed)).alias("coded"))
+    return coded.select("doc_id", F.size("coded.pieces").alias("n_pieces"), "coded.pieces", "coded.lossless")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:

@@ -103,15 +103,17 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 300, rate: float
 def fit_quality(examples: DataFrame, text_col: str, grade_col: str) -> OrdinalModel | None:
     """Train on a bounded table of graded texts; None with fewer than two
     grades.  Only hashed feature vectors leave the executors."""
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def featurize(texts: pd.Series) -> pd.Series:
         features = TokenFeatures()
-        return pd.Series([vector(text, features) for text in texts])
+        return pd.Series([vector(text, features).tobytes() for text in texts])
 
-    rows = examples.select(featurize(text_col).alias("x"), F.col(grade_col).alias("grade")).dropna().toPandas()
-    if rows["grade"].nunique() < 2:
+    rows = examples.select(F.col(text_col).alias("x"), F.col(grade_col).alias("grade")).dropna()
+    packed = rows.select(featurize("x").alias("x"), "grade").collect()
+    grades = np.array([row.grade for row in packed])
+    if len(np.unique(grades)) < 2:
         return None
-    return fit_ordinal(np.stack(rows["x"].tolist()), rows["grade"].to_numpy())
+    return fit_ordinal(np.frombuffer(b"".join(row.x for row in packed), np.float32).reshape(-1, FEATURES), grades)
 
 
 def score_quality(documents: DataFrame, model: OrdinalModel | None, at_least: int,

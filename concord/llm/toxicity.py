@@ -51,21 +51,20 @@ def telling_terms(examples: DataFrame, text_col: str, label_col: str, max_terms:
     return [row.term for row in best.collect()]
 
 
-def add_term_counts(documents: DataFrame, text_col: str, terms: list[str]) -> DataFrame:
-    """Add ``_terms`` and ``_counts``: which of ``terms`` a whole text holds."""
-    places = {term: i for i, term in enumerate(terms)}
+def term_counts(text: str | None, places: dict[str, int]) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """Which of the terms a whole text holds, in order, and how often."""
+    found = Counter(filter(None.__ne__, map(places.get, WORD.findall((text or "").lower()))))
+    order = tuple(sorted(found))
+    return order, tuple(found[i] for i in order)
+
 
-    @F.pandas_udf("_terms array<int>, _counts array<int>")
+def add_terms(documents: DataFrame, text_col: str, places: dict[str, int]) -> DataFrame:
+    """``documents`` with ``_found``, the terms and counts of each text."""
+    @F.pandas_udf("terms array<int>, counts array<int>")
     def count(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            found = Counter(filter(None.__ne__, map(places.get, WORD.findall((text or "").lower()))))
-            order = sorted(found)
-            rows.append((order, [found[i] for i in order]))
-        return pd.DataFrame(rows, columns=["_terms", "_counts"])
+        return pd.DataFrame([term_counts(text, places) for text in texts], columns=["terms", "counts"])
 
-    counted = documents.withColumn("_found", count(F.col(text_col)))
-    return counted.select(*[F.col(f"`{c}`") for c in documents.columns], "_found._terms", "_found._counts")
+    return documents.withColumn("_found", count(F.col(text_col)))
 
 
 def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -166,36 +165,36 @@ def score_toxicity(documents: DataFrame, examples: DataFrame, id_col: str = "doc
     examples = examples.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
                                F.col(label_col).cast("int").alias("_label")).dropna().checkpoint()
     terms = telling_terms(examples, "_text", "_label", max_terms)
-    kept = [c for c in documents.columns if c not in ("score", "predicted", "evidence")]
-    counted = add_term_counts(documents.select(*[f"`{c}`" for c in kept]), text_col, terms)
-    # Only the term lists are gathered for the corpus statistics.
+    places = {term: i for i, term in enumerate(terms)}
     size, frequency = documents.count(), np.zeros(len(terms))
-    for row in (counted.select(F.explode("_terms").alias("term")).groupBy("term").count().collect()
-                if terms else []):
-        frequency[row.term] = row["count"]
+    if terms:
+        held = add_terms(documents, text_col, places).select(F.explode("_found.terms").alias("term"))
+        for row in held.groupBy("term").count().collect():
+            frequency[row.term] = row["count"]
     idf = np.log((1 + size) / (1 + frequency)) + 1
-    labelled = add_term_counts(examples, "_text", terms).select("_id", "_terms", "_counts", "_label")
+    labelled = add_terms(examples, "_text", places).select("_id", "_found.terms", "_found.counts", "_label")
     index = BlockMaxIndex.build(sorted(map(tuple, labelled.collect())), idf)
     shared = documents.sparkSession.sparkContext.broadcast(index)
     id_type = examples.schema["_id"].dataType.simpleString()
 
     @F.pandas_udf(f"score double, evidence array<{id_type}>")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[tuple, tuple] = {}
-        for term_lists, count_lists in batches:
+        for texts in batches:
             rows = []
-            for terms, counts in zip(term_lists, count_lists):
-                key = (terms.tobytes(), counts.tobytes())
+            for text in texts:
+                key = term_counts(text, places)
                 if key not in known:
-                    if len(known) > 50_000:
+                    if len(known) > 20_000:
                         known.clear()
-                    known[key] = shared.value.vote(terms, counts)
+                    known[key] = shared.value.vote(*key)
                 rows.append(known[key])
             yield pd.DataFrame(rows, columns=["score", "evidence"])
 
-    scored = counted.withColumn("_scored", score("_terms", "_counts"))
-    return scored.select(*[F.col(f"`{c}`") for c in kept], "_scored.score",
-                         (F.col("_scored.score") >= 0.5).cast("int").alias("predicted"), "_scored.evidence")
+    scored = documents.withColumn("_scored", score(F.col(text_col)))
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("score", "predicted", "evidence")]
+    return scored.select(*kept, "_scored.score", (F.col("_scored.score") >= 0.5).cast("int").alias("predicted"),
+                         "_scored.evidence")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str, max_examples: int = 10_000) -> DataFrame:

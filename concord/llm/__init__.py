@@ -14,5 +14,6 @@ Each module holds one operator on DataFrames and a thin job of
     quality        ordinal regression on graded ratings
     sharding       hierarchical weighted hash tree
 
-``components`` and ``sampling`` hold what several of them share.
+``batches``, ``components``, ``grouped`` and ``sampling`` hold what several of
+them share.
 """

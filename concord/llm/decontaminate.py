@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.batches import in_small_batches
 from concord.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -157,7 +158,7 @@ def add_passages(documents: DataFrame, items: DataFrame, text_col: str = "text",
     kind = items.schema[item_id].dataType.simpleString()
     found = f"array<struct<item:{kind},distance:int,start:int,end:int>>"
     spark = documents.sparkSession
-    result = documents.withColumn(out, F.array().cast(found))
+    result = in_small_batches(documents).withColumn(out, F.array().cast(found))
     for block in range(blocks):
         part = usable.filter(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).distinct().collect()
         texts = sorted((row.key, plain(row.text)) for row in part)

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.batches import in_small_batches
 from concord.llm.components import connected_components
 from concord.llm.grouped import by_tile, deal_tiles, neighbour_pairs, star_edges, whole_tiles
 from concord.session import ensure_checkpoint_dir
@@ -133,7 +134,7 @@ def add_signature(documents: DataFrame, text_col: str) -> DataFrame:
             frame = pd.DataFrame(rows, columns=["node", "tokens"])
             yield frame.astype({"node": "Int64"})
 
-    return documents.withColumn("_sign", sign(F.col(text_col))).select("*", "_sign.node", "_sign.tokens").drop("_sign")
+    return in_small_batches(documents).withColumn("_sign", sign(F.col(text_col))).select("*", "_sign.node", "_sign.tokens").drop("_sign")
 
 
 def split_nodes(members: DataFrame, similarity: float, runs: int = 0) -> DataFrame:

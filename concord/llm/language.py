@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.batches import in_small_batches
 from concord.llm.sampling import bounded_sample, split_part
 from concord.sources.tables import read_table
 
@@ -171,7 +172,7 @@ def predict_language(documents: DataFrame, network: ByteNetwork | None,
             share = total[np.arange(len(total)), best] / np.maximum(total.sum(axis=1), 1e-9)
             yield pd.DataFrame({"lang_pred": names[best], "score": np.clip(share, 0, 1)})
 
-    found = documents.withColumn("_language", classify(F.col(text_col)))
+    found = in_small_batches(documents).withColumn("_language", classify(F.col(text_col)))
     known = F.coalesce(has_letter(text_col), F.lit(False))
     return (found.withColumn("lang_pred", F.when(known, F.col("_language.lang_pred")).otherwise(UNKNOWN))
                  .withColumn("score", F.when(known, F.col("_language.score")).otherwise(0.0))

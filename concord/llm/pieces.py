@@ -28,12 +28,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.batches import in_small_batches
 from concord.llm.token_counts import SPACE, check_splittable, default_model
 from concord.sources.tables import read_table
 
 WORD = re.compile(r"\n| *[^ \n]+| +")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 600_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -299,7 +300,7 @@ def encode_pieces(documents: DataFrame, model_file: str, key_col: str, text_col:
         for texts, keys in batches:
             yield encode_batch(vocabulary_of(model_file, sharpness), texts, keys)
 
-    return documents.withColumn(out, encode(F.col(text_col), row_key(key_col, seed)))
+    return in_small_batches(documents).withColumn(out, encode(F.col(text_col), row_key(key_col, seed)))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, pieces_col: str = "pieces",
@@ -313,19 +314,32 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces_col: str = "pieces
     return encoded.withColumn(out, decode(F.col(pieces_col)))
 
 
-def encode_and_verify(documents: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
-    """Sampled piece ids of every document, and whether they decode to its
-    text; both in one pass, so that no decoded text leaves the worker."""
-    @F.arrow_udf("pieces array<int>, lossless boolean")
-    def round_trip(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        vocabulary = vocabulary_of(model_file)
-        for texts, keys in batches:
-            pieces = encode_batch(vocabulary, texts, keys)
-            equal = pc.fill_null(pc.equal(decode_batch(vocabulary, pieces), texts), True)
-            yield pa.StructArray.from_arrays([pieces, equal], ["pieces", "lossless"])
+def round_trip(vocabulary: PieceVocabulary, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Encode ``(doc_id, text, key)`` rows and compare what they decode to,
+    a slice of about ``SLICE_CHARS`` characters at a time."""
+    sizes = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // SLICE_CHARS
+    borders = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1, [len(group)]))
+    for start, end in zip(borders[:-1], borders[1:]):
+        part = batch.slice(start, end - start)
+        pieces = encode_batch(vocabulary, part["text"], part["key"])
+        equal = pc.fill_null(pc.equal(decode_batch(vocabulary, pieces), part["text"]), True)
+        yield pa.RecordBatch.from_arrays([part["doc_id"], pc.list_value_length(pieces), pieces, equal],
+                                         ["doc_id", "n_pieces", "pieces", "lossless"])
 
-    coded = documents.select("doc_id", round_trip("text", row_key("doc_id", seed)).alias("coded"))
-    return coded.select("doc_id", F.size("coded.pieces").alias("n_pieces"), "coded.pieces", "coded.lossless")
+
+def encode_and_verify(documents: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
+    """Sampled piece ids of every document, their number, and whether they
+    decode to its text; NULL texts have NULL ids and count as lossless."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from round_trip(vocabulary_of(model_file), batch)
+        pa.default_memory_pool().release_unused()
+
+    rows = in_small_batches(documents).select("doc_id", "text", row_key("doc_id", seed).alias("key"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(code, f"doc_id {id_type}, n_pieces int, pieces array<int>, lossless boolean")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:

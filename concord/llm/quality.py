@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.batches import in_small_batches
 from concord.llm.sampling import labelled_texts
 from concord.sources.tables import read_table
 
@@ -139,7 +140,7 @@ def score_quality(documents: DataFrame, model: OrdinalModel | None, at_least: in
                 out[known, 1] = reached[:, np.searchsorted(model.grades, at_least)]
             yield pd.DataFrame(out, columns=["expected_grade", "tail_probability"])
 
-    scored = documents.withColumn("_quality", score(F.col(text_col)))
+    scored = in_small_batches(documents).withColumn("_quality", score(F.col(text_col)))
     return (scored.withColumn("expected_grade", F.nanvl("_quality.expected_grade", F.lit(None).cast("double")))
                   .withColumn("tail_probability", F.nanvl("_quality.tail_probability", F.lit(None).cast("double")))
                   .withColumn("kept", F.coalesce(F.col("tail_probability") >= 0.5, F.lit(False))).drop("_quality"))

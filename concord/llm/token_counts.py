@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from concord.llm.batches import in_small_batches
 from concord.sources.tables import read_table
 
 SPACE = "▁"  # how the vocabulary writes a space
@@ -108,7 +109,7 @@ def count_tokens(documents: DataFrame, model_file: str, text_col: str = "text",
         for texts in batches:
             yield pd.Series([table.count(text) for text in texts], dtype="int64")
 
-    return documents.withColumn(out, tokens(F.col(text_col)))
+    return in_small_batches(documents).withColumn(out, tokens(F.col(text_col)))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str,

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.batches import in_small_batches
 from concord.llm.sampling import labelled_texts, split_part
 from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import read_table
@@ -64,7 +65,7 @@ def add_terms(documents: DataFrame, text_col: str, places: dict[str, int]) -> Da
     def count(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([term_counts(text, places) for text in texts], columns=["terms", "counts"])
 
-    return documents.withColumn("_found", count(F.col(text_col)))
+    return in_small_batches(documents).withColumn("_found", count(F.col(text_col)))
 
 
 def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

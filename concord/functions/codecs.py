@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z is the very end: $ would also match before a final line break.
 # Standard base64: alphabet A-Z a-z 0-9 + /, '=' padding, length a multiple of 4.
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-DIGITS = r"^[0-9]+$"
+STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def strict_unbase64(text: Column) -> Column:

@@ -28,10 +28,11 @@ def capacity_parts(df: DataFrame, group: str, order: str, value: str, cap: int,
 
     ``value`` must be non-negative and non-NULL; ``order`` unique per group.
     """
-    items = df.select(group, order, F.col(value).cast("long").alias("v"), F.lit(1).alias("one"))
-    pos = running_total(items.select(group, order, "one"), group, [order], "one", "pos")
-    tot = running_total(items.select(group, order, "v"), group, [order], "v", "upto")
-    rows = (pos.join(tot, [group, order])
+    items = df.select(group, order, F.struct(F.lit(1).cast("long").alias("one"),
+                                             F.col(value).cast("long").alias("v")).alias("both"))
+    rows = (running_total(items, group, [order], "both", "sums")
+               .select(group, order, F.col("sums.one").alias("pos"), F.col("sums.v").alias("upto"),
+                       F.col("both.v").alias("v"))
                .select(group, order, F.col("pos").cast("long").alias("pos"), "upto",
                        (F.col("upto") - F.col("v")).alias("before"))
                .checkpoint())

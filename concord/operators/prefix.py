@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from concord.session import ensure_checkpoint_dir
 
@@ -23,6 +24,7 @@ def running_total(df: DataFrame, group: str, order: Sequence[str], value: str, o
     """Add ``out``: the sum of ``value`` over the rows of the same ``group``
     up to and including this one, in ``order`` order.  ``(group, *order)``
     must be unique.  Only ``group``, ``order``, ``value`` and ``out`` are kept.
+    ``value`` may be a struct of numbers; ``out`` then holds the sum of each.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -32,11 +34,17 @@ def running_total(df: DataFrame, group: str, order: Sequence[str], value: str, o
               .repartitionByRange(n, group, *order)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint())
+    kind = keys.schema[value].dataType
+    fields = [f"{value}.{name}" for name in kind.names] if isinstance(kind, StructType) else [value]
+
+    def combine(columns: list[Column]) -> Column:
+        return F.struct(*[c.alias(n) for c, n in zip(columns, kind.names)]) if len(fields) > 1 else columns[0]
+
     upto = Window.partitionBy("_pid", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = keys.withColumn("_local", F.sum(value).over(upto))
-    slices = keys.groupBy("_pid", group).agg(F.sum(value).alias("_slice"))
+    local = keys.select("*", *[F.sum(f).over(upto).alias(f"_local{i}") for i, f in enumerate(fields)])
+    slices = keys.groupBy("_pid", group).agg(*[F.sum(f).alias(f"_slice{i}") for i, f in enumerate(fields)])
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", group,
-                            F.coalesce(F.sum("_slice").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_pid", group])
-                 .select(group, *order, value, (F.col("_offset") + F.col("_local")).alias(out)))
+    offsets = slices.select("_pid", group, *[F.coalesce(F.sum(f"_slice{i}").over(before), F.lit(0)).alias(f"_offset{i}")
+                                             for i in range(len(fields))])
+    totals = combine([F.col(f"_offset{i}") + F.col(f"_local{i}") for i in range(len(fields))])
+    return local.join(offsets, ["_pid", group]).select(group, *order, value, totals.alias(out))

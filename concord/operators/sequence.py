@@ -20,5 +20,7 @@ def position_within(df: DataFrame, group: str, order: str, out: str = "position"
     ordered by ``order``.  (group, order) must be unique."""
     ones = df.select(group, order, F.lit(1).alias("_one"))
     counted = running_total(ones, group, [order], "_one", "_pos", partitions)
-    positions = counted.select(group, order, F.col("_pos").cast("int").alias(out))
-    return df.join(positions, [group, order])
+    positions = counted.select(F.col(group).alias("_group"), F.col(order).alias("_order"),
+                               F.col("_pos").cast("int").alias(out))
+    return (df.join(positions, (F.col(group) == F.col("_group")) & (F.col(order) == F.col("_order")))
+              .drop("_group", "_order"))

@@ -60,7 +60,5 @@ def error_summary(spark: SparkSession, message: str) -> DataFrame:
 
 
 def error_text(exc: BaseException) -> str:
-    """A one-line error description, first line only (no stack trace)."""
-    text = str(exc).strip().splitlines()
-    first = text[0] if text else exc.__class__.__name__
-    return first[:500]
+    """The whole text of an error, or its class when it has none."""
+    return str(exc).strip() or exc.__class__.__name__

@@ -125,11 +125,10 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str, lg_k: int =
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("estimate"))
     margin = int(exact_below * 1.05) + 1
     small = est.filter(F.col("estimate") < margin).select("system")
-    # adaptive execution broadcasts the (per-system) list once its size is
-    # measured at run time
-    exact = (ids.join(small, "system", "left_semi")
+    # one row per system, however many customers there are
+    exact = (ids.join(F.broadcast(small), "system", "left_semi")
                 .groupBy("system").agg(F.count_distinct("customer_id").alias("exact")))
-    return (est.join(exact, "system", "left")
+    return (est.join(F.broadcast(exact), "system", "left")
                .select("system", F.coalesce("exact", "estimate").cast("long")
                        .alias("approx_customers")))
 

@@ -13,8 +13,9 @@ from concord.operators.latest import latest_per_side, latest_rows
 from concord.operators.verdict import verdict
 from concord.plans.checks import (INVENTORY_FAIL, INVENTORY_KEYS, INVENTORY_PASS, below_threshold,
                                   inventory_check, pair_counts)
-from concord.session import ensure_checkpoint_dir, output_folder
+from concord.session import output_folder
 from concord.sources.tables import read_table
+from concord.sources.versions import read_version, write_version
 
 SNAPSHOT_KEYS = ("system", "product_id")
 SNAPSHOT_TIES = ("current_stock", "reorder_point", "product_name")
@@ -112,22 +113,16 @@ def merge_current_stock(spark: SparkSession, updates: DataFrame, table_path: str
     The table keeps one row per system and product.  Existing rows compete
     with the updates under the same ordering, so an older snapshot never
     replaces a newer one and merging the same input twice changes nothing.
-    The merged rows are checkpointed before the table is replaced, which
-    cuts their lineage to the old files.
+    The merged rows become a new version of the table, so a run that fails
+    leaves the old rows in place.
     """
     cols = [*SNAPSHOT_KEYS, *SNAPSHOT_PAYLOAD]
     incoming = updates.select(*cols)
-    try:
-        current = spark.read.parquet(table_path).select(*cols)
-        incoming = incoming.unionByName(current)
-    except Exception as exc:  # first merge: the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    ensure_checkpoint_dir(spark)
-    merged = latest_rows(incoming, SNAPSHOT_KEYS, "last_updated", SNAPSHOT_TIES,
-                         SNAPSHOT_PAYLOAD).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    current = read_version(spark, table_path)
+    if current is not None:
+        incoming = incoming.unionByName(current.select(*cols))
+    merged = latest_rows(incoming, SNAPSHOT_KEYS, "last_updated", SNAPSHOT_TIES, SNAPSHOT_PAYLOAD)
+    return write_version(merged, table_path)
 
 
 def current_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,11 +152,14 @@ def inventory_value_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     both values as text (NULL equal to NULL)."""
     cur = current_by_system(spark, tables_dir).filter(
         F.col("postgres").isNotNull() & F.col("oracle").isNotNull())
-    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
     def text(side, c):
-        v = F.col(f"{side}.{c}")
-        return F.date_format(v, fmt) if c == "last_updated" else v.cast("string")
+        v = F.col(f"{side}.{c}").cast("string")
+        if c != "last_updated":
+            return v
+        # yyyy-MM-dd HH:mm:ss.SSSSSS from the zone-less value; date_format
+        # would pass through the session's time zone
+        return F.rpad(F.when(F.length(v) == 19, F.concat(v, F.lit("."))).otherwise(v), 26, "0")
 
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), text("postgres", c).alias("value_pg"),

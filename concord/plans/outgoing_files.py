@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -260,8 +261,9 @@ def written_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_written_files(spark: SparkSession, path: str) -> DataFrame:
     """Written files back as ``file_name, content``, the file id as the name."""
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(F.col("file_id").cast("string").alias("file_name"),
+    # a stated schema keeps ids made of digits as they are, zeros included
+    raw = spark.read.schema("value string, file_id string").text(path, wholetext=True)
+    return raw.select(F.col("file_id").alias("file_name"),
                       F.col("value").alias("content"))
 
 
@@ -359,66 +361,34 @@ def cash_letter_round_trip(spark: SparkSession, tables_dir: str,
                             F.coalesce("controls_pass", F.lit(False)).alias("controls_pass")))
 
 
-SPLIT_SCHEMA = "file_id string, item_id long, part_no int"
-
-
-def _split_file(cap: int):
-    import numpy as np
-    import pandas as pd
-
+def walk_file(cap: int):
+    """The greedy split of one file's items, item by item."""
     def split(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("item_id", kind="mergesort")
-        c = pdf["c"].to_numpy(dtype=np.int64)
-        part = np.zeros(len(c), dtype=np.int32)
-        if (c < 0).any():
-            # running totals can fall, so walk item by item
-            k, fill = 1, 0
-            for i, v in enumerate(c):
-                if i and fill + v > cap:
-                    k, fill = k + 1, 0
-                fill += v
-                part[i] = k
-        else:
-            # running totals never fall: each part ends where the running
-            # total first passes the part's start total plus the cap
-            total = np.cumsum(c)
-            start, k = 0, 1
-            while start < len(c):
-                base = total[start - 1] if start else 0
-                end = int(np.searchsorted(total, base + cap, side="right"))
-                end = max(end, start + 1)
-                part[start:end] = k
-                start, k = end, k + 1
-        return pd.DataFrame({"file_id": pdf["file_id"].to_numpy(), "item_id": pdf["item_id"].to_numpy(),
-                             "part_no": part})
+        parts, part, fill = [], 1, 0
+        for i, value in enumerate(pdf["c"].tolist()):
+            if i and fill + value > cap:
+                part, fill = part + 1, 0
+            fill += value
+            parts.append(part)
+        return pdf[["file_id", "item_id"]].assign(part_no=parts)
     return split
 
 
 def file_split_by_capacity(spark: SparkSession, tables_dir: str,
-                           cap_cents: int = 999_999_999_999,
-                           max_items_per_task: int = 1_000_000) -> DataFrame:
+                           cap_cents: int = 999_999_999_999) -> DataFrame:
     """Split each outgoing file, in item order, into consecutive parts whose
     cent totals stay within ``cap_cents`` (the 12-digit control field).
 
-    The walk is greedy: an item joins the current part unless that would
-    pass the cap.  A file of at most ``max_items_per_task`` items (checked
-    per file) is walked by one Arrow-batched pandas call over two integer
-    columns, a cumulative sum and one binary search per part.  Larger files
-    take the distributed form (``operators.capacity``), whose rounds are
-    joins on unique keys.  A file with a negative amount has running totals
-    that can fall, which only an item-by-item walk handles; such files are
-    walked in one task whatever their size.
+    The split is greedy: an item joins the current part unless that would
+    pass the cap.  It is computed by ``operators.capacity``, which spreads a
+    file over many tasks.  Only a file with a negative amount, whose running
+    total can fall, is walked item by item in one task.
     """
     items = distinct_items(spark, tables_dir).select(
         "file_id", "item_id", F.coalesce(cents(F.col("amount")), F.lit(0)).alias("c"))
-    stats = items.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"),
-                                         (F.min("c") < 0).alias("_negative"))
-    tagged = items.join(stats, "file_id")
-    small = (F.col("_n") <= max_items_per_task) | F.col("_negative")
-    walked = (tagged.filter(small).drop("_n", "_negative")
-                    .groupBy("file_id").applyInPandas(_split_file(cap_cents), SPLIT_SCHEMA))
-    large = tagged.filter(~small).drop("_n", "_negative")
-    if large.limit(1).count() == 0:
-        return walked
-    spread = capacity_parts(large, "file_id", "item_id", "c", cap_cents)
-    return walked.unionByName(spread.select("file_id", "item_id", F.col("part_no").cast("int")))
+    falling = items.filter(F.col("c") < 0).select("file_id").distinct()
+    spread = capacity_parts(items.join(falling, "file_id", "left_anti"), "file_id", "item_id", "c", cap_cents)
+    walked = (items.join(falling, "file_id", "left_semi").groupBy("file_id")
+                   .applyInPandas(walk_file(cap_cents), "file_id string, item_id long, part_no int"))
+    return spread.select("file_id", "item_id", F.col("part_no").cast("int")).unionByName(walked)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concord.functions.codecs import digits_to_long, strict_unbase64
+from concord.functions.codecs import DIGITS, digits_to_long, strict_unbase64
 from concord.operators.joins import lookup
 from concord.sources.tables import read_table
 
@@ -148,7 +148,7 @@ def items_from_records(records: DataFrame) -> DataFrame:
         F.get(F.col("d.fields"), 3).alias("check_digit"),
         F.get(F.col("d.fields"), 4).alias("on_us"),
         amount.alias("amount"),
-        F.when(seq_text.rlike("^[0-9]+$"), seq_text.try_cast("int")).alias("sequence"),
+        F.when(seq_text.rlike(DIGITS), seq_text.try_cast("int")).alias("sequence"),
         strict_unbase64(F.col("front.data")).alias("front_image"),
         strict_unbase64(F.col("back.data")).alias("back_image"))
 
@@ -166,7 +166,7 @@ def unit_totals(records: DataFrame, files: DataFrame) -> DataFrame:
     Every record adds what it knows to the units it belongs to (an item to
     its bundle, letter and file; a control record to the unit it closes; a
     header creates its unit); one aggregation per unit then compares.
-    Files with no valid record still get a file unit.
+    Every file gets a file unit, also one with no valid record.
     """
     pos = with_positions(records)
     cents = digits_to_long(field(6))
@@ -187,8 +187,6 @@ def unit_totals(records: DataFrame, files: DataFrame) -> DataFrame:
 
     letter, bundle = F.col("letter_no"), F.col("bundle_no")
     contributions = F.array_compact(F.array(
-        F.when(is_type("25") | is_type("01"),
-               unit("file", no_int, no_int, 1, 0, no_long, no_decl)),
         F.when(is_type("25"), unit("file", no_int, no_int, 0, 1, cents, no_decl)),
         F.when(is_type("25") & (letter > 0), unit("cash_letter", letter, no_int, 0, 1, cents, no_decl)),
         F.when(is_type("25") & (bundle > 0), unit("bundle", letter, bundle, 0, 1, cents, no_decl)),
@@ -199,19 +197,13 @@ def unit_totals(records: DataFrame, files: DataFrame) -> DataFrame:
         F.when(is_type("90") & (F.col("last_letter_opener") == "10"),
                unit("cash_letter", letter, no_int, 0, 0, no_long, decl(2, 3))),
         F.when(is_type("99"), unit("file", no_int, no_int, 1, 0, no_long, decl(3, 4)))))
-    flat = pos.select("file_name", F.inline(contributions))
-    per_unit = (flat.groupBy("file_name", "level", "letter_no", "bundle_no")
-                    .agg(F.max("is_unit").alias("is_unit"), F.sum("items").alias("actual_items"),
-                         F.sum("cents").alias("actual_cents"), F.min("declared").alias("declared"))
-                    .filter(F.col("is_unit") == 1))
-    missing_files = (files.select("file_name")
-                     .join(per_unit.filter(F.col("level") == "file").select("file_name"),
-                           "file_name", "left_anti")
-                     .select("file_name", F.lit("file").alias("level"), no_int.alias("letter_no"),
-                             no_int.alias("bundle_no"), F.lit(1).alias("is_unit"),
-                             F.lit(0).cast("long").alias("actual_items"),
-                             no_long.alias("actual_cents"), no_decl.alias("declared")))
-    units = per_unit.unionByName(missing_files)
+    # Every file has a file unit, also one without a valid record.
+    whole_file = files.select("file_name", F.inline(F.array(unit("file", no_int, no_int, 1, 0, no_long, no_decl))))
+    flat = pos.select("file_name", F.inline(contributions)).unionByName(whole_file)
+    units = (flat.groupBy("file_name", "level", "letter_no", "bundle_no")
+                 .agg(F.max("is_unit").alias("is_unit"), F.sum("items").alias("actual_items"),
+                      F.sum("cents").alias("actual_cents"), F.min("declared").alias("declared"))
+                 .filter(F.col("is_unit") == 1))
     declared_items = F.col("declared.items")
     declared_cents = F.col("declared.cents")
     actual_cents = F.coalesce(F.col("actual_cents"), F.lit(0)).cast("long")

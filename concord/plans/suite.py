@@ -142,8 +142,10 @@ def validation_report(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT
     The three checks run as concurrent Spark jobs (``parallelism``).  The
     rows are also appended, with the run time, to the report table
     (``report_path``, by default a folder per input below the checkpoint
-    root).
+    root), and each check's discrepancy rows are stored beside it, in
+    ``<report_path>_details/<check_name>``.
     """
-    path = report_path or output_folder(spark, "validation_report", tables_dir)
-    return run_suite(spark, standard_suite(spark, tables_dir, as_of), path,
-                     parallelism=parallelism).report
+    path = (report_path or output_folder(spark, "validation_report", tables_dir)).rstrip("/")
+    result = run_suite(spark, standard_suite(spark, tables_dir, as_of), path, parallelism=parallelism)
+    export_details(result, f"{path}_details")
+    return result.report

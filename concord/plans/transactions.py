@@ -29,6 +29,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def by_entry(df: DataFrame) -> DataFrame:
+    """Lay rows out by transaction id once, for all aggregations that follow."""
+    return df.repartition("entry_id")
+
+
 def transaction_match(spark: SparkSession, tables_dir: str, base: str = "postgres",
                       other: str = "snowflake", output_path: str | None = None,
                       write: bool = True) -> DataFrame:
@@ -42,7 +47,8 @@ def transaction_match(spark: SparkSession, tables_dir: str, base: str = "postgre
     (``output_path``, by default a folder per input below the checkpoint
     root) and read back from it; ``write=False`` returns it unwritten.
     """
-    rows = distinct_rows(ledger(spark, tables_dir).filter(F.col("system").isin(base, other)))
+    wanted = ledger(spark, tables_dir).select(*LEDGER_COLUMNS).filter(F.col("system").isin(base, other))
+    rows = distinct_rows(by_entry(wanted))
     is_b, is_o = F.col("system") == base, F.col("system") == other
 
     def one(side, c):
@@ -93,7 +99,7 @@ def duplicate_keys_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     Two aggregations: identical rows collapse with a count first, then the
     counts roll up per system and id.
     """
-    df = ledger(spark, tables_dir).select(*LEDGER_COLUMNS)
+    df = by_entry(ledger(spark, tables_dir).select(*LEDGER_COLUMNS))
     copies = df.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_id = copies.groupBy("system", "entry_id").agg(F.sum("copies").alias("rows"),
                                                       F.count(F.lit(1)).alias("distinct_rows"))
@@ -112,9 +118,8 @@ def approx_account_heavy_hitters(spark: SparkSession, tables_dir: str,
     df = ledger(spark, tables_dir).select("system", "account_id")
     per_acct = df.groupBy("system", "account_id").agg(F.count(F.lit(1)).alias("n"))
     totals = per_acct.groupBy("system").agg(F.sum("n").alias("total"))
-    # no broadcast hint: adaptive execution measures the (per-system) totals
-    # at run time and broadcasts them when they are small
-    shares = per_acct.join(totals, "system").select(
+    # the totals have one row per system, however many accounts there are
+    shares = per_acct.join(F.broadcast(totals), "system").select(
         "system", "account_id", (F.col("n") / F.col("total")).alias("share"))
     return shares.filter(F.col("share") >= min_share)
 

@@ -9,6 +9,7 @@ checks look columns up in lower case.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -97,7 +98,7 @@ def _redacted(exc: Exception, source: JdbcSource) -> RuntimeError:
     text = str(exc)
     if source.password:
         text = text.replace(source.password, "***")
-    return RuntimeError(f"Error executing query: {text.splitlines()[0] if text else type(exc).__name__}")
+    return RuntimeError(f"Error executing query: {text or type(exc).__name__}")
 
 
 def read_query(spark: SparkSession, source: JdbcSource, query: str,
@@ -171,7 +172,7 @@ DAILY_REVENUE_QUERIES = {
     "postgres": ("SELECT DATE(transaction_date) AS date, SUM(amount) AS daily_revenue "
                  "FROM transactions WHERE transaction_date >= DATE '{since}' "
                  "GROUP BY DATE(transaction_date) ORDER BY date"),
-    "snowflake": ("SELECT DATE_TRUNC('day', transaction_date) AS date, SUM(amount) AS daily_revenue "
+    "snowflake": ("SELECT DATE_TRUNC('day', transaction_date)::DATE AS date, SUM(amount) AS daily_revenue "
                   "FROM transactions WHERE transaction_date >= '{since}'::DATE "
                   "GROUP BY DATE_TRUNC('day', transaction_date) ORDER BY date"),
 }
@@ -179,7 +180,9 @@ DAILY_REVENUE_QUERIES = {
 
 def daily_revenue_query(spark: SparkSession, system: str, since: str,
                         env: Mapping[str, str] = os.environ) -> DataFrame:
-    """Send the daily revenue query to ``system`` and return ``date, daily_revenue``."""
+    """Send the daily revenue query to ``system`` and return ``date, daily_revenue``.
+
+    ``since`` must be an ISO date; anything else raises ValueError."""
     if system not in DAILY_REVENUE_QUERIES:
         raise ValueError(f"Unsupported database type: {system}")
-    return read_query(spark, source_for(system, env), DAILY_REVENUE_QUERIES[system].format(since=since))
+    return read_query(spark, source_for(system, env), DAILY_REVENUE_QUERIES[system].format(since=dt.date.fromisoformat(since)))

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from concord.functions.compare import beyond_tolerance
 from concord.functions.dates import calendar_day, ntz_micros
-from concord.session import ensure_checkpoint_dir
-from concord.streaming.common import replace_table, start
+from concord.sources.versions import read_version, write_version
+from concord.streaming.common import start
 
 
 def daily_totals_stream(ledger: DataFrame, base: str = "postgres",
@@ -41,7 +41,7 @@ def start_revenue_reconcile(ledger: DataFrame, sink: str, checkpoint: str,
     """
     if allowed_lateness is None:
         totals = daily_totals_stream(ledger, base, other)
-        return start(totals, replace_table(sink), checkpoint, "complete", available_now,
+        return start(totals, lambda batch, batch_id: write_version(batch, sink), checkpoint, "complete", available_now,
                      name="revenue_reconcile")
     is_b, is_o = F.col("system") == base, F.col("system") == other
     # watermarks need a zoned timestamp: the wall time read as UTC, built
@@ -64,25 +64,19 @@ def start_revenue_reconcile(ledger: DataFrame, sink: str, checkpoint: str,
 def upsert_days(spark: SparkSession, sink: str):
     """A batch writer replacing the sink's rows for the days in the batch.
 
-    The merged table is checkpointed before it replaces the old one, which
-    cuts its lineage to the files being replaced; a re-run batch writes the
-    same rows again.
+    The merged rows become a new version of the sink, so a batch that fails
+    leaves the old rows in place; a re-run batch writes the same rows again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(spark)
-        merged = batch
-        try:
-            current = spark.read.parquet(sink)
-            merged = current.join(batch.select("date"), "date", "left_anti").unionByName(batch)
-        except Exception as exc:  # the first batch creates the table
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        merged.checkpoint().write.mode("overwrite").parquet(sink)
+        current = read_version(spark, sink)
+        if current is not None:
+            batch = current.join(batch.select("date"), "date", "left_anti").unionByName(batch)
+        write_version(batch, sink)
     return write
 
 
 def revenue_verdicts(spark: SparkSession, sink: str, pct=1) -> DataFrame:
     """The per-day totals with their verdict: NULL when a side has no total."""
-    totals = spark.read.parquet(sink)
+    totals = read_version(spark, sink)
     rule = beyond_tolerance("daily_revenue_pg", "daily_revenue_sf", pct)
     return totals.select("date", "daily_revenue_pg", "daily_revenue_sf", rule.alias("discrepant"))

@@ -9,57 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from concord.functions.dates import timestamp_lit
+from concord.functions.dates import calendar_day, timestamp_lit
 from concord.plans import checks
 from concord.plans.suite import Check, run_suite
 from concord.streaming.common import start
 
 
-def batch_checks(batch: DataFrame, as_of=checks.DEFAULT_AS_OF) -> list[Check]:
-    """Checks of one batch of ledger rows, each reading only the batch:
+def arrived_suite(spark: SparkSession, totals: DataFrame, tables_dir: str, as_of=checks.DEFAULT_AS_OF) -> list[Check]:
+    """The standard suite over the transactions that have arrived so far.
 
-    * ``revenue_data`` - the revenue tolerance over the days of the batch's
-      rows (no lookback);
-    * ``repeated_entries`` - rows loaded more than once within the batch;
-    * ``posted_before_transaction`` - rows whose posting time precedes the
-      transaction time.
-
-    Checks of tables that do not change with the arriving rows (customers,
-    inventory) belong in a scheduled suite, not in every micro-batch.
+    Revenue is judged on ``totals`` (``system, transaction_date, amount``, one
+    row per system, day and batch), customers and stock on their tables.
     """
     return [
-        Check("revenue_data", lambda: checks.reconcile_daily_totals(
-            batch.select("system", "transaction_date", "amount"), "postgres", "snowflake", as_of,
-            days=None)),
-        Check("repeated_entries", lambda: checks.custom_check(
-            batch.groupBy(*batch.columns).count(), F.col("count") > 1,
-            "Found %d ledger rows loaded more than once", "No ledger row is loaded twice")),
-        Check("posted_before_transaction", lambda: checks.custom_check(
-            batch, F.col("posted_at") < F.col("transaction_date"),
-            "Found %d ledger rows posted before their transaction time",
-            "Every ledger row is posted at or after its transaction time")),
+        Check("customer_data", lambda: checks.customer_check(spark, tables_dir, as_of)),
+        Check("revenue_data", lambda: checks.reconcile_daily_totals(totals, "postgres", "snowflake", as_of)),
+        Check("inventory_levels", lambda: checks.inventory_check(spark, tables_dir), checks.INVENTORY_ERROR_PREFIX),
     ]
 
 
-def append_verdicts(spark: SparkSession, table: str,
+def append_verdicts(spark: SparkSession, tables_dir: str, table: str,
                     as_of=checks.DEFAULT_AS_OF) -> Callable[[DataFrame, int], None]:
-    """A batch writer: evaluate the suite on the batch and write its report
-    rows under the batch's own partition (overwritten on a re-run)."""
+    """A batch writer: add the batch's daily totals to those that arrived
+    before, evaluate the suite and write its report rows.
+
+    Totals (``<table>_totals``) and report rows lie under the batch's own
+    partition, which a re-run overwrites, so no row is counted twice.
+    """
+    totals_path = f"{table.rstrip('/')}_totals"
+
+    def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.cache()
-        report = run_suite(spark, batch_checks(cached, as_of)).report
+        day = calendar_day("transaction_date").cast("timestamp_ntz").alias("transaction_date")
+        write_batch(batch.groupBy("system", day).agg(F.sum("amount").alias("amount")), totals_path, batch_id)
+        totals = spark.read.parquet(totals_path).filter(F.col("batch_id") <= batch_id)
+        report = run_suite(spark, arrived_suite(spark, totals, tables_dir, as_of)).report
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (report.withColumn("batch_id", F.lit(batch_id).cast("long"))
-               .withColumn("run_at", timestamp_lit(stamp))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("batch_id").parquet(table))
-        cached.unpersist()
+        write_batch(report.withColumn("run_at", timestamp_lit(stamp)), table, batch_id)
     return write
 
 
-def start_validation_suite(ledger: DataFrame, table: str, checkpoint: str,
+def start_validation_suite(ledger: DataFrame, tables_dir: str, table: str, checkpoint: str,
                            as_of=checks.DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
-    """Append each batch's verdict rows, with batch id and run time, to ``table``."""
+    """Append the suite's verdict rows, with batch id and run time, to
+    ``table`` for every batch of ``ledger``."""
     spark = ledger.sparkSession
-    return start(ledger, append_verdicts(spark, table, as_of), checkpoint, "append",
+    return start(ledger, append_verdicts(spark, tables_dir, table, as_of), checkpoint, "append",
                  available_now, name="validation_suite")

@@ -50,13 +50,10 @@ def greedy(values, cap):
     return parts
 
 
-@pytest.mark.parametrize("cap,per_task", [(999_999_999_999, 1_000_000), (500_000, 1_000_000),
-                                          (1, 1_000_000), (999_999_999_999, 0), (2_000_000, 2),
-                                          (1, 3)])
-def test_file_split_matches_greedy_walk(spark, sf001, cap, per_task):
+@pytest.mark.parametrize("cap", [999_999_999_999, 2_000_000, 1])
+def test_file_split_matches_greedy_walk(spark, sf001, cap):
     got = {(r.file_id, r.item_id): r.part_no
-           for r in of.file_split_by_capacity(spark, sf001, cap_cents=cap,
-                                              max_items_per_task=per_task).collect()}
+           for r in of.file_split_by_capacity(spark, sf001, cap_cents=cap).collect()}
     items = (of.distinct_items(spark, sf001).select("file_id", "item_id", "amount").collect())
     by_file = {}
     for r in items:
@@ -86,7 +83,7 @@ def test_capacity_parts_matches_greedy_on_skewed_groups(spark):
 
 
 def test_split_with_negative_amounts_walks_items(spark):
-    split = of._split_file(10)
+    split = of.walk_file(10)
     import pandas as pd
     pdf = pd.DataFrame({"file_id": ["F"] * 6, "item_id": [1, 2, 3, 4, 5, 6],
                         "c": [6, 5, -4, 7, 30, 1]})
@@ -144,3 +141,18 @@ def test_write_orders_lines_and_replaces_on_rerun(spark, sf0001):
     assert rf.parse_records(files).filter("NOT valid").count() == 0
     assert rf.unit_totals(rf.parse_records(files), files).filter("status <> 'PASSED'").count() == 0
 
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_written_files_keep_ids_made_of_digits(spark, sf001, tmp_path, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        items = of.distinct_items(spark, sf001, images=True)
+        digits = items.withColumn("file_id", F.lpad(F.regexp_replace("file_id", "[^0-9]", ""), 8, "0"))
+        lines = of.file_lines(digits).persist()
+        of.write_files(lines, str(tmp_path / "files"))
+        back = of.written_lines(spark, str(tmp_path / "files"))
+        assert lines.count() > 0 and lines.exceptAll(back).isEmpty() and back.exceptAll(lines).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

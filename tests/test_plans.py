@@ -50,3 +50,20 @@ def test_no_python_rows_or_cartesian_products(spark, sf001, name):
 def test_inventory_verdict_forms_no_pairs(spark, sf001):
     text = plan_text(checks.inventory_check(spark, sf001).summary)
     assert "Join" not in text
+
+
+def test_one_layout_serves_both_ledger_aggregations(spark, sf001):
+    for job in (transactions.duplicate_keys_by_system,
+                lambda s, d: transactions.transaction_match(s, d, write=False)):
+        text = plan_text(job(spark, sf001)).split("\n\n")[0]
+        assert text.count("Exchange") == 1
+
+
+def test_large_rows_are_not_shuffled_by_system(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        for job in (customers.approx_distinct_customers, transactions.approx_account_heavy_hitters):
+            assert "SortMergeJoin" not in plan_text(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

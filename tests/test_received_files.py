@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from concord.functions.codecs import digits_to_long, strict_unbase64
 from concord.plans import received_files as rf
 from tests import exchange_model as model
 from tests.compare import assert_same_rows
@@ -144,3 +145,10 @@ def test_read_exchange_folder_reads_raw_files_whole(spark, tmp_path):
     assert counts == {"a.csv": 12, "b.csv": 12}
     units = rf.unit_totals(records, files).collect()
     assert {r.status for r in units} == {"PASSED"}
+
+
+def test_stray_carriage_return_is_not_part_of_a_field(spark):
+    # made-up field values for the test
+    df = spark.createDataFrame([("QUJD", "123"), ("QUJD\r", "123\r"), ("QUJD\n", "123\n")], "image string, number string")
+    found = df.select(strict_unbase64(df.image).alias("image"), digits_to_long(df.number).alias("number")).collect()
+    assert [(r.image and bytes(r.image), r.number) for r in found] == [(b"ABC", 123), (None, None), (None, None)]

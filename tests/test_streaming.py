@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from concord.streaming import authorizations, intake, operations, revenue
+from concord.streaming import authorizations, intake, operations, revenue, suite
 from concord.streaming.common import file_stream, run_to_end
 
 LEDGER = ("entry_id long, system string, account_id long, transaction_date timestamp_ntz, "
@@ -159,3 +159,21 @@ def test_revenue_stream_with_allowed_lateness_finalises_old_days(spark):
     assert got == {dt.date(2026, 9, 1): (Decimal("100.00"), Decimal("100.00"), False),
                    dt.date(2026, 9, 2): (Decimal("5.00"), None, None),
                    dt.date(2026, 9, 10): (Decimal("7.00"), Decimal("7.00"), False)}
+
+
+def test_suite_judges_a_day_split_over_batches_on_its_full_total(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="st-suite-")
+    landing, table, ck = (os.path.join(run, x) for x in ("landing", "verdicts", "ck"))
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], LEDGER).schema
+    day = T(2026, 9, 28, 10)
+    for i, (system, amount) in enumerate([("postgres", "60.00"), ("snowflake", "100.00"), ("postgres", "40.00")]):
+        land(spark, [(i, system, 1, day, Decimal(amount), day, None)], LEDGER, landing, f"b{i}")
+        stream = file_stream(spark, landing, schema, "parquet", max_files_per_trigger=1)
+        run_to_end(suite.start_validation_suite(stream, sf0001, table, ck))
+    rows = spark.read.parquet(table).collect()
+    by_batch = {}
+    for row in rows:
+        by_batch.setdefault(row.batch_id, {})[row.check_name] = row.validation_status
+    assert all(set(v) == {"customer_data", "revenue_data", "inventory_levels"} for v in by_batch.values())
+    assert [by_batch[i]["revenue_data"] for i in sorted(by_batch)] == ["ERROR", "FAILED", "PASSED"]

@@ -60,8 +60,13 @@ def reconcile_counts(df: DataFrame, systems: Sequence[str], column: str = "syste
     column per system.  ``compared_count`` is the number of systems and
     ``discrepancy_count`` the number of distinct counts minus one.
     """
+    return judge_counts(counts_wide(df, systems, column), systems)
+
+
+def judge_counts(wide: DataFrame, systems: Sequence[str]) -> CheckResult:
+    """The verdict on one row of ``<system>_count`` columns, wherever the
+    counts were made."""
     names = [f"{s}_count" for s in systems]
-    wide = counts_wide(df, systems, column)
     distinct = distinct_count_of(names)
     equal = distinct == 1
     summary = wide.select(
@@ -104,11 +109,26 @@ def reconcile_daily_totals(df: DataFrame, base: str, other: str, as_of=DEFAULT_A
     compared.  Either side without rows gives ERROR, or with ``on_empty``
     "pass" an empty comparison that passes.
     """
+    recent = df.filter(F.col(ts) >= midnight_days_back(as_of, days)) if days is not None else df
+    window = ""
+    if days is not None:
+        since = to_pydate(as_of) - dt.timedelta(days=days)
+        window = f" at or after {since.isoformat()} 00:00:00"
+    return judge_daily_totals(paired_daily_totals(recent, base, other, side, ts, amount), base, other, pct,
+                              value_name, on_empty, window)
+
+
+def judge_daily_totals(daily: DataFrame, base: str, other: str, pct=1, value_name: str = "daily_revenue",
+                       on_empty: str = "error", window: str = "") -> CheckResult:
+    """The verdict on daily totals, wherever they were summed.
+
+    ``daily`` has one row per day: ``date``, ``n_base`` and ``n_other`` (0
+    where a side lacks the day), ``total_base`` and ``total_other``.
+    ``window`` ends the message about a side without rows.
+    """
     if on_empty not in ("error", "pass"):
         raise ValueError("on_empty must be 'error' or 'pass'")
-    recent = df.filter(F.col(ts) >= midnight_days_back(as_of, days)) if days is not None else df
-    daily = nan_to_null(paired_daily_totals(recent, base, other, side, ts, amount),
-                        ["total_base", "total_other"])
+    daily = nan_to_null(daily, ["total_base", "total_other"])
     both = (F.col("n_base") > 0) & (F.col("n_other") > 0)
     rule = flagged(beyond_tolerance("total_base", "total_other", pct))
     bsuf, osuf = suffix_for(base), suffix_for(other)
@@ -126,10 +146,6 @@ def reconcile_daily_totals(df: DataFrame, base: str, other: str, as_of=DEFAULT_A
     empty_other = F.col("rows_other") == 0
     is_error = (empty_base | empty_other) if on_empty == "error" else F.lit(False)
     empty_side = F.when(empty_base, F.lit(base)).otherwise(F.lit(other))
-    window = ""
-    if days is not None:
-        since = to_pydate(as_of) - dt.timedelta(days=days)
-        window = f" at or after {since.isoformat()} 00:00:00"
     error_message = F.concat(F.lit(ERROR_PREFIX + "no rows in "), empty_side, F.lit(window))
     status, message = status_message(F.col("flagged"), REVENUE_FAIL.format(pct=pct),
                                      REVENUE_PASS.format(pct=pct))

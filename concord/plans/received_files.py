@@ -267,3 +267,32 @@ def received_items_routing(spark: SparkSession, tables_dir: str,
                     default_route)
     return routed.groupBy("route").agg(F.count(F.lit(1)).alias("items"),
                                        F.sum("amount").alias("total_amount"))
+
+
+def resent_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items of resent files that repeat an item of an earlier file.
+
+    Files are ordered by the time of receipt, then by name.  A file is resent
+    when its header says so (``Y``).  Two items are the same check when payor
+    routing, check digit and on-us field agree, whatever their amounts; an
+    empty on-us field matches nothing.  The first occurrence of each check is
+    found by one aggregation, so a check that many files repeat costs one row.
+    """
+    files = read_table(spark, tables_dir, "file_deliveries")
+    records = parse_records(files.select("file_name", "content")).filter(F.col("valid") & is_type("01", "25"))
+    cents = digits_to_long(field(6))
+    amount = (cents.cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(12,2)")
+    check = [field(i).alias(name) for i, name in ((3, "routing"), (4, "digit"), (5, "on_us"))]
+    resent = (records.filter(is_type("01")).groupBy("file_name")
+                     .agg(F.min(F.struct("line_no", (field(7) == "Y").alias("resent"))).alias("header"))
+                     .filter("header.resent").select("file_name"))
+    items = (records.filter(is_type("25")).select("file_name", "line_no", amount.alias("amount"), *check)
+                    .filter("on_us <> ''").join(files.select("file_name", "received_at"), "file_name"))
+    key = ["routing", "digit", "on_us"]
+    first = items.groupBy(*key).agg(
+        F.min(F.struct("received_at", "file_name", "line_no", "amount")).alias("first"))
+    return (items.join(resent, "file_name", "left_semi").join(first, key)
+                 .filter(F.col("first.file_name") != F.col("file_name"))
+                 .select("file_name", "line_no", F.col("first.file_name").alias("earlier_file"),
+                         F.col("first.line_no").alias("earlier_line"), "amount",
+                         F.col("first.amount").alias("earlier_amount")))

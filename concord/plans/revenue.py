@@ -227,3 +227,43 @@ SELECT * FROM (
   GROUP BY 1, 2) t
 WHERE difference <> 0
 """
+
+
+REVENUE_GAP_CAUSES_SQL = """
+WITH g AS (
+    SELECT CAST(transaction_date AS DATE) AS date, entry_id,
+           coalesce(sum(amount) FILTER (WHERE system = 'postgres'), 0) AS pg,
+           coalesce(sum(amount) FILTER (WHERE system = 'snowflake'), 0) AS sf,
+           count(*) FILTER (WHERE system = 'postgres') AS n_pg,
+           count(*) FILTER (WHERE system = 'snowflake') AS n_sf
+    FROM ledger_entries GROUP BY 1, 2)
+SELECT date, CASE WHEN n_sf = 0 THEN 'missing' WHEN n_pg = 0 THEN 'extra'
+                  WHEN n_pg <> n_sf THEN 'repeated' ELSE 'amount' END AS cause,
+       count(*) AS entries, sum(sf - pg) AS difference
+FROM g WHERE pg <> sf GROUP BY 1, 2
+"""
+
+
+def revenue_gap_causes(spark: SparkSession, tables_dir: str, base: str = "postgres",
+                       other: str = "snowflake") -> DataFrame:
+    """Each day's revenue difference split by cause.
+
+    A transaction's rows of one day are summed per system; where the sums
+    differ, the other system lacks it (``missing``), only the other has it
+    (``extra``), holds it a different number of times (``repeated``), or holds
+    another ``amount``.  The differences of a date add up to the whole gap of
+    that date.  Rows without a transaction date form a date of their own.
+    """
+    is_b, is_o = F.col("system") == base, F.col("system") == other
+    zero = F.lit(0).cast("decimal(28,2)")
+    entries = (read_table(spark, tables_dir, "ledger_entries")
+               .groupBy(calendar_day("transaction_date").alias("date"), "entry_id")
+               .agg(F.coalesce(F.sum(F.when(is_b, F.col("amount"))), zero).alias("base_total"),
+                    F.coalesce(F.sum(F.when(is_o, F.col("amount"))), zero).alias("other_total"),
+                    F.count_if(is_b).alias("n_base"), F.count_if(is_o).alias("n_other"))
+               .filter(F.col("base_total") != F.col("other_total")))
+    cause = (F.when(F.col("n_other") == 0, "missing").when(F.col("n_base") == 0, "extra")
+              .when(F.col("n_base") != F.col("n_other"), "repeated").otherwise("amount"))
+    return (entries.groupBy("date", cause.alias("cause"))
+                   .agg(F.count("*").alias("entries"),
+                        F.sum(F.col("other_total") - F.col("base_total")).cast("decimal(29,2)").alias("difference")))

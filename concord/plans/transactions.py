@@ -222,3 +222,29 @@ SELECT system, account_id, n / sum(n) OVER (PARTITION BY system) AS share
 FROM (SELECT system, account_id, count(*) AS n FROM ledger_entries GROUP BY 1, 2) t
 QUALIFY n / sum(n) OVER (PARTITION BY system) >= 0.01
 """
+
+
+def ledger_repair(spark: SparkSession, tables_dir: str, base: str = "postgres", other: str = "snowflake",
+                  output_path: str | None = None) -> DataFrame:
+    """The inserts and deletes that make ``other`` hold what ``base`` holds.
+
+    Rows are alike when id, account, time and amount are equal (NULL equal to
+    NULL).  Each combination held a different number of times gives one row:
+    ``insert`` or ``delete``, and in ``copies`` how often.  Inserts carry
+    ``posted_at`` and ``memo`` of one of the baseline's rows.  The changes are
+    written as a table (``output_path``, by default a folder per input below
+    the checkpoint root) and read back from it.
+    """
+    key = ["entry_id", "account_id", "transaction_date", "amount"]
+    is_b = F.col("system") == base
+    rest = F.struct(F.col("posted_at"), F.col("memo"))
+    changes = (ledger(spark, tables_dir).filter(F.col("system").isin(base, other)).groupBy(*key)
+               .agg(F.sum(F.when(is_b, 1).otherwise(-1)).cast("long").alias("more"),
+                    F.min(F.when(is_b, rest)).alias("rest")).filter("more <> 0"))
+    insert = F.col("more") > 0
+    out = changes.select(F.when(insert, "insert").otherwise("delete").alias("action"), *key,
+                         F.abs("more").alias("copies"), F.when(insert, F.col("rest.posted_at")).alias("posted_at"),
+                         F.when(insert, F.col("rest.memo")).alias("memo"))
+    path = output_path or output_folder(spark, "ledger_repair", tables_dir)
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -186,3 +186,23 @@ def daily_revenue_query(spark: SparkSession, system: str, since: str,
     if system not in DAILY_REVENUE_QUERIES:
         raise ValueError(f"Unsupported database type: {system}")
     return read_query(spark, source_for(system, env), DAILY_REVENUE_QUERIES[system].format(since=dt.date.fromisoformat(since)))
+
+
+# What the customer and inventory checks ask of every system; the date and
+# comparison syntax is common to all four databases.
+CUSTOMER_COUNT_QUERY = "SELECT COUNT(*) AS customer_count FROM customers WHERE created_date >= DATE '{since}'"
+LOW_STOCK_QUERY = ("SELECT product_id, product_name, current_stock, last_updated "
+                   "FROM inventory WHERE current_stock < reorder_point")
+
+
+def customer_count_query(spark: SparkSession, system: str, since: str,
+                         env: Mapping[str, str] = os.environ) -> DataFrame:
+    """One row, ``customer_count``: customers created on or after ``since``
+    (an ISO date), counted inside the database."""
+    query = CUSTOMER_COUNT_QUERY.format(since=dt.date.fromisoformat(since))
+    return read_query(spark, source_for(system, env), query)
+
+
+def low_stock_query(spark: SparkSession, system: str, env: Mapping[str, str] = os.environ) -> DataFrame:
+    """The products below their reorder point, filtered inside the database."""
+    return read_query(spark, source_for(system, env), LOW_STOCK_QUERY)

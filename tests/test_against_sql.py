@@ -20,6 +20,7 @@ CASES = [
     ("filter_tolerance", revenue.filter_tolerance, revenue.FILTER_TOLERANCE_SQL),
     ("filter_trailing_days", revenue.filter_trailing_days, revenue.FILTER_TRAILING_DAYS_SQL),
     ("date_functions", revenue.date_functions, revenue.DATE_FUNCTIONS_SQL),
+    ("revenue_gap_causes", revenue.revenue_gap_causes, revenue.REVENUE_GAP_CAUSES_SQL),
     ("late_postings", revenue.late_postings, revenue.LATE_POSTINGS_SQL),
     ("revenue_restatements", revenue.revenue_restatements, revenue.REVENUE_RESTATEMENTS_SQL),
     ("account_revenue_reconcile", revenue.account_revenue_reconcile,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from concord.llm.decontaminate import add_passages
 from concord.llm.jaccard import join_similar
-from concord.llm.language import UNKNOWN, fit_languages, predict_language
+from concord.llm.language import UNKNOWN, fit_languages, has_letter, predict_language
 from concord.llm.pieces import encode_and_verify
 from concord.llm.sampling import labelled_texts
 from concord.llm.token_counts import default_model
@@ -25,8 +25,15 @@ MAX_TOXIC_EXAMPLES = 10_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and texts in no language clearly."""
-    predicted = predict_language(docs.select(F.struct("*").alias("_row")), fit_languages(docs), "_row.text")
+    """Drop texts without a letter and texts in no language clearly.
+
+    Without any labelled text there is no language to tell, so only texts
+    without a letter go.
+    """
+    network = fit_languages(docs)
+    if network is None:
+        return docs.filter(has_letter("text"))
+    predicted = predict_language(docs.select(F.struct("*").alias("_row")), network, "_row.text")
     known = predicted.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return known.select("_row.*")
 

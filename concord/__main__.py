@@ -31,10 +31,7 @@ def main(argv: list[str] | None = None) -> int:
                                      args.parallelism)
     rows = report.collect()
     for row in rows:
-        print(f"Validating {row.check_name.replace('_', ' ')}...")
-        print(f"Status: {row.validation_status}")
-        print(f"Message: {row.message}")
-        print()
+        print(f"{row.validation_status:7} {row.check_name}: {row.message}")
     return 0 if all(r.validation_status == "PASSED" for r in rows) else 1
 
 

@@ -1,28 +1,18 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins with lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
+def lookup(df: DataFrame, table: DataFrame, key: str, value: str, default: str,
+           out: str | None = None) -> DataFrame:
+    """Left-join a unique-key lookup table; unmatched rows take ``default``.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count is an action, cheap on a lookup table (Parquet footers).
-    Beyond the bound the frame is returned unmarked and the planner falls
-    back to a shuffled join, so a lookup table that grows never floods the
-    executors' memory.
+    Spark broadcasts the table when its measured size allows and shuffles
+    otherwise.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def lookup(df: DataFrame, table: DataFrame, key: str, value: str, default: str,
-           out: str | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left-join a unique-key lookup table; unmatched rows take ``default``."""
-    small = broadcast_if_small(table.select(F.col(key).alias("__k"), F.col(value).alias("__v")),
-                               max_rows)
-    joined = df.join(small, df[key] == small["__k"], "left")
+    entries = table.select(F.col(key).alias("__k"), F.col(value).alias("__v"))
+    joined = df.join(entries, df[key] == entries["__k"], "left")
     return joined.withColumn(out or value, F.coalesce(F.col("__v"), F.lit(default))).drop("__k", "__v")

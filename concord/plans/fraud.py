@@ -110,13 +110,9 @@ def fraud_model_score(spark: SparkSession, tables_dir: str, path: str | None = N
     first when none is saved).  The scores are written for case review
     (``output_path``, by default a folder per input) and read back."""
     where = path or model_path(spark, tables_dir)
-    try:
-        model = PipelineModel.load(where)
-    except Exception as exc:  # no saved model yet: train one
-        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) \
-                and "not found" not in str(exc).lower():
-            raise
-        model = train(spark, tables_dir, where)[0]
+    folder = spark._jvm.org.apache.hadoop.fs.Path(where)
+    saved = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    model = PipelineModel.load(where) if saved else train(spark, tables_dir, where)[0]
     scores = with_score(model, authorizations(spark, tables_dir)).select("auth_id", "fraud_score")
     if not write:
         return scores

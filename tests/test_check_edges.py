@@ -212,7 +212,8 @@ def test_command_line_prints_verdicts(spark, sf0001, capsys):
     path = os.path.join(tempfile.mkdtemp(prefix="cli-"), "report")
     code = main(["validate", sf0001, "--report", path])
     out = capsys.readouterr().out
-    assert "Validating customer data..." in out and "Status: " in out
+    printed = {line.split()[1].rstrip(":"): line.split()[0] for line in out.splitlines() if line}
+    assert printed == {r.check_name: r.validation_status for r in spark.read.parquet(path).collect()}
     assert code in (0, 1)
     assert spark.read.parquet(path).count() == 3
 

@@ -32,20 +32,21 @@ from concord.llm.batches import in_small_batches
 from concord.llm.token_counts import SPACE, check_splittable, default_model
 from concord.sources.tables import read_table
 
-WORD = re.compile(r"\n| *[^ \n]+| +")
+WORD = re.compile(r" *[^ \n]+|\n| +")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SLICE_CHARS = 600_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint32(0x9E3779B9)
 
 
 def uniform(counter: np.ndarray) -> np.ndarray:
-    """Numbers in [0, 1) from 64-bit counters (the splitmix64 finaliser)."""
-    x = counter.copy()
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x ^= x >> np.uint64(shift)
-        x *= np.uint64(factor)
-    x ^= x >> np.uint64(31)
-    return (x >> np.uint64(40)).astype(np.float32) * np.float32(2.0 ** -24)
+    """Numbers in [0, 1) from 32-bit counters, by two rounds of mixing."""
+    x = counter ^ (counter >> np.uint32(16))
+    x *= np.uint32(0x7FEB352D)
+    x ^= x >> np.uint32(15)
+    x *= np.uint32(0x846CA68B)
+    x ^= x >> np.uint32(16)
+    return (x >> np.uint32(8)).astype(np.float32) * np.float32(2.0 ** -24)
 
 
 class PieceVocabulary:
@@ -76,7 +77,7 @@ class PieceVocabulary:
         self.rare = min(weight for _, weight in texts.values()) / 100
         self.ids = np.array([i for i, _ in texts.values()], dtype=np.int32)
         self.weights = np.array([w for _, w in texts.values()], dtype=np.float32)
-        self.keys = np.array([self.hash_of(t) for t in texts], dtype=np.uint64)
+        self.keys, self.prefixes = self.hash_pieces(list(texts))
         # Two tables from parts of the hash to the piece; a piece whose place
         # in the first is taken is in the second.
         self.slots = np.full((2, 1 << 20), -1, dtype=np.int32)
@@ -106,11 +107,17 @@ class PieceVocabulary:
         x = (hashes ^ codes) * np.uint64(0xD6E8FEB86659FD93)
         return x ^ (x >> np.uint64(32))
 
-    def hash_of(self, text: str) -> int:
-        value = np.full(1, GOLDEN)
-        for code in map(ord, text):
-            value = self.step(value, np.array([code], dtype=np.uint64))
-        return int(value[0])
+    def hash_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every piece, and marks for the hashes with which pieces
+        begin: a string without a mark begins no piece."""
+        sizes = np.array(list(map(len, texts)))
+        codes = np.array([list(map(ord, text.ljust(self.longest, "\0"))) for text in texts], dtype=np.uint64)
+        hashes, marks = np.full(len(texts), GOLDEN), np.zeros(1 << 22, dtype=bool)
+        for k in range(self.longest):
+            on = np.flatnonzero(sizes > k)
+            hashes[on] = self.step(hashes[on], codes[on, k])
+            marks[hashes[on] >> np.uint64(42)] = True
+        return hashes, marks
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""
@@ -175,6 +182,8 @@ class Lattice:
                 inside = np.flatnonzero(room > k)
                 starts, hashes, room = starts[inside], hashes[inside], room[inside]
             hashes = vocabulary.step(hashes, codes[starts + k])
+            begun = np.flatnonzero(vocabulary.prefixes[hashes >> np.uint64(42)])
+            starts, hashes, room = starts[begun], hashes[begun], room[begun]
             which, found = vocabulary.find(hashes)
             ends.append(starts[which] + np.int32(k + 1))
             pieces.append(found)
@@ -218,13 +227,14 @@ def sample_pieces(vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarra
     words = [list(map(seen.__getitem__, WORD.findall(" " + text))) for text in texts]
     lattice = Lattice(vocabulary, list(seen))
     word = np.fromiter(chain.from_iterable(words), dtype=np.int32, count=sum(map(len, words)))
-    end = np.cumsum((lattice.last - lattice.first)[word], dtype=np.int64)
+    end = np.cumsum((lattice.last - lattice.first)[word], dtype=np.int32)
     row_start = np.concatenate(([0], np.cumsum([len(text) + 1 for text in texts])))
     drawn = np.full(row_start[-1], -1, dtype=np.int32)
-    base = np.repeat(keys - row_start[:-1].astype(np.uint64) * GOLDEN, [len(row) for row in words])
+    seeds = (keys ^ (keys >> np.uint64(32))).astype(np.uint32)
+    base = np.repeat(seeds - row_start[:-1].astype(np.uint32) * STEP, [len(row) for row in words])
     node, first = lattice.last[word], lattice.first[word]
     while len(node):
-        u = uniform(base + end.astype(np.uint64) * GOLDEN)
+        u = uniform(base + end.view(np.uint32) * STEP)
         piece = lattice.offset[node]
         later = np.flatnonzero(lattice.reach[piece] <= u)
         while len(later):
@@ -235,8 +245,10 @@ def sample_pieces(vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarra
         drawn[end] = lattice.ids[piece]
         on = np.flatnonzero(node > first)
         node, end, first, base = node[on], end[on], first[on], base[on]
-    return [as_bytes(vocabulary, part[part >= 0])
-            for part in np.split(drawn, row_start[1:-1])]
+    places = np.flatnonzero(drawn >= 0)
+    ids = drawn[places]
+    rows = np.split(ids, np.searchsorted(places, row_start[1:-1]))
+    return [as_bytes(vocabulary, row) for row in rows] if ids.max(initial=0) >= vocabulary.size else rows
 
 
 def as_bytes(vocabulary: PieceVocabulary, ids: np.ndarray) -> np.ndarray:

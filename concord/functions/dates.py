@@ -77,3 +77,10 @@ def ntz_micros(ts: str | Column) -> Column:
     return (days * F.lit(86_400_000_000) + F.hour(c).cast("long") * F.lit(3_600_000_000)
             + F.minute(c).cast("long") * F.lit(60_000_000)
             + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def micros_text(ts: str | Column) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS``; ``date_format``
+    would pass through the session's time zone."""
+    text = (F.col(ts) if isinstance(ts, str) else ts).cast("string")
+    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from concord.functions.dates import calendar_day
 from concord.session import output_folder
 from concord.sources.tables import read_table
+from concord.sources.versions import write_version
 
 # Gates in order; the first whose predicate is true labels the message.
 # A NULL flag is not true, so the message passes on to the next gate.
@@ -56,9 +57,7 @@ def authorization_routing(spark: SparkSession, tables_dir: str,
     out = label_authorizations(requests(spark, tables_dir)).select("auth_id", "label").distinct()
     if not write:
         return out
-    path = output_path or output_folder(spark, "authorization_routing", tables_dir)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(out, output_path or output_folder(spark, "authorization_routing", tables_dir))
 
 
 def authorization_gate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ shared folder and used to score every authorization.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 
 from concord.session import output_folder
 from concord.sources.tables import read_table
+from concord.sources.versions import read_version, write_version
 
 FLAGS = ("system_declined", "basic_fraud", "funds_declined", "fraud_rules_met", "outbound_call")
 TRAIN_SCHEMA = T.StructType([
@@ -71,6 +74,14 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
     return output_folder(spark, "fraud_model", tables_dir)
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save in a folder of its own, then name it in the table of models at
+    ``path``; a save that fails leaves the former model in use."""
+    folder = f"{path.rstrip('/')}/model-{uuid.uuid4().hex}"
+    model.save(folder)
+    write_version(SparkSession.active().createDataFrame([(folder,)], "folder string"), path)
+
+
 def with_score(model: PipelineModel, df: DataFrame) -> DataFrame:
     scored = model.transform(df)
     return scored.withColumn("fraud_score", vector_to_array(F.col("probability"))[1])
@@ -86,7 +97,7 @@ def train(spark: SparkSession, tables_dir: str, path: str | None = None) -> tupl
         train_rows = train_df.count()
     finally:
         train_df.unpersist()
-    model.write().overwrite().save(path or model_path(spark, tables_dir))
+    save_model(model, path or model_path(spark, tables_dir))
     scored = with_score(model, test_df)
     counts = test_df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraud_tag")).alias("p")).first()
     auc = None
@@ -110,12 +121,9 @@ def fraud_model_score(spark: SparkSession, tables_dir: str, path: str | None = N
     first when none is saved).  The scores are written for case review
     (``output_path``, by default a folder per input) and read back."""
     where = path or model_path(spark, tables_dir)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(where)
-    saved = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-    model = PipelineModel.load(where) if saved else train(spark, tables_dir, where)[0]
+    saved = read_version(spark, where)
+    model = PipelineModel.load(saved.first().folder) if saved else train(spark, tables_dir, where)[0]
     scores = with_score(model, authorizations(spark, tables_dir)).select("auth_id", "fraud_score")
     if not write:
         return scores
-    where_out = output_path or output_folder(spark, "fraud_scores", tables_dir)
-    scores.write.mode("overwrite").parquet(where_out)
-    return spark.read.parquet(where_out)
+    return write_version(scores, output_path or output_folder(spark, "fraud_scores", tables_dir))

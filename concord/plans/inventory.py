@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concord.functions.compare import differs
+from concord.functions.dates import micros_text
 from concord.operators.align import align
 from concord.operators.latest import latest_per_side, latest_rows
 from concord.operators.verdict import verdict
@@ -154,12 +155,7 @@ def inventory_value_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("postgres").isNotNull() & F.col("oracle").isNotNull())
 
     def text(side, c):
-        v = F.col(f"{side}.{c}").cast("string")
-        if c != "last_updated":
-            return v
-        # yyyy-MM-dd HH:mm:ss.SSSSSS from the zone-less value; date_format
-        # would pass through the session's time zone
-        return F.rpad(F.when(F.length(v) == 19, F.concat(v, F.lit("."))).otherwise(v), 26, "0")
+        return micros_text(f"{side}.{c}") if c == "last_updated" else F.col(f"{side}.{c}").cast("string")
 
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), text("postgres", c).alias("value_pg"),
@@ -173,13 +169,11 @@ def inventory_value_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discrepancy_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the inventory discrepancies to a folder and read them back.
 
-    The folder is replaced on every run and read with the explicit schema,
-    so an empty result still reads back with its six columns.
+    Every run adds a version, so former exports stay; an empty result still
+    reads back with its six columns.
     """
     path = output_path or output_folder(spark, "inventory_discrepancies", tables_dir)
-    details = inventory_check(spark, tables_dir).details
-    details.write.mode("overwrite").parquet(path)
-    return spark.read.schema(PAIR_SCHEMA).parquet(path)
+    return write_version(inventory_check(spark, tables_dir).details, path)
 
 
 def stock_history_gaps(spark: SparkSession, tables_dir: str, base: str = "postgres",

@@ -19,6 +19,7 @@ from concord.operators.capacity import capacity_parts
 from concord.operators.sequence import position_within
 from concord.session import output_folder, work_folder
 from concord.sources.tables import read_table
+from concord.sources.versions import new_version
 
 DEFAULT_CREATED = dt.datetime(2026, 10, 1, 6, 0, 0)
 ITEM_COLUMNS = ("item_id", "file_id", "letter_no", "bundle_id", "dest_routing", "origin_routing",
@@ -226,26 +227,22 @@ def cash_letter_write(spark: SparkSession, tables_dir: str, output_path: str | N
                       created: dt.datetime = DEFAULT_CREATED) -> DataFrame:
     """Write one ordered text file per file id and return its lines.
 
-    Files go to ``output_path/file_id=<id>/`` (by default a folder per
-    input below the checkpoint root); a rerun replaces the files of the ids
-    it writes (dynamic partition overwrite).  Each file is written by one
-    task, in line order, every line ending in a newline.  The returned
-    lines are read back from the files of this run's ids.
+    Files go to ``<version>/file_id=<id>/``, a new version on every run, below
+    ``output_path`` (by default a folder per input below the checkpoint root).
+    Each file is written by one task, in line order, every line ending in a
+    newline.  The returned lines are read back from the files.
     """
     items = distinct_items(spark, tables_dir, images=True)
-    path = output_path or output_folder(spark, "outgoing_files", tables_dir)
+    path = new_version(output_path or output_folder(spark, "outgoing_files", tables_dir))
     write_files(file_lines(items, created), path)
-    written = items.select("file_id").distinct()
-    return written_lines(spark, path).join(written, "file_id", "left_semi")
+    return written_lines(spark, path)
 
 
 def write_files(lines: DataFrame, path: str) -> None:
     (lines.repartition("file_id")
           .sortWithinPartitions("file_id", "line_no")
           .select("file_id", "line")
-          .write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .option("lineSep", "\n")
+          .write.option("lineSep", "\n")
           .partitionBy("file_id")
           .text(path))
 
@@ -328,7 +325,7 @@ def cash_letter_round_trip(spark: SparkSession, tables_dir: str,
     from concord.plans.received_files import items_from_records, parse_records, unit_totals
 
     items = distinct_items(spark, tables_dir, images=True)
-    path = output_path or work_folder(spark, "round_trip", fresh=True)
+    path = new_version(output_path or work_folder(spark, "round_trip", fresh=True))
     write_files(file_lines(items, DEFAULT_CREATED), path)
     files = read_written_files(spark, path)
     records = parse_records(files)

@@ -20,12 +20,18 @@ from pyspark.sql import functions as F
 
 from concord.functions.codecs import DIGITS, digits_to_long, strict_unbase64
 from concord.operators.joins import lookup
+from concord.session import output_folder
 from concord.sources.tables import read_table
+from concord.sources.versions import new_version
 
 # Number of fields after the record type for each defined record type.
 FIELD_COUNTS = {"01": 7, "10": 6, "20": 6, "25": 10, "50": 7, "52": 7, "70": 9, "90": 11, "99": 32}
 
 
+# Two items are the same check when these fields of their records agree.
+SAME_CHECK = ["routing", "digit", "on_us"]
+
+
 def exchange_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received files as a table: ``file_name, received_at, sender_routing, content``."""
     return read_table(spark, tables_dir, "exchange_files")
@@ -83,6 +89,11 @@ def field(n: int) -> Column:
     return F.get(F.col("fields"), n - 1)
 
 
+def as_amount(cents: Column) -> Column:
+    """Whole cents as an amount; NULL when it has too many digits."""
+    return (cents.cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(12,2)")
+
+
 def last_field() -> Column:
     return F.get(F.col("fields"), F.size(F.col("fields")) - 1)
 
@@ -138,8 +149,7 @@ def items_from_records(records: DataFrame) -> DataFrame:
                   .agg(F.max(F.when(is_type("25"), detail)).alias("d"),
                        first_of("50").alias("front"), first_of("52").alias("back")))
     d = grouped.filter(F.col("d").isNotNull())
-    cents = digits_to_long(F.get(F.col("d.fields"), 5))
-    amount = (cents.cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(12,2)")
+    amount = as_amount(digits_to_long(F.get(F.col("d.fields"), 5)))
     seq_text = F.get(F.col("d.fields"), 6)
     return d.select(
         "file_name", F.col("d.line_no").alias("line_no"), F.col("d.letter_no").alias("letter_no"),
@@ -280,19 +290,70 @@ def resent_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     files = read_table(spark, tables_dir, "file_deliveries")
     records = parse_records(files.select("file_name", "content")).filter(F.col("valid") & is_type("01", "25"))
-    cents = digits_to_long(field(6))
-    amount = (cents.cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(12,2)")
-    check = [field(i).alias(name) for i, name in ((3, "routing"), (4, "digit"), (5, "on_us"))]
+    amount = as_amount(digits_to_long(field(6)))
+    check = [field(i).alias(name) for i, name in zip((3, 4, 5), SAME_CHECK)]
     resent = (records.filter(is_type("01")).groupBy("file_name")
                      .agg(F.min(F.struct("line_no", (field(7) == "Y").alias("resent"))).alias("header"))
                      .filter("header.resent").select("file_name"))
     items = (records.filter(is_type("25")).select("file_name", "line_no", amount.alias("amount"), *check)
                     .filter("on_us <> ''").join(files.select("file_name", "received_at"), "file_name"))
-    key = ["routing", "digit", "on_us"]
-    first = items.groupBy(*key).agg(
+    first = items.groupBy(*SAME_CHECK).agg(
         F.min(F.struct("received_at", "file_name", "line_no", "amount")).alias("first"))
-    return (items.join(resent, "file_name", "left_semi").join(first, key)
+    return (items.join(resent, "file_name", "left_semi").join(first, SAME_CHECK)
                  .filter(F.col("first.file_name") != F.col("file_name"))
                  .select("file_name", "line_no", F.col("first.file_name").alias("earlier_file"),
                          F.col("first.line_no").alias("earlier_line"), "amount",
                          F.col("first.amount").alias("earlier_amount")))
+
+
+def judge_received_checks(records: DataFrame, failed_units: DataFrame, files: DataFrame) -> DataFrame:
+    """Each item's ``outcome``: ``held`` when a control of its file fails,
+    ``accepted`` for the first item of a check, else ``repeated``.
+
+    ``files`` (``file_name, received_at``) gives the order of receipt; items of
+    held files never make a later copy a repeat.  The first item of each check
+    is found by one aggregation and joined back by its place, a unique key, so
+    a check that many files repeat stays in no single task.
+    """
+    items = records.filter(F.col("valid") & is_type("25")).select(
+        "file_name", "line_no", as_amount(digits_to_long(field(6))).alias("amount"),
+        *[field(i).alias(name) for i, name in zip((3, 4, 5), SAME_CHECK)])
+    held = failed_units.select("file_name", F.lit(True).alias("held")).distinct()
+    judged = items.join(held, "file_name", "left").join(files.select("file_name", "received_at"), "file_name")
+    first = (judged.filter("held IS NULL AND on_us <> ''").groupBy(*SAME_CHECK)
+                   .agg(F.min(F.struct("received_at", "file_name", "line_no")).alias("at"))
+                   .select("at.file_name", "at.line_no", F.lit(True).alias("first")))
+    outcome = (F.when(F.col("held"), "held").when(F.col("first") | (F.col("on_us") == ""), "accepted")
+                .otherwise("repeated"))
+    return judged.join(first, ["file_name", "line_no"], "left").select(
+        "file_name", "line_no", outcome.alias("outcome"), F.concat("routing", "digit").alias("routing_number"), "amount")
+
+
+def received_check_processing(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                              default_route: str = "default") -> DataFrame:
+    """Take delivered files from receipt to routing; one row per item.
+
+    Every run writes a new version below ``output_path`` (by default a folder
+    per input below the checkpoint root): ``checks`` (every item with its
+    outcome and route, the rows returned), ``accepted`` (the accepted checks, a
+    folder for each route), ``held`` (the failing controls of held files) and
+    ``malformed`` (quarantined lines with a reason).  Files are parsed once;
+    the later steps read the parsed records, without their images.
+    """
+    files = read_table(spark, tables_dir, "file_deliveries")
+    folder = new_version(output_path or output_folder(spark, "received_checks", tables_dir))
+
+    def store(df: DataFrame, name: str, *partitions: str) -> DataFrame:
+        df.write.partitionBy(*partitions).parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    parsed = parse_records(files.select("file_name", "content"))
+    records = store(parsed.filter(~F.col("valid") | ~is_type("50", "52")), "records")
+    store(records.filter("NOT valid").select("file_name", "line_no", "record_type", "fields", "error"), "malformed")
+    failed = store(unit_totals(records, files).filter("status = 'FAILED'"), "held")
+    judged = judge_received_checks(records, failed, files)
+    routed = lookup(judged, read_table(spark, tables_dir, "routes"), "routing_number", "route", default_route)
+    checks = store(routed.select("file_name", "line_no", "outcome",
+                                 F.when(F.col("outcome") == "accepted", F.col("route")).alias("route"), "amount"), "checks")
+    store(checks.filter("outcome = 'accepted'").select("*", F.col("route").alias("to")), "accepted", "to")
+    return checks

@@ -22,6 +22,7 @@ from concord.functions.dates import timestamp_lit
 from concord.operators.verdict import ERROR, CheckResult, error_text
 from concord.plans import checks
 from concord.session import output_folder
+from concord.sources.versions import write_version
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -125,12 +126,12 @@ def standard_suite(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT_AS
 
 
 def export_details(result: SuiteResult, folder: str) -> dict[str, str]:
-    """Write each check's discrepancy rows to ``folder/<check_name>``,
-    replacing what a previous run wrote there; returns the paths."""
+    """Write each check's discrepancy rows as the newest version of the table
+    at ``folder/<check_name>``; returns the paths."""
     paths = {}
     for name, details in result.details.items():
         path = f"{folder.rstrip('/')}/{name}"
-        details.write.mode("overwrite").parquet(path)
+        write_version(details, path)
         paths[name] = path
     return paths
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from concord.session import output_folder
 from concord.sources.tables import read_table
+from concord.sources.versions import write_version
 
 LEDGER_COLUMNS = ("entry_id", "system", "account_id", "transaction_date", "amount", "posted_at",
                   "memo")
@@ -74,9 +75,7 @@ def transaction_match(spark: SparkSession, tables_dir: str, base: str = "postgre
                          F.when(F.col("no") == 1, F.col("ts_o")).alias("transaction_date_sf")))
     if not write:
         return out
-    path = output_path or output_folder(spark, "transaction_match", tables_dir)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(out, output_path or output_folder(spark, "transaction_match", tables_dir))
 
 
 def key_coverage_check(spark: SparkSession, tables_dir: str, base: str = "postgres",
@@ -245,6 +244,4 @@ def ledger_repair(spark: SparkSession, tables_dir: str, base: str = "postgres",
     out = changes.select(F.when(insert, "insert").otherwise("delete").alias("action"), *key,
                          F.abs("more").alias("copies"), F.when(insert, F.col("rest.posted_at")).alias("posted_at"),
                          F.when(insert, F.col("rest.memo")).alias("memo"))
-    path = output_path or output_folder(spark, "ledger_repair", tables_dir)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(out, output_path or output_folder(spark, "ledger_repair", tables_dir))

@@ -13,15 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def new_version(path: str) -> str:
+    """A folder for the next version of what is at ``path``."""
+    return f"{path.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the complete versions below ``path``, oldest first."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(place):
-        return []
-    found = [entry.getPath() for entry in files.listStatus(place) if entry.getPath().getName().startswith("v-")]
-    done = spark._jvm.org.apache.hadoop.fs.Path
-    return sorted(str(folder) for folder in found if files.exists(done(folder, "_SUCCESS")))
+    """Folders of the complete versions below ``path``, oldest first.  Like
+    Spark's readers, it takes ``*`` in a path for any name."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(str(entry.getPath().getParent()) for entry in found or [])
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame | None:
@@ -34,6 +36,18 @@ def read_version(spark: SparkSession, path: str) -> DataFrame | None:
 def write_version(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the newest version of the table at ``path``; ``df`` may
     read the version before it."""
-    folder = f"{path.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = new_version(path)
     df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Add a stream's batch to the table at ``path``.  A batch that is run
+    again after a failure counts once: its newest version is read."""
+    write_version(batch, f"{path.rstrip('/')}/batch-{batch_id:012d}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every batch written to the table at ``path``."""
+    newest = {folder.rsplit("/", 1)[0]: folder for folder in complete_versions(spark, f"{path.rstrip('/')}/batch-*")}
+    return spark.read.parquet(*newest.values())

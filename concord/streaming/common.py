@@ -19,17 +19,6 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.load(path)
 
 
-def replace_table(path: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer that replaces the table at ``path`` with the batch.
-
-    Used with complete output mode, where each batch holds the whole
-    (small, aggregated) result: rewriting it is naturally idempotent.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def start(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
           output_mode: str = "append", available_now: bool = True,
           processing_time: str | None = None, name: str | None = None) -> StreamingQuery:

@@ -9,22 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concord.plans.received_files import parse_records
+from concord.sources.versions import read_batches, write_batch
 from concord.streaming.common import start
 
 
 def write_records(records_table: str, quarantine_table: str) -> Callable[[DataFrame, int], None]:
     """A batch writer: valid records to one table, malformed lines with
-    their reason to a quarantine table.  Each batch owns one partition
-    (``batch``) that it overwrites, so a re-run batch replaces its own rows
-    instead of adding them again."""
+    their reason to a quarantine table.  A batch that is run again counts
+    once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = parse_records(batch.select("file_name", "content")).withColumn(
-            "batch", F.lit(batch_id))
-        records = records.cache()
+        records = parse_records(batch.select("file_name", "content")).cache()
         for table, cond in ((records_table, F.col("valid")), (quarantine_table, ~F.col("valid"))):
-            (records.filter(cond).write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch").parquet(table))
+            write_batch(records.filter(cond), table, batch_id)
         records.unpersist()
     return write
 
@@ -55,8 +51,4 @@ def start_file_intake(files: DataFrame, records_table: str, quarantine_table: st
 
 def intake_records(spark: SparkSession, records_table: str, quarantine_table: str) -> DataFrame:
     """All parsed records, valid and quarantined, as read from the tables."""
-    cols = ["file_name", "line_no", "record_type", "fields", "valid", "error"]
-    schema = ("file_name string, line_no int, record_type string, fields array<string>, "
-              "valid boolean, error string, batch long")
-    return spark.read.schema(schema).parquet(records_table).select(*cols).unionByName(
-        spark.read.schema(schema).parquet(quarantine_table).select(*cols))
+    return read_batches(spark, records_table).unionByName(read_batches(spark, quarantine_table))

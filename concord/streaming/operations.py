@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from concord.plans.operations import daily_operations_from
-from concord.streaming.common import replace_table, start
+from concord.sources.versions import write_version
+from concord.streaming.common import start
 
 
 def start_daily_operations(attempts: DataFrame, sink: str, checkpoint: str,
@@ -15,8 +16,8 @@ def start_daily_operations(attempts: DataFrame, sink: str, checkpoint: str,
 
     Groups are days and routes, so the state and the complete output stay
     small however many attempts arrive; attempts logged days after their
-    time still update their day.
+    time still update their day.  Each batch is a new version of the sink.
     """
     summary = daily_operations_from(attempts)
-    return start(summary, replace_table(sink), checkpoint, "complete", available_now,
+    return start(summary, lambda batch, batch_id: write_version(batch, sink), checkpoint, "complete", available_now,
                  name="daily_operations")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from concord.functions.dates import calendar_day, timestamp_lit
 from concord.plans import checks
 from concord.plans.suite import Check, run_suite
+from concord.sources.versions import read_batches, write_batch
 from concord.streaming.common import start
 
 
@@ -33,22 +34,20 @@ def append_verdicts(spark: SparkSession, tables_dir: str, table: str,
     """A batch writer: add the batch's daily totals to those that arrived
     before, evaluate the suite and write its report rows.
 
-    Totals (``<table>_totals``) and report rows lie under the batch's own
-    partition, which a re-run overwrites, so no row is counted twice.
+    Totals (``<table>_totals``) and report rows of a batch that is run again
+    count once.
     """
     totals_path = f"{table.rstrip('/')}_totals"
 
-    def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
     def write(batch: DataFrame, batch_id: int) -> None:
+        own = F.lit(batch_id).cast("long").alias("batch_id")
         day = calendar_day("transaction_date").cast("timestamp_ntz").alias("transaction_date")
-        write_batch(batch.groupBy("system", day).agg(F.sum("amount").alias("amount")), totals_path, batch_id)
-        totals = spark.read.parquet(totals_path).filter(F.col("batch_id") <= batch_id)
+        write_batch(batch.groupBy("system", day).agg(F.sum("amount").alias("amount")).select("*", own),
+                    totals_path, batch_id)
+        totals = read_batches(spark, totals_path).filter(F.col("batch_id") <= batch_id)
         report = run_suite(spark, arrived_suite(spark, totals, tables_dir, as_of)).report
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        write_batch(report.withColumn("run_at", timestamp_lit(stamp)), table, batch_id)
+        write_batch(report.select("*", timestamp_lit(stamp).alias("run_at"), own), table, batch_id)
     return write
 
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from concord.plans import (authorizations, checks, customers, inventory, operations, revenue,
-                           transactions)
+from concord.plans import (authorizations, checks, customers, inventory, operations, profiles,
+                           revenue, transactions)
 from concord.sources import systems
 from tests.compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
@@ -37,6 +37,7 @@ CASES = [
      customers.CUSTOMER_PRESENCE_MATRIX_SQL),
     ("multi_system_scan", systems.multi_system_scan, customers.MULTI_SYSTEM_SCAN_SQL),
     ("customer_value_diff", customers.customer_value_diff, customers.CUSTOMER_VALUE_DIFF_SQL),
+    ("system_column_profile", profiles.system_column_profile, profiles.COLUMN_PROFILE_SQL),
     ("filter_low_stock", inventory.filter_low_stock, inventory.FILTER_LOW_STOCK_SQL),
     ("join_composite_key", inventory.join_composite_key, inventory.COMPOSITE_PAIRS_SQL),
     ("join_composite_key_salted", lambda s, d: inventory.join_composite_key(s, d, salt=4),

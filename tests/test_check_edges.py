@@ -12,6 +12,7 @@ from concord.functions.compare import beyond_tolerance, differs, percent_differe
 from concord.operators.counts import counts_long
 from concord.plans import checks, inventory, suite
 from concord.plans.checks import CheckResult, reconcile_counts, reconcile_daily_totals, reconcile_rows
+from concord.sources.versions import read_version
 
 D = Decimal
 T = dt.datetime
@@ -229,7 +230,7 @@ def test_registry_runs_checks_in_order_with_custom_check(spark, sf0001):
     paths = suite.export_details(result, folder)
     assert set(paths) == set(result.details)
     for name, path in paths.items():
-        assert spark.read.parquet(path).count() == result.details[name].count()
+        assert read_version(spark, path).count() == result.details[name].count()
 
 
 def test_empty_side_can_pass(spark):

@@ -13,6 +13,7 @@ from concord.operators.capacity import capacity_parts
 from concord.operators.sequence import position_within
 from concord.plans import outgoing_files as of
 from concord.plans import received_files as rf
+from concord.sources.versions import complete_versions
 from tests.compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -137,7 +138,7 @@ def test_write_orders_lines_and_replaces_on_rerun(spark, sf0001):
         assert types[0] == "01" and types[-1] == "99"
         assert types[1] == "10" and types[2] == "20" and types[-2] == "90"
     # the written files read back as valid records that pass their controls
-    files = of.read_written_files(spark, out)
+    files = of.read_written_files(spark, complete_versions(spark, out)[-1])
     assert rf.parse_records(files).filter("NOT valid").count() == 0
     assert rf.unit_totals(rf.parse_records(files), files).filter("status <> 'PASSED'").count() == 0
 

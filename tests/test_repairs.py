@@ -49,6 +49,32 @@ def test_repeats_in_resent_files(spark, sf001):
     assert expected and {(r.file_name, r.line_no, r.earlier_file, r.earlier_line) for r in found} == expected
 
 
+def test_received_checks_match_a_plain_walk(spark, sf001, odd, tmp_path):
+    for i, folder in enumerate((sf001, odd)):
+        files = read_table(spark, folder, "file_deliveries")
+        routes = {r.routing_number: r.route for r in read_table(spark, folder, "routes").collect()}
+        order = {r.file_name: (r.received_at, r.file_name) for r in files.select("file_name", "received_at").collect()}
+        records = received_files.parse_records(files)
+        units = received_files.unit_totals(records, files).filter("status = 'FAILED'")
+        held, seen, expected = {r.file_name for r in units.collect()}, set(), {}
+        items = records.filter("valid AND record_type = '25'").collect()
+        for r in sorted(items, key=lambda r: (order[r.file_name], r.line_no)):
+            check = tuple(r.fields[2:5])
+            outcome = "held" if r.file_name in held else "repeated" if check in seen else "accepted"
+            if outcome == "accepted" and check[2]:
+                seen.add(check)
+            route = routes.get(check[0] + check[1], "default") if outcome == "accepted" else None
+            expected[r.file_name, r.line_no] = outcome, route
+        path = str(tmp_path / str(i))
+        found = received_files.received_check_processing(spark, folder, path).collect()
+        assert len(found) == len(expected) == len({(r.file_name, r.line_no) for r in found})
+        assert {(r.file_name, r.line_no): (r.outcome, r.route) for r in found} == expected
+        assert {o for o, _ in expected.values()} == {"held", "accepted", "repeated"}
+        accepted = spark.read.parquet(f"{path}/v-*/accepted/to=*").collect()
+        assert Counter(r.route for r in accepted) == Counter(route for o, route in expected.values() if o == "accepted")
+        assert {r.file_name for r in spark.read.parquet(f"{path}/v-*/held").collect()} == held
+
+
 def test_an_answer_that_fails_spoils_only_its_own_check(spark):
     def unreachable():
         raise ConnectionError("no route to host\nsecond line")

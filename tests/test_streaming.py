@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from concord.sources.versions import read_batches, read_version
 from concord.streaming import authorizations, intake, operations, revenue, suite
 from concord.streaming.common import file_stream, run_to_end
 
@@ -82,7 +83,7 @@ def test_operations_stream_equals_batch_summary(spark, sf001):
         os.path.join(landing, "b2"))
     stream = file_stream(spark, landing, src.schema, "parquet", max_files_per_trigger=1)
     run_to_end(operations.start_daily_operations(stream, sink, ck))
-    got = sorted(map(tuple, spark.read.parquet(sink).collect()), key=repr)
+    got = sorted(map(tuple, read_version(spark, sink).collect()), key=repr)
     want = sorted(map(tuple, daily_operations(spark, sf001).collect()), key=repr)
     assert got == want
 
@@ -171,7 +172,7 @@ def test_suite_judges_a_day_split_over_batches_on_its_full_total(spark, sf0001):
         land(spark, [(i, system, 1, day, Decimal(amount), day, None)], LEDGER, landing, f"b{i}")
         stream = file_stream(spark, landing, schema, "parquet", max_files_per_trigger=1)
         run_to_end(suite.start_validation_suite(stream, sf0001, table, ck))
-    rows = spark.read.parquet(table).collect()
+    rows = read_batches(spark, table).collect()
     by_batch = {}
     for row in rows:
         by_batch.setdefault(row.batch_id, {})[row.check_name] = row.validation_status

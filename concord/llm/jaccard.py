@@ -258,7 +258,7 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                              F.xxhash64(text_col).alias("text_key"))
     signed = add_signature(texts, "text").drop("text").checkpoint()
     distinct = (signed.filter("node IS NOT NULL").groupBy("node")
-                      .agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_key")).alias("first"),
+                      .agg(F.count("*").alias("copies"), F.min(F.struct(F.isnull("id"), "id", "text_key")).alias("first"),
                            F.min("tokens").alias("tokens"))
                       .select("node", "copies", F.col("first.id").alias("low"), "first.text_key", "tokens")
                       .checkpoint())
@@ -266,7 +266,8 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     members = families.join(sizes, "component").join(
         distinct.select("node", "copies", F.col("low").alias("id"), "text_key"), "node")
-    wanted = members.join(texts, ["id", "text_key"]).dropDuplicates(["node"])
+    same_row = members["id"].eqNullSafe(texts["id"]) & (members["text_key"] == texts["text_key"])
+    wanted = members.join(texts.select("id", "text_key", "text"), same_row).dropDuplicates(["node"])
     tiles = deal_tiles(wanted, "component", "node", "size", FAMILY_ROWS)
     found = compare_families(tiles.select("tile", "chunk", "alone", "node", "copies", "text"), similarity).checkpoint()
     component = connected_components(found.filter("links = 0").select(F.col("node").alias("a"), F.col("root").alias("b")))

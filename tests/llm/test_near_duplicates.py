@@ -53,6 +53,17 @@ def test_similar_texts_match_brute_force(spark, monkeypatch):
         assert row.class_id == label[row.doc_id] and row.kept == (label[row.doc_id] == row.doc_id)
 
 
+def test_rows_without_id_link_their_class(spark):
+    words = [f"w{i}" for i in range(100)]
+    near, other = " ".join(words), " ".join([*words[:-1], "end"])
+    rows = [(None, near), (7, near), (8, other), (None, other), (None, "alone")]
+    found = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.n_links, r.kept) for r in found) == [
+        (0, 0, 0, False), (0, 7, 3, False), (0, 7, 3, False), (7, 7, 3, True), (8, 7, 3, False)]
+    found = jaccard.join_similar(spark.createDataFrame([(None, near), (8, other)], "doc_id long, text string"))
+    assert {r.n_links for r in found.collect()} == {1}
+
+
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CHUNK_ROWS", 8)
     draw = np.random.default_rng(2)

@@ -48,10 +48,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    classes = join_similar(docs)
-    repeats = classes.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("NOT kept")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each class of near duplicates: the one with the
+    smallest id, or any if none has an id.
+
+    Ids may repeat or be NULL, so every row gets a key of its own.  The keyed
+    rows are written once; keys made anew by each reader could differ.
+    """
+    path = work_folder(spark, "corpus", "keyed", fresh=True)
+    docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_place")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    key = F.struct(F.isnull("_row.doc_id").alias("unnamed"), F.col("_row.doc_id").alias("id"), F.col("_place").alias("place"))
+    repeats = join_similar(keyed.select(key.alias("key"), "_row.text"), "key").filter("NOT kept")
+    return keyed.join(repeats.select("key.place"), F.col("_place") == F.col("place"), "left_anti").select("_row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

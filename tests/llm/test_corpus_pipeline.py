@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from concord.llm.jaccard import join_similar
 from concord.sources.tables import read_table
 
 
@@ -29,11 +30,24 @@ def test_stages_on_odd_documents(spark, odd):
     sizes = [docs.count(), *[kept[name].count() for name in names]]
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] == sizes[-2] > 0.7 * sizes[0]
     assert kept["language"].filter("text IS NULL").isEmpty()
+    classes = join_similar(kept["toxicity"].withColumn("doc_id", F.xxhash64("doc_id", "text")))
+    assert kept["near duplicates"].count() == classes.select("class_id").distinct().count()
     assert kept["segmentation"].filter("NOT lossless").isEmpty()
     for item in read_table(spark, odd, "benchmark").dropna().collect():
         assert kept["decontamination"].filter(F.contains("text", F.lit(item.text))).isEmpty()
 
 
+def test_one_row_of_each_class_stays(spark, sf0001):
+    # Made-up texts: copies that share an id, have none, or differ in one word.
+    words = [[f"{name}{i}" for i in range(100)] for name in "abcd"]
+    a, b, c, d = map(" ".join, words)
+    near = " ".join([*words[0][:-1], "end"])
+    rows = [(1, a), (1, a), (1, a), (None, a), (2, near), (None, b), (None, b), (3, c), (3, d), (3, d), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_per_class(spark, docs, sf0001).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (3, c), (3, d), (4, None)], key=str)
+
+
 def test_stages_on_empty_documents(spark, odd):
     docs = read_table(spark, odd, "documents").limit(0)
     assert all(frame.isEmpty() for frame in run_stages(spark, docs, odd).values())

@@ -1,17 +1,17 @@
-"""Toxicity by the nearest labelled examples under exact TF-IDF cosine.
-
-The terms are those that tell toxic from other labelled texts (chi-squared);
-their document frequencies are counted over the whole corpus.  Labelled
-examples with equal vectors form one entry, and the entries lie in an inverted
-index whose postings are cut into blocks with the largest weight of each term
-in each block.  A text's dot product with any entry of a block can't exceed the
-bound from those weights, so blocks are read in falling order of their bound
-until no unread entry can be among the nearest; the result is exact.  The
-nearest entries vote with weights that fall with distance.
+"""Toxicity by the nearest labelled examples under TF-IDF cosine.
+
+Every word of the examples counts.  Its weight is its inverse document
+frequency over the whole corpus times its association with the label: a long
+text shares most of its words with texts on the same subject, and without the
+second factor these outvote the few words that make it toxic.  A text is
+compared with every example: words that many examples hold by a matrix
+product, all others by an inverted index.  The nearest examples vote with
+weights that fall with distance.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,44 +30,71 @@ from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-BLOCK = 64
+FREQUENT = 0.1     # words in a larger share of the examples go through the matrix product
+TOGETHER = 64      # texts compared at a time
 NEAREST = 8
 SHARPNESS = 8.0    # a vote's weight is exp(-SHARPNESS * (nearest cosine - own cosine))
 PRIOR_VOTES = 0.5  # of the overall share of toxic examples
-MIN_CHI_SQUARED = 20.0
-
-
-def telling_terms(examples: DataFrame, text_col: str, label_col: str, max_terms: int) -> list[str]:
-    """The terms most associated with the label, by the chi-squared statistic."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(r"([\p{L}\p{N}_]+)")))
-    size = examples.agg(F.count("*").alias("n"), F.sum(label_col).alias("pos")).first()
-    n, pos = float(size.n), float(size.pos or 0)
-    if not 0 < pos < n:
-        return []
-    counts = (examples.select(label_col, F.explode(words).alias("term")).groupBy("term")
-                      .agg(F.count("*").cast("double").alias("df"),
-                           F.sum(label_col).cast("double").alias("hits")))
-    gap = F.col("hits") * n - F.col("df") * pos
-    scored = counts.filter(F.col("df").between(3, n - 1)).select(
-        "term", (gap * gap * n / (F.col("df") * (n - F.col("df")) * pos * (n - pos))).alias("chi"))
-    best = scored.filter(F.col("chi") >= MIN_CHI_SQUARED).orderBy(F.desc("chi"), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
-
-
-def term_counts(text: str | None, places: dict[str, int]) -> tuple[tuple[int, ...], tuple[int, ...]]:
+
+
+def example_words(examples: DataFrame, text_col: str, label_col: str) -> pa.Table:
+    """Every word of the examples as ``term``, in order, with the number of
+    examples (``df``) and of toxic ones (``hits``) that hold it."""
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: list(set(WORD.findall(text.lower()))))
+
+    return (in_small_batches(examples).select(label_col, F.explode(words(text_col)).alias("term")).groupBy("term")
+            .agg(F.count("*").alias("df"), F.sum(label_col).alias("hits"))
+            .toArrow().sort_by("term"))
+
+
+def association(df: np.ndarray, hits: np.ndarray, size: int, toxic: int) -> np.ndarray:
+    """How strongly each word goes with the label, from near 0 to 1.
+
+    This is the root of the chi-squared statistic's share of its maximum.  The
+    1 added is what chance alone gives, so no word weighs nothing.
+    """
+    if not 0 < toxic < size:
+        return np.ones(len(df))
+    gap = hits * float(size) - df * float(toxic)
+    spread = df * (size - df) * float(toxic) * (size - toxic)
+    return np.sqrt((1 + gap * gap * size / np.maximum(spread, 1)) / (1 + size))
+
+
+def places_of(terms: Broadcast) -> dict[str, int]:
+    """The place of each term.  Spark's driver holds the terms only as one
+    Arrow array, as a dictionary of them all takes many times its memory."""
+    return {term: i for i, term in enumerate(terms.value.to_pylist())}
+
+
+def term_counts(text: str | None, places: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Which of the terms a whole text holds, in order, and how often."""
-    found = Counter(filter(None.__ne__, map(places.get, WORD.findall((text or "").lower()))))
-    order = tuple(sorted(found))
-    return order, tuple(found[i] for i in order)
+    found = Counter(map(places.get, WORD.findall((text or "").lower())))
+    found.pop(None, None)
+    terms = np.fromiter(found.keys(), np.int32, len(found))
+    order = np.argsort(terms)
+    return terms[order], np.fromiter(found.values(), np.int32, len(found))[order]
 
 
-def add_terms(documents: DataFrame, text_col: str, places: dict[str, int]) -> DataFrame:
-    """``documents`` with ``_found``, the terms and counts of each text."""
-    @F.pandas_udf("terms array<int>, counts array<int>")
-    def count(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([term_counts(text, places) for text in texts], columns=["terms", "counts"])
+def document_frequency(documents: DataFrame, text_col: str, terms: Broadcast) -> np.ndarray:
+    """In how many documents each term occurs; every task adds up its own."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places = places_of(terms)
+        total = np.zeros(len(places), dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                found = set(map(places.get, WORD.findall((text or "").lower())))
+                found.discard(None)
+                total[np.fromiter(found, np.int64, len(found))] += 1
+        held = np.flatnonzero(total)
+        yield pd.DataFrame({"term": held, "df": total[held]})
 
-    return in_small_batches(documents).withColumn("_found", count(F.col(text_col)))
+    texts = in_small_batches(documents).select(F.col(text_col).alias("text"))
+    found = texts.mapInPandas(count, "term bigint, df bigint").groupBy("term").agg(F.sum("df").alias("df")).toArrow()
+    frequency = np.zeros(len(terms.value))
+    frequency[found["term"].to_numpy()] = found["df"].to_numpy()
+    return frequency
 
 
 def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -74,125 +103,147 @@ def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.nd
 
 
 @dataclass
-class BlockMaxIndex:
-    """Distinct example vectors with their votes, as postings per block.
+class ExampleIndex:
+    """Distinct example vectors with their votes.
 
-    ``bounds[term, block]`` is the largest weight of the term in the block.
-    ``postings[block][term]`` holds entries and weights.
+    ``row[term]`` is the term's row in ``matrix`` (terms by entries), or -1 if
+    its entries and weights lie in ``entries`` and ``weights`` from
+    ``starts[term]`` to ``starts[term + 1]``.
     """
 
     idf: np.ndarray
     votes: np.ndarray     # examples per entry
     toxic: np.ndarray     # toxic examples per entry
     example: list         # one example id per entry
-    bounds: np.ndarray
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
+    row: np.ndarray
+    matrix: np.ndarray
+    starts: np.ndarray
+    entries: np.ndarray
+    weights: np.ndarray
     base: tuple[float, float]  # examples, and toxic ones, without any term
 
     @classmethod
-    def build(cls, examples: list[tuple], idf: np.ndarray) -> BlockMaxIndex:
+    def build(cls, examples: list[tuple], idf: np.ndarray) -> ExampleIndex:
         """``examples``: (id, terms, counts, label) rows."""
-        entries: dict[tuple, list] = {}
+        held: dict[bytes, list] = {}
         base = [0.0, 0.0]
         for key, terms, counts, label in examples:
-            held = base
-            if terms:
-                held = entries.setdefault((tuple(terms), tuple(counts)), [0.0, 0.0, key])
-            held[0] += 1
-            held[1] += label
-        order = sorted(entries)  # equal leading terms lie together, which keeps bounds tight
-        bounds = np.zeros((len(idf), -(-len(order) // BLOCK)))
-        postings: list[dict] = []
-        for start in range(0, len(order), BLOCK):
-            lists: dict[int, tuple[list, list]] = {}
-            for entry, (terms, counts) in enumerate(order[start:start + BLOCK]):
-                for term, weight in zip(terms, unit_vector(np.array(terms), np.array(counts), idf)):
-                    held = lists.setdefault(term, ([], []))
-                    held[0].append(entry)
-                    held[1].append(weight)
-            postings.append({term: (np.array(e), np.array(w)) for term, (e, w) in lists.items()})
-            for term, (_, weights) in lists.items():
-                bounds[term, start // BLOCK] = max(weights)
-        held = [entries[key] for key in order]
-        return cls(idf, np.array([h[0] for h in held]), np.array([h[1] for h in held]),
-                   [h[2] for h in held], bounds, postings, tuple(base))
+            votes = base
+            if len(terms):
+                terms, counts = np.asarray(terms, dtype=np.int32), np.asarray(counts, dtype=np.int32)
+                digest = hashlib.blake2b(terms.tobytes() + counts.tobytes()).digest()
+                votes = held.setdefault(digest, [0.0, 0.0, key, terms, counts])
+            votes[0] += 1
+            votes[1] += label
+        found = list(held.values())
+        none = [np.zeros(0, dtype=np.int32)]
+        term = np.concatenate([f[3] for f in found] or none)
+        entry = np.repeat(np.arange(len(found), dtype=np.int32), [len(f[3]) for f in found])
+        weight = np.concatenate([unit_vector(f[3], f[4], idf).astype(np.float32) for f in found] or none)
+        sizes = np.bincount(term, minlength=len(idf))
+        frequent = np.flatnonzero(sizes > FREQUENT * len(found))
+        row = np.full(len(idf), -1, dtype=np.int32)
+        row[frequent] = np.arange(len(frequent))
+        matrix = np.zeros((len(frequent), len(found)), dtype=np.float32)
+        dense = row[term] >= 0
+        matrix[row[term[dense]], entry[dense]] = weight[dense]
+        sizes[frequent] = 0
+        order = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        return cls(idf, np.array([f[0] for f in found]), np.array([f[1] for f in found]), [f[2] for f in found],
+                   row, matrix, np.concatenate(([0], np.cumsum(sizes))), entry[order], weight[order], tuple(base))
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEAREST) -> list[tuple[float, int]]:
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each text, given as terms and counts, with each entry."""
+        queries = [unit_vector(terms, counts, self.idf) for terms, counts in texts]
+        dense = np.zeros((len(texts), len(self.matrix)), dtype=np.float32)
+        for i, ((terms, _), query) in enumerate(zip(texts, queries)):
+            row = self.row[terms]
+            dense[i, row[row >= 0]] = query[row >= 0]
+        scores = dense @ self.matrix
+        for i, ((terms, _), query) in enumerate(zip(texts, queries)):
+            start, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+            places = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+            scores[i] += np.bincount(self.entries[places], self.weights[places] * np.repeat(query, size), scores.shape[1])
+        return scores
+
+    def best(self, scores: np.ndarray, k: int = NEAREST) -> list[tuple[float, int]]:
         """The ``k`` entries of highest cosine as (cosine, entry); ties go to
         the lower entry."""
-        query = unit_vector(terms, counts, self.idf)
-        limits = query @ self.bounds[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-limits, kind="stable"):
-            if limits[block] <= 0 or len(best) == k and limits[block] < best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), query):
-                if term in self.postings[block]:
-                    entries, weights = self.postings[block][term]
-                    scores[entries] += weight * weights
-            found = np.flatnonzero(scores > (best[-1][0] - 1e-12 if len(best) == k else 0))
-            best += [(float(scores[i]), int(block) * BLOCK + int(i)) for i in found]
-            best = sorted(best, key=lambda x: (-round(x[0], 12), x[1]))[:k]
-        return best
-
-    def vote(self, terms, counts) -> tuple[float, list]:
-        """The share of toxic votes, and the ids of the nearest examples."""
+        least = np.partition(scores, -k)[-k] - 1e-6 if len(scores) > k else 0
+        found = np.flatnonzero(scores >= max(least, 1e-9))
+        return sorted(((float(scores[i]), int(i)) for i in found), key=lambda x: (-round(x[0], 6), x[1]))[:k]
+
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEAREST) -> list[tuple[float, int]]:
+        return self.best(self.cosines([(terms, counts)])[0], k)
+
+    def vote(self, near: list[tuple[float, int]]) -> tuple[float, list]:
+        """The share of toxic votes, and the ids of the nearest examples; a
+        text near none goes with the examples without any term."""
         examples = self.votes.sum() + self.base[0]
         prior = (self.toxic.sum() + self.base[1]) / examples if examples else 0.0
-        if not len(terms):
-            votes, toxic, ids = self.base[0], self.base[1], []
-        else:
-            near = self.nearest(np.asarray(terms), np.asarray(counts))
-            entries = np.array([entry for _, entry in near], dtype=int)
+        votes, toxic, ids = *self.base, []
+        if near:
+            entries = np.array([entry for _, entry in near])
             cosines = np.array([cosine for cosine, _ in near])
-            weights = np.exp(SHARPNESS * (cosines - cosines[:1]))
+            weights = np.exp(SHARPNESS * (cosines - cosines[0]))
             votes, toxic = weights @ self.votes[entries], weights @ self.toxic[entries]
             ids = [self.example[entry] for entry in entries[:3]]
         return float(toxic + PRIOR_VOTES * prior) / (float(votes) + PRIOR_VOTES), ids
 
+    def judge(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list]]:
+        """The vote on each text, given as terms and counts."""
+        known = [i for i, (terms, _) in enumerate(texts) if len(terms)]
+        near: list[list] = [[] for _ in texts]
+        for i, scores in zip(known, self.cosines([texts[i] for i in known]) if known else []):
+            near[i] = self.best(scores)
+        return list(map(self.vote, near))
+
 
 def score_toxicity(documents: DataFrame, examples: DataFrame, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic", max_terms: int = 1_000) -> DataFrame:
+                   text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``evidence``
     (ids of up to three nearest examples) to every document.
 
     ``examples`` is a bounded table of labelled texts.  Texts that are NULL,
-    empty or without any telling term get the share of toxic examples among
-    those without one; with no examples at all the score is 0.  Columns of
-    these names are replaced; other columns and all rows stay.
+    empty or share no word with any example get the share of toxic examples
+    among those without a word; with no examples at all the score is 0.
+    Columns of these names are replaced; other columns and all rows stay.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    context = documents.sparkSession.sparkContext
     examples = examples.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
                                F.col(label_col).cast("int").alias("_label")).dropna().checkpoint()
-    terms = telling_terms(examples, "_text", "_label", max_terms)
-    places = {term: i for i, term in enumerate(terms)}
-    size, frequency = documents.count(), np.zeros(len(terms))
-    if terms:
-        held = add_terms(documents, text_col, places).select(F.explode("_found.terms").alias("term"))
-        for row in held.groupBy("term").count().collect():
-            frequency[row.term] = row["count"]
-    idf = np.log((1 + size) / (1 + frequency)) + 1
-    labelled = add_terms(examples, "_text", places).select("_id", "_found.terms", "_found.counts", "_label")
-    index = BlockMaxIndex.build(sorted(map(tuple, labelled.collect())), idf)
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    words = example_words(examples, "_text", "_label")
+    terms = context.broadcast(words["term"].combine_chunks())
+
+    @F.pandas_udf("terms binary, counts binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        places = places_of(terms)
+        for texts in batches:
+            yield pd.DataFrame([[part.tobytes() for part in term_counts(text, places)] for text in texts],
+                               columns=["terms", "counts"])
+
+    packed = examples.select("_id", "_label", pack("_text").alias("_found")).collect()
+    labelled = [(row._id, *(np.frombuffer(part, dtype=np.int32) for part in row._found), row._label)
+                for row in sorted(packed, key=lambda row: (row._id, row._label, row._found))]
+    weights = np.zeros(0)
+    if words.num_rows:
+        idf = np.log((1 + documents.count()) / (1 + document_frequency(documents, text_col, terms))) + 1
+        weights = idf * association(words["df"].to_numpy().astype(float), words["hits"].to_numpy().astype(float),
+                                    len(labelled), sum(row[3] for row in labelled))
+    shared = context.broadcast(ExampleIndex.build(labelled, weights))
     id_type = examples.schema["_id"].dataType.simpleString()
 
     @F.pandas_udf(f"score double, evidence array<{id_type}>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[tuple, tuple] = {}
+        places = places_of(terms)
         for texts in batches:
             rows = []
-            for text in texts:
-                key = term_counts(text, places)
-                if key not in known:
-                    if len(known) > 20_000:
-                        known.clear()
-                    known[key] = shared.value.vote(*key)
-                rows.append(known[key])
+            for start in range(0, len(texts), TOGETHER):
+                rows += shared.value.judge([term_counts(text, places) for text in texts.iloc[start:start + TOGETHER]])
             yield pd.DataFrame(rows, columns=["score", "evidence"])
 
-    scored = documents.withColumn("_scored", score(F.col(text_col)))
+    scored = in_small_batches(documents).withColumn("_scored", score(F.col(text_col)))
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("score", "predicted", "evidence")]
     return scored.select(*kept, "_scored.score", (F.col("_scored.score") >= 0.5).cast("int").alias("predicted"),
                          "_scored.evidence")

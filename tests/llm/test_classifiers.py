@@ -53,7 +53,7 @@ def test_nearest_examples_are_exact():
     for i in range(700):
         terms = np.sort(draw.choice(40, draw.integers(0, 6), replace=False))
         rows.append((i, terms.tolist(), draw.integers(1, 4, len(terms)).tolist(), int(i % 3 == 0)))
-    index = toxicity.BlockMaxIndex.build(rows, idf)
+    index = toxicity.ExampleIndex.build(rows, idf)
     vectors = np.zeros((len(index.example), 40))
     for entry, i in enumerate(index.example):
         vectors[entry, rows[i][1]] = toxicity.unit_vector(np.array(rows[i][1]), np.array(rows[i][2]), idf)
@@ -66,6 +66,16 @@ def test_nearest_examples_are_exact():
             assert np.allclose([cosine for cosine, _ in near], expected)
 
 
+def test_rare_words_of_few_examples_count(spark):
+    # Made-up texts; "zark" and "blip" stand for insults, each in one example.
+    rows = [(1, "you zark", 1), (2, "you blip", 1), *((i, f"you w{i}", 0) for i in range(3, 12))]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts = spark.createDataFrame([(20, "a zark and blip"), (21, "w5 and w7")], "doc_id long, text string")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(texts, examples).collect()}
+    assert (found[20].predicted, found[21].predicted) == (1, 0)
+    assert sorted(found[20].evidence) == [1, 2] and sorted(found[21].evidence) == [5, 7]
+
+
 def test_toxicity_without_examples(spark):
     texts = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")

@@ -98,10 +98,12 @@ def runs_needed(recall: float, depth: int = DEPTH) -> int:
     """Runs after which a pair at the threshold has met with ``recall``.
 
     Such a pair shares one picked token per node on average, so it stays
-    together for another level with probability 1 - exp(-p).
+    together for another level with probability 1 - exp(-p).  In buckets that
+    stay large it passes ``depth`` splits: one at the root and one after every
+    level but the last.
     """
     meets = 1.0
-    for _ in range(depth - 1):
+    for _ in range(depth):
         meets = 1 - math.exp(-meets)
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 

@@ -53,6 +53,26 @@ def test_similar_texts_match_brute_force(spark, monkeypatch):
         assert row.class_id == label[row.doc_id] and row.kept == (label[row.doc_id] == row.doc_id)
 
 
+def test_pairs_in_large_buckets_meet():
+    draw = np.random.default_rng(8)
+    pairs = 6000
+    left = draw.integers(0, 1 << 32, (pairs, jaccard.TOKENS), dtype=np.uint32)
+    other = draw.integers(0, 1 << 32, left.shape, dtype=np.uint32)
+    right = np.where(draw.random(left.shape) < 0.8, left, other)
+    met = np.zeros(pairs, dtype=bool)
+    for root in jaccard.mix(np.arange(1, jaccard.runs_needed(0.99) + 1, dtype=np.uint64)):
+        pair, node = np.arange(pairs), np.full(pairs, root)
+        for _ in range(jaccard.DEPTH):  # no bucket is small enough to be compared before the last level
+            sides = []
+            for tokens in (left, right):
+                row, child = jaccard.choose_paths(node, tokens[pair], 0.8)
+                sides.append(np.rec.fromarrays([pair[row], child]))
+            shared = np.intersect1d(*sides)
+            pair, node = shared["f0"], shared["f1"]
+        met[pair] = True
+    assert met.mean() > 0.985
+
+
 def test_rows_without_id_link_their_class(spark):
     words = [f"w{i}" for i in range(100)]
     near, other = " ".join(words), " ".join([*words[:-1], "end"])

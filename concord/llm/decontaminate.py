@@ -5,6 +5,7 @@ into k + 1 pieces, at least one piece of the item must then appear unchanged
 (the pigeonhole principle).  One automaton finds all pieces of all items in a
 single pass over a text, and Myers' bit-parallel algorithm computes the edit
 distance around the hits.  Case, punctuation and white space don't count.
+An item too short for an edit must appear unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from concord.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 CHARS_PER_EDIT = 20
-MIN_CHARS = 20
+# Thai to Khmer, kana and Han: scripts that put no space between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCK_CHARS = 2_000_000
 
 
@@ -34,6 +36,11 @@ def plain(text: str | None) -> str:
     return " ".join(WORD.findall(text or "")).lower()
 
 
+def is_border(text: str, at: int) -> bool:
+    """Whether a word may end or begin before the character at ``at``."""
+    return at in (0, len(text)) or " " in text[at - 1:at + 1] or bool(UNSPACED.search(text[at - 1:at + 1]))
+
+
 class Passage:
     """An item ready to be searched: its pieces and its Myers bit masks."""
 
@@ -117,6 +124,9 @@ class PassageFinder:
                 starts[i].add(last - size + 1 - offset)
         found = []
         for i, expected in sorted(starts.items()):
+            if not self.passages[i].budget:
+                size = self.passages[i].size
+                expected = [at for at in expected if is_border(words, at) and is_border(words, at + size)]
             if match := self.passages[i].locate(words, list(expected)):
                 distance, start, end = match
                 spans = [m.span() for m in WORD.finditer(text)]
@@ -146,13 +156,17 @@ def add_passages(documents: DataFrame, items: DataFrame, text_col: str = "text",
     distance and position.
 
     Items are searched in blocks of about ``block_chars`` characters, so a
-    large benchmark costs more passes, never more memory.  Items that are NULL
-    or have fewer than 20 characters of words identify nothing and are never
-    found.  A NULL or empty text holds no passage.  ``out`` replaces a column
-    of that name; all rows and other columns stay.
+    large benchmark costs more passes, never more memory.  Items under 20
+    characters are found where they stand unchanged as whole words.  An item
+    without an id is found under NULL, unless its text also has an id; a text
+    that is NULL or has no words is never found.  A NULL or empty document
+    holds no passage.  ``out`` replaces a column of that name; all rows and
+    other columns stay.
     """
     words = F.length(F.regexp_replace(item_text, r"(?U)\W+", " "))
-    usable = items.select(F.col(item_id).alias("key"), F.col(item_text).alias("text")).dropna()
+    usable = items.select(F.col(item_id).alias("key"), F.col(item_text).alias("text")).dropna(subset=["text"])
+    named = usable.filter("key IS NOT NULL")
+    usable = named.unionByName(usable.filter("key IS NULL").join(named.select("text"), "text", "left_anti"))
     chars = items.agg(F.sum(words)).first()[0] or 0
     blocks = max(1, -(-int(chars) // block_chars))
     kind = items.schema[item_id].dataType.simpleString()
@@ -161,8 +175,9 @@ def add_passages(documents: DataFrame, items: DataFrame, text_col: str = "text",
     result = in_small_batches(documents).withColumn(out, F.array().cast(found))
     for block in range(blocks):
         part = usable.filter(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).distinct().collect()
-        texts = sorted((row.key, plain(row.text)) for row in part)
-        shared = spark.sparkContext.broadcast([(key, text) for key, text in texts if len(text) >= MIN_CHARS])
+        texts = [(row.key, plain(row.text)) for row in part]
+        texts.sort(key=lambda item: (item[0] is None, item[1] if item[0] is None else item))
+        shared = spark.sparkContext.broadcast([(key, text) for key, text in texts if text])
         if not shared.value:
             continue
 

@@ -45,6 +45,15 @@ def test_passages_in_blocks(spark):
     assert all(r.id in {p.item for p in r.passages if p.distance == 0} for r in found)
 
 
+def test_short_items_and_items_without_id(spark):
+    items = spark.createDataFrame([(1, "Who is he?"), (2, "日本の首都"), (None, "which river runs through the old town"),
+                                   (None, "name it"), (5, "?!"), (6, None)], "item_id int, text string")
+    rows = [("so, who is he", [1]), ("who is held", []), ("who was he", []), ("問題は日本の首都です", [2]),
+            ("Which river runs through the old towns", [None]), ("rename it", []), ("name it", [None]), ("?!", []), (None, [])]
+    found = decontaminate.add_passages(spark.createDataFrame([(text,) for text, _ in rows], "text string"), items)
+    assert {r.text: [p.item for p in r.passages] for r in found.collect()} == dict(rows)
+
+
 def test_urls_match_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         got = rows_of_spark(url_filter.page_verdicts(spark, folder).dropDuplicates(["page_id", "host", "path"]))

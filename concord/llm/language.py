@@ -138,11 +138,14 @@ def train_network(texts: list[str], languages: list[str], epochs: int = 4, rate:
 def fit_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", max_documents: int = 2_000) -> ByteNetwork | None:
     """Train on at most ``max_documents`` of the labelled texts that have a
-    letter, in the order of a hash of their id; None if there are none."""
+    letter, in the order of a hash of their id; None if there are none.  Of
+    rows that share an id, one takes part."""
     labelled = documents.select(id_col, text_col, lang_col).dropna().filter(has_letter(text_col))
-    keys = bounded_sample(labelled.select(id_col), id_col, max_documents).distinct()
-    rows = labelled.join(F.broadcast(keys), id_col).orderBy(id_col, text_col, lang_col).collect()
-    return train_network([row[text_col] for row in rows], [row[lang_col] for row in rows]) if rows else None
+    keys = bounded_sample(labelled.select(id_col).distinct(), id_col, max_documents)
+    rows = (labelled.join(F.broadcast(keys), id_col).groupBy(id_col)
+                    .agg(F.min(F.struct(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))).alias("first"))
+                    .orderBy(id_col).select("first.*").collect())
+    return train_network([row.text for row in rows], [row.lang for row in rows]) if rows else None
 
 
 def has_letter(text_col: str):

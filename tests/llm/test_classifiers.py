@@ -30,6 +30,17 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.predict_language(texts, None).collect()} == {"und"}
 
 
+def test_language_sample_takes_one_text_an_id(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "train_network", lambda texts, languages: seen.append(texts))
+    rows = [(1, f"text {i}", "de") for i in range(200)] + [(i, f"mot {i}", "fr") for i in range(2, 40)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    language.fit_languages(documents)
+    language.fit_languages(documents, max_documents=10)
+    assert sorted(seen[0]) == sorted(["text 0", *(f"mot {i}" for i in range(2, 40))])
+    assert 1 < len(seen[1]) <= 10
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Made-up texts; "zark" and "blip" stand for insults.
     draw = np.random.default_rng(1)

@@ -13,7 +13,10 @@ Each module holds one operator on DataFrames and a thin job of
     url_filter     URL rules behind a blocked Bloom filter
     quality        ordinal regression on graded ratings
     sharding       hierarchical weighted hash tree
+    chat           chat templates proved by reading back
+    turns          cheapest repair of the structure of conversations
+    negatives      hard negatives by vertical scans of embeddings
 
-``batches``, ``components``, ``grouped`` and ``sampling`` hold what several of
+``batches``, ``components``, ``grouped``, ``ordered`` and ``sampling`` hold what several of
 them share.
 """

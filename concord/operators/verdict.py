@@ -26,9 +26,14 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 class CheckResult(NamedTuple):
-    """A check's one-row summary and its discrepancy rows (lazy frames)."""
+    """A check's one-row summary and its discrepancy rows (lazy frames).
+
+    ``record`` is what to store of the discrepancies where the rows themselves
+    could be far more than the table has: they can be formed from it again.
+    """
     summary: DataFrame
     details: DataFrame | None = None
+    record: DataFrame | None = None
 
 
 def status_message(n: Column, fail_template: str, pass_message: str) -> tuple[Column, Column]:

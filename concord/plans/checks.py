@@ -28,6 +28,7 @@ from concord.operators.counts import counts_wide, distinct_count_of
 from concord.operators.totals import paired_daily_totals
 from concord.operators.verdict import (ERROR, FAILED, PASSED, SUMMARY_SCHEMA, CheckResult,
                                        error_text, status_message, verdict)
+from concord.session import ensure_checkpoint_dir
 from concord.sources.systems import KNOWN_SYSTEMS, check_system_names
 from concord.sources.tables import read_table
 
@@ -49,6 +50,14 @@ def suffix_for(system: str) -> str:
     return "_" + SHORT_NAMES.get(system, system)
 
 
+def written_once(df: DataFrame, once: bool) -> DataFrame:
+    """``df``, checkpointed if several results are to be made from it."""
+    if not once:
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 # --------------------------------------------------------------------------
 # customer counts
 
@@ -87,9 +96,9 @@ def recent_customers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def customer_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                   systems: Sequence[str] = KNOWN_SYSTEMS) -> CheckResult:
+                   systems: Sequence[str] = KNOWN_SYSTEMS, once: bool = False) -> CheckResult:
     recent = recent_customers(spark, tables_dir, as_of, 1, systems)
-    return reconcile_counts(recent.select("system"), list(systems))
+    return judge_counts(written_once(counts_wide(recent.select("system"), list(systems), "system"), once), systems)
 
 
 # --------------------------------------------------------------------------
@@ -100,22 +109,23 @@ def reconcile_daily_totals(df: DataFrame, base: str, other: str, as_of=DEFAULT_A
                            days: int | None = 7, pct=1, side: str = "system",
                            ts: str = "transaction_date", amount: str = "amount",
                            value_name: str = "daily_revenue",
-                           on_empty: str = "error") -> CheckResult:
+                           on_empty: str = "error", once: bool = False) -> CheckResult:
     """Recent daily totals of ``other`` must be within ``pct`` % of ``base``.
 
     Rows at or after midnight of ``as_of - days`` are kept (no upper bound,
     so ``days`` = 7 spans eight dates plus any future-dated rows); with
     ``days`` None every row counts.  Days on one side only are not
     compared.  Either side without rows gives ERROR, or with ``on_empty``
-    "pass" an empty comparison that passes.
+    "pass" an empty comparison that passes.  With ``once`` the totals are
+    written first, so that summary and details share one pass over ``df``.
     """
     recent = df.filter(F.col(ts) >= midnight_days_back(as_of, days)) if days is not None else df
     window = ""
     if days is not None:
         since = to_pydate(as_of) - dt.timedelta(days=days)
         window = f" at or after {since.isoformat()} 00:00:00"
-    return judge_daily_totals(paired_daily_totals(recent, base, other, side, ts, amount), base, other, pct,
-                              value_name, on_empty, window)
+    totals = written_once(paired_daily_totals(recent, base, other, side, ts, amount), once)
+    return judge_daily_totals(totals, base, other, pct, value_name, on_empty, window)
 
 
 def judge_daily_totals(daily: DataFrame, base: str, other: str, pct=1, value_name: str = "daily_revenue",
@@ -159,11 +169,11 @@ def judge_daily_totals(daily: DataFrame, base: str, other: str, pct=1, value_nam
 
 def revenue_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                   baseline: str = "postgres", other: str = "snowflake", pct=1,
-                  days: int = 7) -> CheckResult:
+                  days: int = 7, once: bool = False) -> CheckResult:
     check_system_names([baseline, other])
     ledger = read_table(spark, tables_dir, "ledger_entries").select(
         "system", "transaction_date", "amount")
-    return reconcile_daily_totals(ledger, baseline, other, as_of, days, pct)
+    return reconcile_daily_totals(ledger, baseline, other, as_of, days, pct, once=once)
 
 
 # --------------------------------------------------------------------------
@@ -187,19 +197,26 @@ def pair_counts(tagged: DataFrame, keys: Sequence[str], value: str, left: str, r
     NULL value never equals anything, so such pairs count as mismatched.
     Columns: ``rows_left, rows_right, pairs, mismatched``.
     """
-    is_l = F.col(side) == F.lit(left)
-    is_r = F.col(side) == F.lit(right)
-    by_value = (tagged.filter(F.col(side).isin(left, right))
-                      .groupBy(*keys, value)
-                      .agg(F.count_if(is_l).alias("cl"), F.count_if(is_r).alias("cr")))
+    rows = tagged.filter(F.col(side).isin(left, right)).withColumn("copies", F.lit(1))
+    return added_up(pairs_per_key(rows, keys, value, left, right, side))
+
+
+def added_up(per_key: DataFrame) -> DataFrame:
+    return per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                         for c in ("rows_left", "rows_right", "pairs", "mismatched")])
+
+
+def pairs_per_key(rows: DataFrame, keys: Sequence[str], value: str, left: str, right: str,
+                  side: str = "system") -> DataFrame:
+    """The counts of ``pair_counts`` for each key; a row of ``rows`` stands for
+    ``copies`` rows."""
+    held = {s: F.coalesce(F.sum(F.when(F.col(side) == s, F.col("copies"))), F.lit(0)) for s in (left, right)}
+    by_value = rows.groupBy(*keys, value).agg(held[left].alias("cl"), held[right].alias("cr"))
     same = F.when(F.col(value).isNotNull(), F.col("cl") * F.col("cr")).otherwise(F.lit(0))
-    by_key = by_value.groupBy(*keys).agg(F.sum("cl").alias("nl"), F.sum("cr").alias("nr"),
-                                         F.sum(same).alias("eq"))
-    return by_key.agg(
-        F.coalesce(F.sum("nl"), F.lit(0)).alias("rows_left"),
-        F.coalesce(F.sum("nr"), F.lit(0)).alias("rows_right"),
-        F.coalesce(F.sum(F.col("nl") * F.col("nr")), F.lit(0)).alias("pairs"),
-        F.coalesce(F.sum(F.col("nl") * F.col("nr") - F.col("eq")), F.lit(0)).alias("mismatched"))
+    by_key = by_value.groupBy(*keys).agg(F.sum("cl").alias("rows_left"), F.sum("cr").alias("rows_right"),
+                                         F.sum(same).alias("equal"))
+    pairs = F.col("rows_left") * F.col("rows_right")
+    return by_key.select(*keys, "rows_left", "rows_right", pairs.alias("pairs"), (pairs - F.col("equal")).alias("mismatched"))
 
 
 INVENTORY_KEYS = ("product_id", "product_name")
@@ -210,7 +227,7 @@ def reconcile_rows(df: DataFrame, left: str, right: str, keys: Sequence[str] = I
                    side: str = "system", error_prefix: str = INVENTORY_ERROR_PREFIX,
                    fail_template: str = INVENTORY_FAIL,
                    pass_message: str = INVENTORY_PASS, on_empty: str = "error",
-                   salt: int = 1) -> CheckResult:
+                   salt: int = 1, once: bool = False) -> CheckResult:
     """Rows of two systems paired on ``keys`` must agree on ``value``.
 
     Every matching pair counts (repeated keys multiply); ``carry`` columns
@@ -218,11 +235,19 @@ def reconcile_rows(df: DataFrame, left: str, right: str, keys: Sequence[str] = I
     rows gives ERROR, or with ``on_empty`` "pass" an empty comparison.
     ``salt`` spreads the pairing of each key over that many tasks (see
     ``operators.align``).
+
+    The record holds the distinct rows of every key with a discrepancy and how
+    many ``copies`` of each there are, so its size follows the table's and not
+    the number of pairs; ``discrepancies_of_record`` forms the pairs.  With
+    ``once`` the distinct rows are written first and serve all three results.
     """
     if on_empty not in ("error", "pass"):
         raise ValueError("on_empty must be 'error' or 'pass'")
     keys = list(keys)
-    counts = pair_counts(df.select(*keys, value, side), keys, value, left, right, side)
+    cols = [*keys, value, *carry]
+    rows = written_once(df.filter(F.col(side).isin(left, right)).groupBy(side, *cols).agg(F.count("*").alias("copies")), once)
+    per_key = pairs_per_key(rows, keys, value, left, right, side)
+    counts = added_up(per_key) if once else pair_counts(df.select(*keys, value, side), keys, value, left, right, side)
     is_error = (((F.col("rows_left") == 0) | (F.col("rows_right") == 0)) if on_empty == "error"
                 else F.lit(False))
     empty_side = F.when(F.col("rows_left") == 0, F.lit(left)).otherwise(F.lit(right))
@@ -234,21 +259,30 @@ def reconcile_rows(df: DataFrame, left: str, right: str, keys: Sequence[str] = I
         F.when(~is_error, F.col("pairs")).cast("long").alias("compared_count"),
         F.when(~is_error, F.col("mismatched")).cast("long").alias("discrepancy_count"))
     lsuf, rsuf = suffix_for(left), suffix_for(right)
-    cols = [*keys, value, *carry]
     pairs = align(df.filter(F.col(side) == left).select(*cols),
                   df.filter(F.col(side) == right).select(*cols), keys, (lsuf, rsuf), salt=salt)
     details = pairs.filter(differs(value + lsuf, value + rsuf)).select(
         *keys, value + lsuf, *[c + lsuf for c in carry], value + rsuf, *[c + rsuf for c in carry])
-    return CheckResult(summary, details)
+    differing = per_key.filter("mismatched > 0").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    record = rows.join(differing, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
+    return CheckResult(summary, details, record)
+
+
+def discrepancies_of_record(record: DataFrame, left: str = "postgres", right: str = "oracle",
+                            keys: Sequence[str] = INVENTORY_KEYS, value: str = "current_stock",
+                            carry: Sequence[str] = ("last_updated",), side: str = "system") -> DataFrame:
+    """The discrepancy rows of ``reconcile_rows``, formed from its record."""
+    rows = record.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return reconcile_rows(rows, left, right, keys, value, carry, side).details
 
 
 def inventory_check(spark: SparkSession, tables_dir: str, left: str = "postgres",
-                    right: str = "oracle") -> CheckResult:
+                    right: str = "oracle", once: bool = False) -> CheckResult:
     check_system_names([left, right])
     stock = read_table(spark, tables_dir, "stock_snapshots")
     low = below_threshold(stock.filter(F.col("system").isin(left, right)))
     return reconcile_rows(low.select("system", *INVENTORY_KEYS, "current_stock", "last_updated"),
-                          left, right)
+                          left, right, once=once)
 
 
 # --------------------------------------------------------------------------

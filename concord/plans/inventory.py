@@ -16,7 +16,7 @@ from concord.plans.checks import (INVENTORY_FAIL, INVENTORY_KEYS, INVENTORY_PASS
                                   inventory_check, pair_counts)
 from concord.session import output_folder
 from concord.sources.tables import read_table
-from concord.sources.versions import read_version, write_version
+from concord.sources.versions import read_version, replace_table, write_version
 
 SNAPSHOT_KEYS = ("system", "product_id")
 SNAPSHOT_TIES = ("current_stock", "reorder_point", "product_name")
@@ -169,11 +169,11 @@ def inventory_value_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discrepancy_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the inventory discrepancies to a folder and read them back.
 
-    Every run adds a version, so former exports stay; an empty result still
-    reads back with its six columns.
+    A later run replaces the folder's rows; an empty result still reads back
+    with its six columns.
     """
     path = output_path or output_folder(spark, "inventory_discrepancies", tables_dir)
-    return write_version(inventory_check(spark, tables_dir).details, path)
+    return replace_table(inventory_check(spark, tables_dir).details, path)
 
 
 def stock_history_gaps(spark: SparkSession, tables_dir: str, base: str = "postgres",

@@ -19,7 +19,7 @@ from concord.operators.capacity import capacity_parts
 from concord.operators.sequence import position_within
 from concord.session import output_folder, work_folder
 from concord.sources.tables import read_table
-from concord.sources.versions import new_version
+from concord.sources.versions import folder_to_place, new_version, place
 
 DEFAULT_CREATED = dt.datetime(2026, 10, 1, 6, 0, 0)
 ITEM_COLUMNS = ("item_id", "file_id", "letter_no", "bundle_id", "dest_routing", "origin_routing",
@@ -227,15 +227,23 @@ def cash_letter_write(spark: SparkSession, tables_dir: str, output_path: str | N
                       created: dt.datetime = DEFAULT_CREATED) -> DataFrame:
     """Write one ordered text file per file id and return its lines.
 
-    Files go to ``<version>/file_id=<id>/``, a new version on every run, below
-    ``output_path`` (by default a folder per input below the checkpoint root).
-    Each file is written by one task, in line order, every line ending in a
-    newline.  The returned lines are read back from the files.
+    The file of an id lies in ``<output_path>/file_id=<id>/`` (by default a
+    folder per input below the checkpoint root) and replaces the one that an
+    earlier run wrote there; files of other ids stay.  Each file is written by
+    one task, in line order, every line ending in a newline.  The returned
+    lines are read back from the files.
     """
     items = distinct_items(spark, tables_dir, images=True)
-    path = new_version(output_path or output_folder(spark, "outgoing_files", tables_dir))
-    write_files(file_lines(items, created), path)
-    return written_lines(spark, path)
+    path = output_path or output_folder(spark, "outgoing_files", tables_dir)
+    replace_files(spark, items, path, created)
+    return written_lines(spark, path).join(items.select("file_id").distinct(), "file_id", "left_semi")
+
+
+def replace_files(spark: SparkSession, items: DataFrame, path: str, created: dt.datetime = DEFAULT_CREATED) -> None:
+    """Write the files of ``items`` and put each in the place of its former one."""
+    written = folder_to_place(spark, path)
+    write_files(file_lines(items, created), written)
+    place(spark, written, path, keep_others=True)
 
 
 def write_files(lines: DataFrame, path: str) -> None:

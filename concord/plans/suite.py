@@ -42,17 +42,18 @@ class Check(NamedTuple):
 class SuiteResult(NamedTuple):
     report: DataFrame
     details: dict[str, DataFrame]
+    records: dict[str, DataFrame]
 
 
-def evaluate_check(check: Check) -> tuple[tuple, DataFrame | None]:
-    """One report row for ``check`` and its details; a failure becomes the
+def evaluate_check(check: Check) -> tuple[tuple, CheckResult | None]:
+    """One report row for ``check`` and its result; a failure becomes the
     check's ERROR row."""
     try:
         result = check.build()
         got = result.summary.select(*REPORT_SCHEMA.fieldNames()[1:]).collect()
         if len(got) != 1:
             raise RuntimeError(f"summary has {len(got)} rows")
-        return (check.name, *got[0]), result.details
+        return (check.name, *got[0]), result
     except Exception as exc:  # a failing check is reported as its ERROR row
         return (check.name, ERROR, check.error_prefix + error_text(exc), None, None), None
 
@@ -73,13 +74,15 @@ def run_suite(spark: SparkSession, suite: Sequence[Check], report_path: str | No
     else:
         outcomes = [evaluate_check(check) for check in suite]
     rows = [row for row, _ in outcomes]
-    details = {check.name: d for check, (_, d) in zip(suite, outcomes) if d is not None}
+    found = {check.name: result for check, (_, result) in zip(suite, outcomes) if result and result.details is not None}
+    details = {name: result.details for name, result in found.items()}
+    records = {name: result.details if result.record is None else result.record for name, result in found.items()}
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     if report_path:
         stamp = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         (report.withColumn("run_at", timestamp_lit(stamp))
                .write.mode("append").parquet(report_path))
-    return SuiteResult(report, details)
+    return SuiteResult(report, details, records)
 
 
 CheckBuilder = Callable[[SparkSession, str], CheckResult]
@@ -110,28 +113,29 @@ class CheckRegistry:
                 for name, build, prefix in self._checks]
 
 
-def standard_registry(as_of=checks.DEFAULT_AS_OF) -> CheckRegistry:
-    """The customer, revenue and inventory checks."""
+def standard_registry(as_of=checks.DEFAULT_AS_OF, once: bool = False) -> CheckRegistry:
+    """The customer, revenue and inventory checks.  With ``once`` each reads its
+    table a single time for its verdict and its discrepancy rows."""
     return (CheckRegistry()
-            .register("customer_data", lambda s, d: checks.customer_check(s, d, as_of))
-            .register("revenue_data", lambda s, d: checks.revenue_check(s, d, as_of))
-            .register("inventory_levels", lambda s, d: checks.inventory_check(s, d),
+            .register("customer_data", lambda s, d: checks.customer_check(s, d, as_of, once=once))
+            .register("revenue_data", lambda s, d: checks.revenue_check(s, d, as_of, once=once))
+            .register("inventory_levels", lambda s, d: checks.inventory_check(s, d, once=once),
                       checks.INVENTORY_ERROR_PREFIX))
 
 
 def standard_suite(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT_AS_OF,
-                   extra: Sequence[Check] = ()) -> list[Check]:
+                   extra: Sequence[Check] = (), once: bool = False) -> list[Check]:
     """The customer, revenue and inventory checks, then any extra checks."""
-    return [*standard_registry(as_of).suite(spark, tables_dir), *extra]
+    return [*standard_registry(as_of, once).suite(spark, tables_dir), *extra]
 
 
 def export_details(result: SuiteResult, folder: str) -> dict[str, str]:
-    """Write each check's discrepancy rows as the newest version of the table
-    at ``folder/<check_name>``; returns the paths."""
+    """Write the record of each check's discrepancies (see ``CheckResult``) as the
+    newest version of the table at ``folder/<check_name>``; returns the paths."""
     paths = {}
-    for name, details in result.details.items():
+    for name, record in result.records.items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_version(details, path)
+        write_version(record, path)
         paths[name] = path
     return paths
 
@@ -143,10 +147,11 @@ def validation_report(spark: SparkSession, tables_dir: str, as_of=checks.DEFAULT
     The three checks run as concurrent Spark jobs (``parallelism``).  The
     rows are also appended, with the run time, to the report table
     (``report_path``, by default a folder per input below the checkpoint
-    root), and each check's discrepancy rows are stored beside it, in
-    ``<report_path>_details/<check_name>``.
+    root), and the record of each check's discrepancies is stored beside it, in
+    ``<report_path>_details/<check_name>``; ``checks.discrepancies_of_record``
+    forms the inventory pairs from it.
     """
     path = (report_path or output_folder(spark, "validation_report", tables_dir)).rstrip("/")
-    result = run_suite(spark, standard_suite(spark, tables_dir, as_of), path, parallelism=parallelism)
+    result = run_suite(spark, standard_suite(spark, tables_dir, as_of, once=True), path, parallelism=parallelism)
     export_details(result, f"{path}_details")
     return result.report

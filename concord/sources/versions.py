@@ -2,7 +2,12 @@
 
 Every write goes to a new sub-folder, and readers take the newest one that was
 written completely.  A run that dies halfway leaves the former version in
-place.  Former versions stay on storage until its owner removes them.
+place.
+
+``replace_table`` makes the given folder itself hold only what was written last,
+for readers that know nothing of versions.  What was there before moves below
+``_former``, which Spark's readers skip.  Nothing is deleted: ``former_outputs``
+lists what the owner of the storage may remove.
 """
 
 from __future__ import annotations
@@ -41,6 +46,63 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def visible(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path`` that Spark's readers see."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(where)] if files.exists(where) else []
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, name: str, source: str, target: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(target))
+    if not files.rename(path(path(source), name), path(path(target), name)):
+        raise OSError(f"cannot move {name} from {source} to {target}")
+
+
+def folder_to_place(spark: SparkSession, path: str) -> str:
+    """A hidden folder to write what ``place`` is to put into ``path``.  It is an
+    error if ``path`` holds data that was not written in this way."""
+    hidden = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_new")
+    known = hidden.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hidden)
+    foreign = [name for name in visible(spark, path) if not name.startswith("v-")]
+    if foreign and not known:
+        raise FileExistsError(f"{path} holds other data: {foreign[0]}")
+    return new_version(str(hidden))
+
+
+def place(spark: SparkSession, written: str, path: str, keep_others: bool = False) -> None:
+    """Move what is in ``written`` to ``path``, in the place of what is there.  With
+    ``keep_others`` only entries of the same name give way."""
+    path, run = path.rstrip("/"), written.rsplit("/", 1)[1]
+    fresh = visible(spark, written)
+    for name in visible(spark, path):
+        if name in fresh or not keep_others:
+            move(spark, name, path, f"{path}/_former/{run}")
+    for name in fresh:
+        move(spark, name, written, path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` so that the folder ``path`` holds its rows and no others."""
+    spark = df.sparkSession
+    written = folder_to_place(spark, path)
+    df.write.parquet(written)
+    place(spark, written, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def former_outputs(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` that no reader uses any more: versions that a newer
+    one has replaced, and what moved aside.  They may be removed."""
+    aside = f"{path.rstrip('/')}/_former"
+    where = spark._jvm.org.apache.hadoop.fs.Path(aside)
+    held = where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+    return [f"{aside}/{name}" for name in (visible(spark, aside) if held else [])] + complete_versions(spark, path)[:-1]
+
+
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Add a stream's batch to the table at ``path``.  A batch that is run
     again after a failure counts once: its newest version is read."""

@@ -230,7 +230,7 @@ def test_registry_runs_checks_in_order_with_custom_check(spark, sf0001):
     paths = suite.export_details(result, folder)
     assert set(paths) == set(result.details)
     for name, path in paths.items():
-        assert read_version(spark, path).count() == result.details[name].count()
+        assert read_version(spark, path).count() == result.records[name].count()
 
 
 def test_empty_side_can_pass(spark):
@@ -276,3 +276,17 @@ def test_parallel_suite_matches_sequential(spark, sf0001):
     assert one == many
     assert [r[0] for r in many] == ["customer_data", "revenue_data", "inventory_levels", "broken"]
     assert many[-1][1] == "ERROR"
+
+
+@pytest.mark.parametrize("once", [False, True])
+def test_inventory_pairs_come_back_from_the_record(spark, odd, once):
+    """A busy product is stored by its rows, not by its pairs."""
+    rows = [("postgres", 1, "a", i % 3, T(2026, 9, 1 + i % 4)) for i in range(60)]
+    rows += [("oracle", 1, "a", i % 5, T(2026, 9, 2)) for i in range(60)] + [("postgres", 2, None, None, None), ("oracle", 2, None, 4, None)]
+    rows += [("postgres", 3, "same", 7, None), ("oracle", 3, "same", 7, None)]
+    result = reconcile_rows(spark.createDataFrame(rows, STOCK), "postgres", "oracle", once=once)
+    assert result.record.count() <= 12 + 5 + 2 and result.record.filter("product_id = 3").isEmpty()
+    assert summary(result)[1:] == (3602, result.details.count())
+    for found in (result, checks.inventory_check(spark, odd, once=once)):
+        again = checks.discrepancies_of_record(found.record)
+        assert again.exceptAll(found.details).isEmpty() and found.details.exceptAll(again).isEmpty()

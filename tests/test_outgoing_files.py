@@ -13,7 +13,6 @@ from concord.operators.capacity import capacity_parts
 from concord.operators.sequence import position_within
 from concord.plans import outgoing_files as of
 from concord.plans import received_files as rf
-from concord.sources.versions import complete_versions
 from tests.compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -138,11 +137,23 @@ def test_write_orders_lines_and_replaces_on_rerun(spark, sf0001):
         assert types[0] == "01" and types[-1] == "99"
         assert types[1] == "10" and types[2] == "20" and types[-2] == "90"
     # the written files read back as valid records that pass their controls
-    files = of.read_written_files(spark, complete_versions(spark, out)[-1])
+    files = of.read_written_files(spark, out)
+    assert files.count() == len(lines)
     assert rf.parse_records(files).filter("NOT valid").count() == 0
     assert rf.unit_totals(rf.parse_records(files), files).filter("status <> 'PASSED'").count() == 0
 
 
+def test_rerun_replaces_only_the_files_it_writes(spark, sf0001, tmp_path):
+    items = of.distinct_items(spark, sf0001, images=True)
+    first, second = [r.file_id for r in items.groupBy("file_id").count().orderBy(F.desc("count"), "file_id").take(2)]
+    path = str(tmp_path / "files")
+    of.replace_files(spark, items.filter(F.col("file_id").isin(first, second)), path)
+    before = {r.file_name: r.content for r in of.read_written_files(spark, path).collect()}
+    of.replace_files(spark, items.filter(F.col("file_id") == second).limit(1), path)
+    after = {r.file_name: r.content for r in of.read_written_files(spark, path).collect()}
+    assert set(before) == set(after) == {first, second}
+    assert after[first] == before[first] and after[second].count("\n25,") == 1 < before[second].count("\n25,")
+
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_written_files_keep_ids_made_of_digits(spark, sf001, tmp_path, adaptive):

@@ -6,15 +6,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concord.functions.dates import date_lit, months_back
+from concord.functions.dates import date_lit, months_back, to_pydate
 from concord.operators.counts import counts_long, counts_wide, distinct_count_of
 from concord.plans.checks import DEFAULT_AS_OF, recent_customers
+from concord.session import output_folder
 from concord.sources.systems import KNOWN_SYSTEMS
 from concord.sources.tables import read_table
+from concord.sources.versions import write_version
 
 
 def extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +169,94 @@ def customer_value_diff(spark: SparkSession, tables_dir: str, baseline: str = "p
     return cur.select("customer_id", F.inline(F.array_compact(F.array(*entries))))
 
 
+def change_point(differences: list[int], min_side: int = 7, strength: int = 12) -> tuple[int, float, float] | None:
+    """The cut that best divides a series into two levels, with their means;
+    None if the levels differ no more than noise would.
+
+    ``differences`` is cut where the squared deviations from the mean of each
+    side are smallest.  The gain over a single mean must exceed ``strength``
+    times the mean squared deviation left.  Fractions keep ties exact.
+    """
+    n, total = len(differences), sum(differences)
+    gains, sum_before = {}, 0
+    for cut, value in enumerate(differences[:n - min_side], 1):
+        sum_before += value
+        if cut >= min_side:
+            gains[cut] = Fraction((n * sum_before - cut * total) ** 2, n * cut * (n - cut))
+    if not gains:
+        return None
+    cut = max(gains, key=lambda c: (gains[c], -c))
+    left = sum(x * x for x in differences) - Fraction(total * total, n) - gains[cut]
+    if gains[cut] * (n - 2) <= strength * left:
+        return None
+    before = sum(differences[:cut])
+    return cut, before / cut, (total - before) / (n - cut)
+
+
+def customer_drift_start(spark: SparkSession, tables_dir: str, start: dt.date | str = "2026-07-01",
+                         end: dt.date | str = "2026-09-30", baseline: str = "postgres",
+                         others: Sequence[str] = ("oracle", "teradata", "snowflake")) -> DataFrame:
+    """The day from which a system's new customers per day lastingly depart from
+    the baseline's, with the mean difference before and after; NULLs if none.
+
+    The rows are counted per day in one aggregation; only these counts, one a
+    day of the period and system, are searched for the change.
+    """
+    first, last = to_pydate(start), to_pydate(end)
+    days = (last - first).days + 1
+    rows = extracts(spark, tables_dir).filter(F.col("created_date").between(date_lit(first), date_lit(last)))
+    held = [F.count_if(F.col("system") == s).alias(s) for s in (baseline, *others)]
+    counts = rows.groupBy("created_date").agg(*held)
+    every = spark.range(days).select(F.date_add(date_lit(first), F.col("id").cast("int")).alias("created_date"))
+    per_system = every.join(counts, "created_date", "left").select("created_date", F.inline(F.array(
+        *[F.struct(F.lit(s).alias("system"), (F.coalesce(s, F.lit(0)) - F.coalesce(baseline, F.lit(0))).alias("difference"))
+          for s in others])))
+
+    def find(days_of_system: pd.DataFrame) -> pd.DataFrame:
+        ordered = days_of_system.sort_values("created_date")
+        found = change_point([int(x) for x in ordered["difference"]])
+        change = (ordered["created_date"].iloc[found[0]], *found[1:]) if found else (None, None, None)
+        return pd.DataFrame([(ordered["system"].iloc[0], *change)], columns=["system", "changed_on", "mean_before", "mean_after"])
+
+    return per_system.groupBy("system").applyInPandas(
+        find, "system string, changed_on date, mean_before double, mean_after double")
+
+
+def customer_repair(spark: SparkSession, tables_dir: str, systems: Sequence[str] = KNOWN_SYSTEMS,
+                    output_path: str | None = None) -> DataFrame:
+    """The changes after which every system holds every customer once, created on
+    the agreed date.
+
+    The agreed date is the one that most systems hold, of several the earliest.
+    A system without the customer gets an ``insert``; one whose rows are not
+    exactly one with that date has them give way to one row (``replace``).  The
+    changes are written as a table (``output_path``, by default a folder per
+    input below the checkpoint root) and read back from it.
+    """
+    rows = extracts(spark, tables_dir).filter(F.col("system").isin(list(systems)))
+    own = {s: F.col("system") == s for s in systems}
+    by_date = rows.groupBy("customer_id", "created_date").agg(
+        F.max("status").alias("status"),
+        *[F.count_if(own[s]).alias(f"rows_{s}") for s in systems],
+        *[F.max(F.when(own[s], F.col("status"))).alias(f"status_{s}") for s in systems])
+    holders = sum((F.when(F.col(f"rows_{s}") > 0, 1).otherwise(0) for s in systems), F.lit(0))
+    dated = F.when(F.col("created_date").isNotNull(), F.struct((-holders).alias("fewer"), F.col("created_date").alias("date")))
+    per_customer = by_date.groupBy("customer_id").agg(
+        F.min(dated)["date"].alias("agreed"), F.max("status").alias("status"),
+        *[F.sum(f"rows_{s}").alias(f"rows_{s}") for s in systems],
+        *[F.max(f"status_{s}").alias(f"status_{s}") for s in systems],
+        *[F.max(F.when(F.col(f"rows_{s}") > 0, F.col("created_date"))).alias(f"date_{s}") for s in systems])
+    per_system = per_customer.select("customer_id", "agreed", F.col("status").alias("any_status"), F.inline(F.array(
+        *[F.struct(F.lit(s).alias("system"), F.col(f"rows_{s}").alias("rows"), F.col(f"status_{s}").alias("status"),
+                   F.col(f"date_{s}").alias("date")) for s in systems])))
+    right = (F.col("rows") == 1) & F.col("date").eqNullSafe(F.col("agreed"))
+    missing = F.col("rows") == 0
+    changes = per_system.filter(~right).select(
+        "system", "customer_id", F.when(missing, "insert").otherwise("replace").alias("action"),
+        F.col("agreed").alias("created_date"), F.when(missing, F.col("any_status")).otherwise(F.col("status")).alias("status"))
+    return write_version(changes, output_path or output_folder(spark, "customer_repair", tables_dir))
+
+
 FILTER_TRAILING_MONTH_SQL = """
 SELECT * FROM customer_extracts WHERE created_date >= DATE '2026-08-30'
 """
@@ -253,3 +345,16 @@ UNION ALL
 SELECT b.customer_id, o.system, 'status', b.status_norm, o.status_norm
 FROM b JOIN o USING (customer_id) WHERE b.status_norm IS DISTINCT FROM o.status_norm
 """
+
+CUSTOMER_REPAIR_SQL = """
+WITH e AS (SELECT * FROM customer_extracts WHERE system IN ('postgres', 'oracle', 'teradata', 'snowflake')),
+     v AS (SELECT customer_id, created_date, count(DISTINCT system) AS n FROM e WHERE created_date IS NOT NULL GROUP BY 1, 2),
+     a AS (SELECT c.customer_id, (SELECT created_date FROM v WHERE v.customer_id = c.customer_id
+                                  ORDER BY n DESC, created_date LIMIT 1) AS agreed
+           FROM (SELECT DISTINCT customer_id FROM e) c),
+     h AS (SELECT s.system, a.customer_id, a.agreed, count(e.customer_id) AS n, max(e.created_date) AS d
+           FROM a CROSS JOIN (SELECT unnest(['postgres', 'oracle', 'teradata', 'snowflake']) AS system) s
+           LEFT JOIN e ON e.system = s.system AND e.customer_id = a.customer_id GROUP BY 1, 2, 3)
+SELECT system, customer_id, CASE WHEN n = 0 THEN 'insert' ELSE 'replace' END, agreed
+FROM h WHERE n <> 1 OR d IS DISTINCT FROM agreed
+"""

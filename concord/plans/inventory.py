@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from concord.functions.compare import differs
 from concord.functions.dates import micros_text
 from concord.operators.align import align
+from concord.operators.carry import carry_forward
 from concord.operators.latest import latest_per_side, latest_rows
 from concord.operators.verdict import verdict
 from concord.plans.checks import (INVENTORY_FAIL, INVENTORY_KEYS, INVENTORY_PASS, below_threshold,
@@ -198,6 +199,30 @@ def stock_history_gaps(spark: SparkSession, tables_dir: str, base: str = "postgr
         F.min("last_updated").alias("first_missing"), F.max("last_updated").alias("last_missing"))
 
 
+def stock_at_snapshot_time(spark: SparkSession, tables_dir: str, base: str = "postgres",
+                           other: str = "oracle") -> DataFrame:
+    """Each baseline snapshot beside the stock the other system had at that moment.
+
+    Systems take snapshots at different times; comparing their newest rows
+    would report every sale in between.  The other system's stock is that of its
+    latest snapshot that is not later, of equally late ones the smallest.  All
+    baseline rows with a time stay, repeated ones included.  Values are carried
+    forward over range partitions, so a product's history may have any length.
+    """
+    stock = snapshots(spark, tables_dir).filter(F.col("last_updated").isNotNull())
+    known = (stock.filter(F.col("system") == other).groupBy("product_id", "last_updated")
+                  .agg(F.min("current_stock").alias("stock"))
+                  .select("product_id", "last_updated", F.lit(0).alias("asks"), F.lit(None).cast("long").alias("stock_pg"),
+                          F.struct("last_updated", "stock").alias("held")))
+    asked = stock.filter(F.col("system") == base).select(
+        "product_id", "last_updated", F.lit(1).alias("asks"), F.col("current_stock").alias("stock_pg"))
+    carried = carry_forward(asked.unionByName(known, allowMissingColumns=True), "product_id", ["last_updated", "asks"],
+                            "held", "latest")
+    return carried.filter("asks = 1").select(
+        "product_id", "last_updated", "stock_pg", F.col("latest.last_updated").alias("last_updated_oracle"),
+        F.col("latest.stock").alias("stock_oracle"), (F.col("latest.stock") - F.col("stock_pg")).alias("difference"))
+
+
 COMPOSITE_PAIRS_SQL = """
 WITH l AS (SELECT * FROM stock_snapshots WHERE system = 'postgres'),
      r AS (SELECT * FROM stock_snapshots WHERE system = 'oracle')
@@ -285,3 +310,11 @@ WHERE NOT EXISTS (SELECT 1 FROM stock_snapshots o
                     AND o.last_updated = p.last_updated)
 GROUP BY 1
 """
+
+STOCK_AT_SNAPSHOT_TIME_SQL = """
+WITH o AS (SELECT product_id, last_updated, min(current_stock) AS stock FROM stock_snapshots
+           WHERE system = 'oracle' AND last_updated IS NOT NULL GROUP BY 1, 2)
+SELECT p.product_id, p.last_updated, p.current_stock, o.last_updated, o.stock, o.stock - p.current_stock
+FROM (SELECT * FROM stock_snapshots WHERE system = 'postgres' AND last_updated IS NOT NULL) p
+ASOF LEFT JOIN o ON p.product_id = o.product_id AND p.last_updated >= o.last_updated
+"""

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concord.functions.dates import calendar_day, timestamp_lit
+from concord.functions.dates import calendar_day, ntz_micros, timestamp_lit
 from concord.operators.joins import lookup
 from concord.sources.tables import read_table
 
@@ -182,6 +182,25 @@ def item_rescans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_item.filter(F.col("copies") > 1)
 
 
+def scanning_pauses(spark: SparkSession, tables_dir: str, min_pause_minutes: int = 5) -> DataFrame:
+    """Periods of at least ``min_pause_minutes`` in which a route saw no attempt.
+
+    Time is cut into slots as long as the shortest pause, so no pause fits inside
+    one: the first and last attempt of each slot are all that is shuffled, and a
+    route's window holds one row a slot, however many attempts there were.
+    """
+    width = min_pause_minutes * 60_000_000
+    at = ntz_micros("ts")
+    slots = (attempts(spark, tables_dir).filter("ts IS NOT NULL AND route IS NOT NULL")
+             .groupBy(F.lower(F.trim("route")).alias("route"), F.floor(at / width).alias("slot"))
+             .agg(F.min(F.struct(at.alias("at"), F.col("ts"))).alias("first"), F.max(F.struct(at.alias("at"), F.col("ts"))).alias("last")))
+    before = F.lag("last").over(Window.partitionBy("route").orderBy("slot"))
+    length = F.col("first.at") - F.col("before.at")
+    return (slots.withColumn("before", before).filter(length >= width)
+                 .select("route", F.col("before.ts").alias("paused_from"), F.col("first.ts").alias("resumed_at"),
+                         F.floor(length / 1_000_000).alias("seconds")))
+
+
 ROUTE_ITEMS_SQL = """
 SELECT i.item_id, i.routing_number, coalesce(r.route, 'default')
 FROM (SELECT DISTINCT item_id, routing_number FROM check_items) i
@@ -249,3 +268,10 @@ FROM (SELECT DISTINCT item_id, routing_number, amount FROM check_items) i
 WHERE routing_number NOT IN (SELECT routing_number FROM routes)
 GROUP BY 1
 """
+
+SCANNING_PAUSES_SQL = """
+WITH a AS (SELECT DISTINCT lower(trim(route, ' ')) AS route, ts FROM scan_attempts WHERE ts IS NOT NULL AND route IS NOT NULL),
+     n AS (SELECT route, ts, lead(ts) OVER (PARTITION BY route ORDER BY ts) AS next FROM a)
+SELECT route, ts, next, (epoch_us(next) - epoch_us(ts)) // 1000000
+FROM n WHERE next >= ts + INTERVAL 5 MINUTE
+"""

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from concord.functions.codecs import base64_unbroken, text_or_empty, yyyymmdd, zero_pad
 from concord.operators.capacity import capacity_parts
 from concord.operators.sequence import position_within
-from concord.session import output_folder, work_folder
+from concord.session import ensure_checkpoint_dir, output_folder, work_folder
 from concord.sources.tables import read_table
-from concord.sources.versions import folder_to_place, new_version, place
+from concord.sources.versions import folder_to_place, new_version, place, replace_table
 
 DEFAULT_CREATED = dt.datetime(2026, 10, 1, 6, 0, 0)
 ITEM_COLUMNS = ("item_id", "file_id", "letter_no", "bundle_id", "dest_routing", "origin_routing",
@@ -239,11 +239,13 @@ def cash_letter_write(spark: SparkSession, tables_dir: str, output_path: str | N
     return written_lines(spark, path).join(items.select("file_id").distinct(), "file_id", "left_semi")
 
 
-def replace_files(spark: SparkSession, items: DataFrame, path: str, created: dt.datetime = DEFAULT_CREATED) -> None:
-    """Write the files of ``items`` and put each in the place of its former one."""
+def replace_files(spark: SparkSession, items: DataFrame, path: str, created: dt.datetime = DEFAULT_CREATED,
+                  keep_others: bool = True) -> None:
+    """Write the files of ``items`` and put each in the place of its former one.
+    Files of other ids stay or, without ``keep_others``, give way too."""
     written = folder_to_place(spark, path)
     write_files(file_lines(items, created), written)
-    place(spark, written, path, keep_others=True)
+    place(spark, written, path, keep_others)
 
 
 def write_files(lines: DataFrame, path: str) -> None:
@@ -272,6 +274,50 @@ def read_written_files(spark: SparkSession, path: str) -> DataFrame:
                       F.col("value").alias("content"))
 
 
+def dispatch_outcomes(items: DataFrame, attempts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add ``outcome``: ``not_scanned`` without an attempt, ``scan_failed`` without
+    a successful one, ``internal`` for own payors, else ``sent``."""
+    scanned = attempts.groupBy(F.col("item_id").alias("_item")).agg(
+        F.coalesce(F.bool_or("success"), F.lit(False)).alias("_scanned"))
+    own = routes.filter("route = 'own'").select(F.col("routing_number").alias("_payor"))
+    return (items.join(scanned, F.col("item_id") == F.col("_item"), "left")
+                 .join(own, F.col("routing_number") == F.col("_payor"), "left")
+                 .withColumn("outcome", F.when(F.col("_item").isNull(), "not_scanned").when(~F.col("_scanned"), "scan_failed")
+                                         .when(F.col("_payor").isNotNull(), "internal").otherwise("sent"))
+                 .drop("_item", "_scanned", "_payor"))
+
+
+def outgoing_check_processing(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                              created: dt.datetime = DEFAULT_CREATED) -> DataFrame:
+    """Take outgoing checks from scanning to dispatch; one row per check with its
+    ``outcome`` and, once sent, its ``sequence`` within its file.
+
+    Below ``output_path`` (by default a folder per input below the checkpoint
+    root), each replaced by a later run: ``files`` (the exchange files of the
+    sent checks), ``internal`` (checks on accounts of the own bank), ``held``
+    (those without a successful scan) and ``checks`` (the rows returned).  The
+    written files are read back, and the run fails if a control total does not
+    match the items of its unit.
+    """
+    from concord.plans.received_files import parse_records, unit_totals
+
+    path = (output_path or output_folder(spark, "outgoing_checks", tables_dir)).rstrip("/")
+    ensure_checkpoint_dir(spark)
+    judged = dispatch_outcomes(distinct_items(spark, tables_dir), read_table(spark, tables_dir, "scan_attempts"),
+                               read_table(spark, tables_dir, "routes")).checkpoint()
+    sent = judged.filter("outcome = 'sent'").select("item_id")
+    replace_files(spark, distinct_items(spark, tables_dir, images=True).join(sent, "item_id", "left_semi"),
+                  f"{path}/files", created, keep_others=False)
+    files = read_written_files(spark, f"{path}/files")
+    failed = unit_totals(parse_records(files), files).filter("status <> 'PASSED'").first()
+    if failed:
+        raise RuntimeError(f"the controls of file {failed.file_name} do not match its items")
+    replace_table(judged.filter("outcome = 'internal'"), f"{path}/internal")
+    replace_table(judged.filter("outcome IN ('not_scanned', 'scan_failed')"), f"{path}/held")
+    places = with_sequence(judged.filter("outcome = 'sent'").select("file_id", "item_id")).select("item_id", "sequence")
+    return replace_table(judged.select("item_id", "outcome").join(places, "item_id", "left"), f"{path}/checks")
+
+
 CONTROL_TOTALS_SQL = """
 WITH i AS (SELECT DISTINCT item_id, file_id, letter_no, bundle_id, amount FROM check_items)
 SELECT 'bundle', file_id, letter_no, bundle_id, count(*), sum(amount) FROM i GROUP BY 2, 3, 4
@@ -397,3 +443,14 @@ def file_split_by_capacity(spark: SparkSession, tables_dir: str,
     walked = (items.join(falling, "file_id", "left_semi").groupBy("file_id")
                    .applyInPandas(walk_file(cap_cents), "file_id string, item_id long, part_no int"))
     return spread.select("file_id", "item_id", F.col("part_no").cast("int")).unionByName(walked)
+
+
+OUTGOING_CHECKS_SQL = """
+WITH i AS (SELECT DISTINCT item_id, file_id, routing_number FROM check_items),
+     a AS (SELECT item_id, coalesce(bool_or(success), false) AS ok FROM scan_attempts WHERE item_id IS NOT NULL GROUP BY 1),
+     o AS (SELECT i.item_id, file_id, CASE WHEN a.item_id IS NULL THEN 'not_scanned' WHEN NOT ok THEN 'scan_failed'
+                  WHEN route = 'own' THEN 'internal' ELSE 'sent' END AS outcome
+           FROM i LEFT JOIN a USING (item_id) LEFT JOIN routes USING (routing_number))
+SELECT item_id, outcome, CASE WHEN outcome = 'sent' THEN row_number() OVER (PARTITION BY file_id, outcome ORDER BY item_id) END
+FROM o
+"""

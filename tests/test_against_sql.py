@@ -2,8 +2,8 @@
 
 import pytest
 
-from concord.plans import (authorizations, checks, customers, inventory, operations, profiles,
-                           revenue, transactions)
+from concord.plans import (authorizations, checks, customers, inventory, ledger_differences, operations,
+                           profiles, revenue, transactions)
 from concord.sources import systems
 from tests.compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
@@ -77,6 +77,9 @@ CASES = [
     ("fraud_case_queue", authorizations.fraud_case_queue, authorizations.FRAUD_CASE_QUEUE_SQL),
     ("auth_replay_summary", authorizations.auth_replay_summary,
      authorizations.AUTH_REPLAY_SUMMARY_SQL),
+    ("ledger_difference_ranges", ledger_differences.ledger_difference_ranges, ledger_differences.DIFFERENCE_RANGES_SQL),
+    ("stock_at_snapshot_time", inventory.stock_at_snapshot_time, inventory.STOCK_AT_SNAPSHOT_TIME_SQL),
+    ("scanning_pauses", operations.scanning_pauses, operations.SCANNING_PAUSES_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from concord.sources.versions import read_batches, read_version
-from concord.streaming import authorizations, intake, operations, revenue, suite
+from concord.streaming import authorizations, intake, operations, rapid, revenue, suite
 from concord.streaming.common import file_stream, run_to_end
 
 LEDGER = ("entry_id long, system string, account_id long, transaction_date timestamp_ntz, "
@@ -178,3 +178,23 @@ def test_suite_judges_a_day_split_over_batches_on_its_full_total(spark, sf0001):
         by_batch.setdefault(row.batch_id, {})[row.check_name] = row.validation_status
     assert all(set(v) == {"customer_data", "revenue_data", "inventory_levels"} for v in by_batch.values())
     assert [by_batch[i]["revenue_data"] for i in sorted(by_batch)] == ["ERROR", "FAILED", "PASSED"]
+
+
+def test_rapid_authorizations_whatever_the_order_of_arrival(spark):
+    run = tempfile.mkdtemp(prefix="st-rapid-")
+    landing, table, ck = (os.path.join(run, x) for x in ("landing", "table", "ck"))
+    schema = "auth_id long, account_id long, requested_at timestamp_ntz"
+    # an hour apart still counts, a microsecond more does not; a busy minute lies on the border of two slots
+    times = [T(2026, 9, 1, 10), T(2026, 9, 1, 11), T(2026, 9, 1, 11, 0, 0, 1), T(2026, 9, 1, 11, 0, 0, 1), T(2026, 9, 1, 11, 59), T(1969, 12, 31, 23)]
+    rows = [(i, i // 20, times[i % 6] + dt.timedelta(minutes=i // 6 % 2)) for i in range(40)]
+    want = {}
+    for i, account, at in rows:
+        near = sum(a == account and at - dt.timedelta(hours=1) <= t <= at for _, a, t in rows)
+        if near >= 3:
+            want[i] = (account, at, near)
+    for part in (rows[::-3], rows[1::2] + rows[:5], rows):  # late, repeated and missing messages
+        land(spark, part, schema, landing, f"b{len(os.listdir(landing)) if os.path.isdir(landing) else 0}")
+        stream = file_stream(spark, landing, spark.createDataFrame([], schema).schema, "parquet", max_files_per_trigger=1)
+        run_to_end(rapid.start_rapid_authorizations(stream, table, ck))
+    found = {r.auth_id: tuple(r)[1:] for r in rapid.rapid_authorizations(spark, table).collect()}
+    assert found == want and len(want) > 10

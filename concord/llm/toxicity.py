@@ -3,10 +3,10 @@
 Every word of the examples counts.  Its weight is its inverse document
 frequency over the whole corpus times its association with the label: a long
 text shares most of its words with texts on the same subject, and without the
-second factor these outvote the few words that make it toxic.  A text is
-compared with every example: words that many examples hold by a matrix
-product, all others by an inverted index.  The nearest examples vote with
-weights that fall with distance.
+second factor these outvote the few words that make it toxic.  A block-max
+index finds the nearest examples exactly and skips blocks of examples that
+cannot be among them.  The nearest examples vote with weights that fall with
+distance.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.batches import in_small_batches
+from concord.llm.block_max import BlockMaxIndex
 from concord.llm.sampling import labelled_texts, split_part
 from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-FREQUENT = 0.1     # words in a larger share of the examples go through the matrix product
 TOGETHER = 64      # texts compared at a time
 NEAREST = 8
 SHARPNESS = 8.0    # a vote's weight is exp(-SHARPNESS * (nearest cosine - own cosine))
@@ -104,22 +104,13 @@ def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.nd
 
 @dataclass
 class ExampleIndex:
-    """Distinct example vectors with their votes.
-
-    ``row[term]`` is the term's row in ``matrix`` (terms by entries), or -1 if
-    its entries and weights lie in ``entries`` and ``weights`` from
-    ``starts[term]`` to ``starts[term + 1]``.
-    """
+    """Distinct example vectors with their votes."""
 
     idf: np.ndarray
-    votes: np.ndarray     # examples per entry
-    toxic: np.ndarray     # toxic examples per entry
-    example: list         # one example id per entry
-    row: np.ndarray
-    matrix: np.ndarray
-    starts: np.ndarray
-    entries: np.ndarray
-    weights: np.ndarray
+    votes: np.ndarray     # examples per vector
+    toxic: np.ndarray     # toxic examples per vector
+    example: list         # one example id per vector
+    index: BlockMaxIndex
     base: tuple[float, float]  # examples, and toxic ones, without any term
 
     @classmethod
@@ -136,45 +127,14 @@ class ExampleIndex:
             votes[0] += 1
             votes[1] += label
         found = list(held.values())
-        none = [np.zeros(0, dtype=np.int32)]
-        term = np.concatenate([f[3] for f in found] or none)
-        entry = np.repeat(np.arange(len(found), dtype=np.int32), [len(f[3]) for f in found])
-        weight = np.concatenate([unit_vector(f[3], f[4], idf).astype(np.float32) for f in found] or none)
-        sizes = np.bincount(term, minlength=len(idf))
-        frequent = np.flatnonzero(sizes > FREQUENT * len(found))
-        row = np.full(len(idf), -1, dtype=np.int32)
-        row[frequent] = np.arange(len(frequent))
-        matrix = np.zeros((len(frequent), len(found)), dtype=np.float32)
-        dense = row[term] >= 0
-        matrix[row[term[dense]], entry[dense]] = weight[dense]
-        sizes[frequent] = 0
-        order = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        vectors = [(terms, unit_vector(terms, counts, idf)) for _, _, _, terms, counts in found]
         return cls(idf, np.array([f[0] for f in found]), np.array([f[1] for f in found]), [f[2] for f in found],
-                   row, matrix, np.concatenate(([0], np.cumsum(sizes))), entry[order], weight[order], tuple(base))
-
-    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of each text, given as terms and counts, with each entry."""
-        queries = [unit_vector(terms, counts, self.idf) for terms, counts in texts]
-        dense = np.zeros((len(texts), len(self.matrix)), dtype=np.float32)
-        for i, ((terms, _), query) in enumerate(zip(texts, queries)):
-            row = self.row[terms]
-            dense[i, row[row >= 0]] = query[row >= 0]
-        scores = dense @ self.matrix
-        for i, ((terms, _), query) in enumerate(zip(texts, queries)):
-            start, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-            places = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-            scores[i] += np.bincount(self.entries[places], self.weights[places] * np.repeat(query, size), scores.shape[1])
-        return scores
-
-    def best(self, scores: np.ndarray, k: int = NEAREST) -> list[tuple[float, int]]:
-        """The ``k`` entries of highest cosine as (cosine, entry); ties go to
-        the lower entry."""
-        least = np.partition(scores, -k)[-k] - 1e-6 if len(scores) > k else 0
-        found = np.flatnonzero(scores >= max(least, 1e-9))
-        return sorted(((float(scores[i]), int(i)) for i in found), key=lambda x: (-round(x[0], 6), x[1]))[:k]
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEAREST) -> list[tuple[float, int]]:
-        return self.best(self.cosines([(terms, counts)])[0], k)
+                   BlockMaxIndex(vectors, len(idf)), tuple(base))
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int = NEAREST) -> list[list[tuple[float, int]]]:
+        """The ``k`` examples of highest cosine with each text, given as terms and
+        counts, as (cosine, entry)."""
+        return self.index.search([(terms, unit_vector(terms, counts, self.idf)) for terms, counts in texts], k)
 
     def vote(self, near: list[tuple[float, int]]) -> tuple[float, list]:
         """The share of toxic votes, and the ids of the nearest examples; a
@@ -194,8 +154,8 @@ class ExampleIndex:
         """The vote on each text, given as terms and counts."""
         known = [i for i, (terms, _) in enumerate(texts) if len(terms)]
         near: list[list] = [[] for _ in texts]
-        for i, scores in zip(known, self.cosines([texts[i] for i in known]) if known else []):
-            near[i] = self.best(scores)
+        for i, found in zip(known, self.nearest([texts[i] for i in known])):
+            near[i] = found
         return list(map(self.vote, near))
 
 

@@ -1,8 +1,9 @@
 """Held-out quality of the trained operators, and their odd rows."""
 
 import numpy as np
+import pytest
 
-from concord.llm import language, quality, toxicity
+from concord.llm import block_max, language, quality, toxicity
 from concord.sources.tables import read_table
 
 
@@ -57,7 +58,10 @@ def test_toxicity_of_held_out_documents(spark):
     assert (found["predicted"] == found["toxic"]).mean() > 0.98
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("frequent, block", [(0.03, 64), (0.5, 4), (2, 7), (0, 64)])
+def test_nearest_examples_are_exact(monkeypatch, frequent, block):
+    monkeypatch.setattr(block_max, "FREQUENT", frequent)
+    monkeypatch.setattr(block_max, "BLOCK", block)
     draw = np.random.default_rng(6)
     idf = draw.uniform(1, 5, 40)
     rows = []
@@ -68,13 +72,23 @@ def test_nearest_examples_are_exact():
     vectors = np.zeros((len(index.example), 40))
     for entry, i in enumerate(index.example):
         vectors[entry, rows[i][1]] = toxicity.unit_vector(np.array(rows[i][1]), np.array(rows[i][2]), idf)
-    for _, terms, counts, _ in rows[:200]:
-        if terms:
-            query = np.zeros(40)
-            query[terms] = toxicity.unit_vector(np.array(terms), np.array(counts), idf)
-            near = index.nearest(np.array(terms), np.array(counts))
-            expected = np.sort(vectors @ query)[::-1][:len(near)]
-            assert np.allclose([cosine for cosine, _ in near], expected)
+    asked = [(np.array(terms), np.array(counts)) for _, terms, counts, _ in rows[:200] if terms]
+    for (terms, counts), near in zip(asked, index.nearest(asked), strict=True):
+        query = np.zeros(40)
+        query[terms] = toxicity.unit_vector(terms, counts, idf)
+        cosines = vectors @ query
+        assert np.allclose([cosine for cosine, _ in near], np.sort(cosines)[::-1][:len(near)])
+        assert np.allclose([cosine for cosine, _ in near], cosines[[entry for _, entry in near]])
+        assert len(near) == min(toxicity.NEAREST, (cosines > 0).sum())
+
+
+def test_blocks_that_cannot_matter_are_skipped():
+    one = np.ones(1)
+    index = block_max.BlockMaxIndex([(np.array([i // 100]), one * (1 + i % 100)) for i in range(20_000)], 200)
+    scores = np.zeros((index.blocks, block_max.BLOCK), dtype=np.float32)
+    bounds = index.bounds([(np.array([7]), one)])[0]
+    assert index.resolve(np.array([7]), one, scores, bounds, 3) == [(100.0, 799), (99.0, 798), (98.0, 797)]
+    assert (scores.max(axis=1) > 0).sum() <= 3 < index.blocks
 
 
 def test_rare_words_of_few_examples_count(spark):

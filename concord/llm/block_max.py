@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 64
-FREQUENT = 0.03        # terms in a larger share of the vectors go through the matrix product
+FREQUENT = 0.05        # terms in a larger share of the vectors go through the matrix product
 PROMISING = 2          # blocks that give the first score to beat
 TERMS_TOGETHER = 4096  # whose bounds are worked out at a time
 SLACK = 1e-5           # covers the rounding of scores and bounds
@@ -35,7 +35,7 @@ class BlockMaxIndex:
         self.blocks = -(-len(vectors) // BLOCK)
         none = [np.zeros(0, dtype=np.int32)]
         term = np.concatenate([vectors[i][0] for i in self.vector] or none)
-        weight = np.concatenate([vectors[i][1] for i in self.vector] or none).astype(np.float32)
+        weight = np.concatenate([vectors[i][1] for i in self.vector] or none).astype(np.float32, copy=False)
         place = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(vectors[i][0]) for i in self.vector])
         frequent = np.flatnonzero(np.bincount(term, minlength=terms) > FREQUENT * len(vectors))
         self.row = np.full(terms, -1, dtype=np.int32)
@@ -44,7 +44,7 @@ class BlockMaxIndex:
         dense = self.row[term] >= 0
         self.matrix[self.row[term[dense]], place[dense]] = weight[dense]
         rare = np.flatnonzero(~dense)
-        rare = rare[np.argsort(term[rare], kind="stable")]
+        rare = rare[np.argsort(term[rare], kind="stable")].astype(np.int32)
         term, self.place, self.weight = term[rare], place[rare], weight[rare]
         block = self.place // BLOCK
         new = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))

@@ -96,7 +96,7 @@ def link_near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str =
                 for size, unit in units.items():
                     own = length[a] == size
                     i, j = a[own], b[own]
-                    near = np.einsum("ij,ij->i", unit[place[i]], unit[place[j]]) >= min_cosine - 1e-12
+                    near = np.einsum("ij,ij->i", unit[place[i]], unit[place[j]]) >= min_cosine
                     i, j = i[near], j[near]
                     # A pair that meets in several tables counts in the first.
                     first = (keys[i] == keys[j]).argmax(axis=1) == which[i]

@@ -31,7 +31,7 @@ from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-TOGETHER = 64      # texts compared at a time
+TOGETHER = 128     # texts compared at a time
 NEAREST = 8
 SHARPNESS = 8.0    # a vote's weight is exp(-SHARPNESS * (nearest cosine - own cosine))
 PRIOR_VOTES = 0.5  # of the overall share of toxic examples
@@ -127,7 +127,7 @@ class ExampleIndex:
             votes[0] += 1
             votes[1] += label
         found = list(held.values())
-        vectors = [(terms, unit_vector(terms, counts, idf)) for _, _, _, terms, counts in found]
+        vectors = [(terms, unit_vector(terms, counts, idf).astype(np.float32)) for _, _, _, terms, counts in found]
         return cls(idf, np.array([f[0] for f in found]), np.array([f[1] for f in found]), [f[2] for f in found],
                    BlockMaxIndex(vectors, len(idf)), tuple(base))
 

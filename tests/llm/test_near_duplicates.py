@@ -115,3 +115,10 @@ def test_empty_tables(spark):
     assert jaccard.join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors.link_near_vectors(empty).count() == 0
+
+
+def test_a_pair_just_below_the_limit_is_not_linked(spark):
+    for cosine, links in ((0.98 - 5e-13, 0), (0.98 + 5e-13, 1)):
+        rows = [(1, [1.0, 0.0], 1), (2, [cosine, (1 - cosine ** 2) ** 0.5], 1)]
+        found = near_vectors.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+        assert {r.n_links for r in found.collect()} == {links}

@@ -432,17 +432,25 @@ def file_split_by_capacity(spark: SparkSession, tables_dir: str,
     cent totals stay within ``cap_cents`` (the 12-digit control field).
 
     The split is greedy: an item joins the current part unless that would
-    pass the cap.  It is computed by ``operators.capacity``, which spreads a
-    file over many tasks.  Only a file with a negative amount, whose running
-    total can fall, is walked item by item in one task.
+    pass the cap.  One aggregation tells the files that fit as a whole.  The
+    others are split by ``operators.capacity``, which spreads a file over many
+    tasks.  Only a file with a negative amount, whose running total can fall, is
+    walked item by item in one task.
     """
     items = distinct_items(spark, tables_dir).select(
         "file_id", "item_id", F.coalesce(cents(F.col("amount")), F.lit(0)).alias("c"))
-    falling = items.filter(F.col("c") < 0).select("file_id").distinct()
-    spread = capacity_parts(items.join(falling, "file_id", "left_anti"), "file_id", "item_id", "c", cap_cents)
-    walked = (items.join(falling, "file_id", "left_semi").groupBy("file_id")
-                   .applyInPandas(walk_file(cap_cents), "file_id string, item_id long, part_no int"))
-    return spread.select("file_id", "item_id", F.col("part_no").cast("int")).unionByName(walked)
+    totals = items.groupBy("file_id").agg(F.min("c").alias("least"), F.sum("c").alias("total"))
+    form = F.when(F.col("least") < 0, "falling").when(F.col("total") > cap_cents, "large").otherwise("whole")
+    ensure_checkpoint_dir(spark)
+    forms = totals.select("file_id", form.alias("form")).checkpoint()
+    judged = items.join(forms, "file_id")
+    split = judged.filter("form = 'whole'").select("file_id", "item_id", F.lit(1).alias("part_no"))
+    if not forms.filter("form = 'large'").isEmpty():
+        parts = capacity_parts(judged.filter("form = 'large'").drop("form"), "file_id", "item_id", "c", cap_cents)
+        split = split.unionByName(parts.select("file_id", "item_id", F.col("part_no").cast("int")))
+    walked = judged.filter("form = 'falling'").drop("form").groupBy("file_id").applyInPandas(
+        walk_file(cap_cents), "file_id string, item_id long, part_no int")
+    return split.unionByName(walked)
 
 
 OUTGOING_CHECKS_SQL = """

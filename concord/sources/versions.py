@@ -103,10 +103,17 @@ def former_outputs(spark: SparkSession, path: str) -> list[str]:
     return [f"{aside}/{name}" for name in (visible(spark, aside) if held else [])] + complete_versions(spark, path)[:-1]
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a stream's batch to the table at ``path``.  A batch that is run
     again after a failure counts once: its newest version is read."""
-    write_version(batch, f"{path.rstrip('/')}/batch-{batch_id:012d}")
+    return write_version(batch, f"{path.rstrip('/')}/batch-{batch_id:012d}")
+
+
+def read_batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the last batch before ``batch_id`` wrote; None for the first one."""
+    earlier = [folder for folder in complete_versions(spark, f"{path.rstrip('/')}/batch-*")
+               if folder.rsplit("/", 2)[1] < f"batch-{batch_id:012d}"]
+    return spark.read.parquet(earlier[-1]) if earlier else None
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

@@ -66,8 +66,10 @@ class Block:
         scores = np.zeros(len(rows))
         for start in range(0, len(order), COLUMNS_PER_STEP):
             stop = min(start + COLUMNS_PER_STEP, len(order))
-            columns = self.columns[order[start:stop]]
-            scores += weights[start:stop] @ (columns if len(rows) == columns.shape[1] else columns[:, rows])
+            if 4 * len(rows) > len(self.ids):  # most rows are left: reading whole columns is cheaper
+                scores += (weights[start:stop] @ self.columns[order[start:stop]])[rows]
+            else:
+                scores += weights[start:stop] @ self.columns[np.ix_(order[start:stop], rows)]
             if most == np.inf and len(rows) > wanted:
                 least = max(least, np.partition(scores, -wanted)[-wanted] + fewest[stop])
             possible = (scores + greatest[stop] >= least) & (scores + fewest[stop] <= most)

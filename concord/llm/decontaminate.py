@@ -15,7 +15,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
-import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ CHARS_PER_EDIT = 20
 # Thai to Khmer, kana and Han: scripts that put no space between words.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCK_CHARS = 2_000_000
+HELD_CHARS = 16_000_000  # texts that go through all blocks of items together
 
 
 def plain(text: str | None) -> str:
@@ -136,16 +136,40 @@ class PassageFinder:
         return found
 
 
-def passage_search(shared: Broadcast, kind: str):
-    """The function that finds the broadcast items in texts."""
+def in_groups(batches: Iterator[pd.Series], chars: int) -> Iterator[list[pd.Series]]:
+    """Successive batches of texts, together as soon as they hold ``chars``."""
+    held, size = [], 0
+    for texts in batches:
+        held.append(texts)
+        size += int(texts.str.len().sum())
+        if size >= chars:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def passage_search(blocks: list[Broadcast], kind: str):
+    """The function that finds the items of all broadcast blocks in texts.
+
+    A worker has the automaton of one block at a time.  It takes a group of
+    texts through all blocks and the next group through them in reverse, so
+    the last automaton serves twice and a single one is built once.
+    """
     @F.pandas_udf(kind)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = PassageFinder(shared.value)
-        for texts in batches:
-            rows = np.empty(len(texts), dtype=object)
-            for i, text in enumerate(texts):
-                rows[i] = [dict(zip(("item", "distance", "start", "end"), match)) for match in finder.find(text)]
-            yield pd.Series(rows)
+        order, built, finder = list(range(len(blocks))), None, None
+        for group in in_groups(batches, HELD_CHARS if len(blocks) > 1 else 0):
+            found = [[[] for _ in texts] for texts in group]
+            for block in order:
+                if block != built:
+                    finder = None
+                    finder, built = PassageFinder(blocks[block].value), block
+                for texts, rows in zip(group, found):
+                    for row, text in zip(rows, texts):
+                        row += [dict(zip(("item", "distance", "start", "end"), match)) for match in finder.find(text)]
+            order.reverse()
+            yield from (pd.Series(rows, dtype=object) for rows in found)
 
     return search
 
@@ -155,8 +179,9 @@ def add_passages(documents: DataFrame, items: DataFrame, text_col: str = "text",
     """Add ``out``: an array of the items found in each whole text, with edit
     distance and position.
 
-    Items are searched in blocks of about ``block_chars`` characters, so a
-    large benchmark costs more passes, never more memory.  Items under 20
+    Items are searched in blocks of about ``block_chars`` characters, one
+    after another, so a large benchmark costs more time; of its memory only
+    the plain items grow, not their much larger index.  Items under 20
     characters are found where they stand unchanged as whole words.  An item
     without an id is found under NULL, unless its text also has an id; a text
     that is NULL or has no words is never found.  A NULL or empty document
@@ -172,17 +197,15 @@ def add_passages(documents: DataFrame, items: DataFrame, text_col: str = "text",
     kind = items.schema[item_id].dataType.simpleString()
     found = f"array<struct<item:{kind},distance:int,start:int,end:int>>"
     spark = documents.sparkSession
-    result = in_small_batches(documents).withColumn(out, F.array().cast(found))
+    shared = []
     for block in range(blocks):
         part = usable.filter(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).distinct().collect()
         texts = [(row.key, plain(row.text)) for row in part]
         texts.sort(key=lambda item: (item[0] is None, item[1] if item[0] is None else item))
-        shared = spark.sparkContext.broadcast([(key, text) for key, text in texts if text])
-        if not shared.value:
-            continue
-
-        result = result.withColumn(out, F.concat(out, passage_search(shared, found)(F.col(text_col))))
-    return result
+        if texts := [(key, text) for key, text in texts if text]:
+            shared.append(spark.sparkContext.broadcast(texts))
+    return in_small_batches(documents).withColumn(
+        out, passage_search(shared, found)(F.col(text_col)) if shared else F.array().cast(found))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
 """Benchmark passages, URL rules and shards against plain versions."""
 
+import math
 import random
+from types import SimpleNamespace
+
+import pandas as pd
+import xxhash
 
 from concord.llm import decontaminate, sharding, url_filter
 from tests.compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
@@ -38,11 +43,32 @@ def test_passages_match_edit_distance(spark):
             assert row.text[row.passages[0].start:row.passages[0].end].lower() == item
 
 
-def test_passages_in_blocks(spark):
+def test_passages_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "HELD_CHARS", 100)
     items = spark.createDataFrame([(i, f"item number {i} asks about subject {i * 7}") for i in range(20)], "item_id int, text string")
     texts = items.withColumnRenamed("item_id", "id")
     found = decontaminate.add_passages(texts, items, block_chars=200).collect()
+    whole = decontaminate.add_passages(texts, items).collect()
     assert all(r.id in {p.item for p in r.passages if p.distance == 0} for r in found)
+    assert [(r.id, sorted(r.passages)) for r in found] == [(r.id, sorted(r.passages)) for r in whole]
+
+
+def test_one_index_at_a_time(monkeypatch):
+    built = []
+
+    class Finder:
+        def __init__(self, items):
+            built.append(items)
+
+        def find(self, text):
+            return [(built[-1], 0, 0, len(text))]
+
+    monkeypatch.setattr(decontaminate, "PassageFinder", Finder)
+    monkeypatch.setattr(decontaminate, "HELD_CHARS", 5)
+    search = decontaminate.passage_search([SimpleNamespace(value=block) for block in "AB"], "array<struct<item:string>>")
+    found = list(search.func(iter([pd.Series(["one", "two"]), pd.Series(["three"]), pd.Series(["four"])])))
+    assert [[sorted(m["item"] for m in row) for row in rows] for rows in found] == [[["A", "B"]] * 2, [["A", "B"]], [["A", "B"]]]
+    assert built == ["A", "B", "A", "B"]
 
 
 def test_short_items_and_items_without_id(spark):
@@ -87,6 +113,46 @@ def test_shards_follow_weights_and_move_only_into_the_new_one(spark):
     assert set(moved["grown"]) == {5} and abs(len(moved) / len(grown) - 0.2) < 0.01
 
 
+def best_child(key, children):
+    """The child with the lowest draw, walked in plain Python."""
+    draws = []
+    for name, weight in children.items():
+        seed = 42 if key is None else xxhash.xxh64(key.encode(), seed=42).intdigest()
+        u = ((xxhash.xxh64(name.encode(), seed=seed).intdigest() >> 12) + 0.5) / 2 ** 52
+        draws += [(-math.log(u) / weight, name)] if weight else []
+    return min(draws)[1]
+
+
+def test_shards_match_a_plain_walk_down_the_tree(spark):
+    tree = {"a": {"r": {0: 1.0, 1: 3.0}}, "b": {"r": {2: 2.0}, "s": {3: 2.0, 4: 0.0}}}
+    keys = [None, "", "é" * 5000, *map(str, range(500))]
+    found = sharding.add_shard(spark.createDataFrame([(key,) for key in keys], "key string"), "key", tree).collect()
+    for row in found:
+        region = best_child(row.key, {r: sum(sum(s.values()) for s in racks.values()) for r, racks in tree.items()})
+        rack = best_child(row.key, {f"{region}/{k}": sum(s.values()) for k, s in tree[region].items()})
+        shards = tree[region][rack.split("/")[1]]
+        assert row.shard == int(best_child(row.key, {f"{rack}/{s}": w for s, w in shards.items()}).split("/")[2])
+
+
+def test_document_shards_of_odd_and_missing_texts(spark, tmp_path):
+    rows = [(1, None), (2, ""), (None, "a"), (4, "é" * 100_000), (4, "é" * 100_000)]
+    for folder, given in (("some", rows), ("none", [])):
+        spark.createDataFrame(given, "doc_id long, text string").write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+    found = sharding.document_shards(spark, f"{tmp_path}/some").toPandas()
+    assert sorted(found["size"]) == [1, 1, 2, 200_001, 200_001]
+    assert found[found["doc_id"] == 4]["shard"].nunique() == 1
+    assert all(sorted(part["slot"]) == list(range(len(part))) for _, part in found.groupby("shard"))
+    assert sharding.document_shards(spark, f"{tmp_path}/none").collect() == []
+
+
+def test_urls_of_empty_tables(spark):
+    pages = spark.createDataFrame([("http://a.org/",)], "url string")
+    rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
+    assert url_filter.judge_urls(pages.limit(0), rules).collect() == []
+    [row] = url_filter.judge_urls(pages, rules.limit(0)).collect()
+    assert (row.host, row.path, row.rule, row.verdict) == ("a.org", "/", None, "allow")
+
+
 def test_slots_have_no_gap(spark):
     rows = spark.createDataFrame([(i % 700 if i % 9 else None, i % 3) for i in range(2000)], "key int, shard int")
     found = sharding.add_slot(rows, "shard", ["key"], chunk_rows=100).toPandas()

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -26,6 +26,7 @@ from concord.sources.tables import read_table
 SPACE = "▁"  # how the vocabulary writes a space
 PRE_TOKEN = re.compile(rf"\n|[ {SPACE}]*[^ {SPACE}\n]+|[ {SPACE}]+")
 CONTEXT_LIMIT = 4096
+SKETCHES_MERGED = 100
 
 
 def default_model() -> str:
@@ -77,15 +78,25 @@ class PreTokenLengths(dict):
         return sum(map(self.__getitem__, PRE_TOKEN.findall(" " + text)))
 
 
+def part_above(part: str) -> Column:
+    """The group in which the sketch of ``part`` is merged with others."""
+    return F.floor(F.col(part) / SKETCHES_MERGED).alias("part")
+
+
 def frequent_pre_tokens(documents: DataFrame, text_col: str, table_size: int) -> list[str]:
     """The corpus's most frequent space-led words, from one mergeable sketch.
 
     Every task keeps a sketch of bounded size over its whole share of the
-    texts; only the sketches meet.
+    texts; only the sketches meet, at most ``SKETCHES_MERGED`` in one task up
+    to the cube of that number of tasks.
     """
-    words = documents.select(F.explode(F.split(text_col, "[ \n]+")).alias("word")).filter("word <> ''")
-    top = words.agg(F.expr(f"approx_top_k(word, {table_size}, {4 * table_size})").alias("top"))
-    found = top.select(F.explode("top.item").alias("word")).collect()
+    words = (documents.select(F.spark_partition_id().alias("part"), F.split(text_col, "[ \n]+").alias("words"))
+                      .select(part_above("part"), F.explode("words").alias("word")).filter("word <> ''"))
+    sketches = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {4 * table_size})").alias("sketch"))
+    merged = F.expr(f"approx_top_k_combine(sketch, {4 * table_size})").alias("sketch")
+    # One group, not none: without any word there is no sketch to merge.
+    top = sketches.groupBy(part_above("part")).agg(merged).groupBy(F.lit("all")).agg(merged)
+    found = top.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {table_size})")["item"]).alias("word")).collect()
     return [" " + row.word for row in found]
 
 

@@ -60,7 +60,8 @@ def link_near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str =
     distinct = (table.filter("node IS NOT NULL").groupBy("node")
                      .agg(F.count("*").alias("copies"), F.min("id").alias("low"),
                           F.first("label").alias("label"), F.first("v").alias("v")).checkpoint())
-    bits = max(8, math.ceil(math.log2(distinct.count() + 1)))
+    # Buckets for 16 times as many vectors: few vectors that aren't alike share one and are sent on.
+    bits = max(8, math.ceil(math.log2(distinct.count() + 1)) + 4)
     tables = tables_needed(min_cosine, bits, recall)
 
     @F.pandas_udf("array<bigint>")

@@ -27,6 +27,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 BATCH = 512
 UNKNOWN = "und"
+TEXT_WINDOWS = 64  # drawn from one text for training
 
 
 def windows_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,17 +87,25 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def train_network(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 0.01,
+def draw_windows(text: str) -> np.ndarray:
+    """All windows of a text, or ``TEXT_WINDOWS`` drawn from all over it."""
+    windows, _ = windows_of([text])
+    if len(windows) <= TEXT_WINDOWS:
+        return windows
+    return windows[np.random.default_rng(len(windows)).choice(len(windows), TEXT_WINDOWS, replace=False)]
+
+
+def train_network(texts: list[np.ndarray], languages: list[str], epochs: int = 4, rate: float = 0.01,
                   max_windows: int = 24_000, seed: int = 7) -> ByteNetwork:
-    """Fit the network by Adam on windows of the given texts.
+    """Fit the network by Adam on the given texts, each an array of windows.
 
     A language's windows are drawn alike for every language, so a common one
     doesn't crowd out the others.
     """
     draw = np.random.default_rng(seed)
     names = sorted(set(languages))
-    windows, rows = windows_of(texts)
-    target = np.array([names.index(language) for language in languages])[rows]
+    windows = np.concatenate(texts)
+    target = np.repeat([names.index(language) for language in languages], [len(text) for text in texts])
     each = max_windows // len(names)
     chosen = np.concatenate([draw.choice(np.flatnonzero(target == i), each) for i in range(len(names))])
     network = ByteNetwork(
@@ -139,13 +148,19 @@ def fit_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                   lang_col: str = "lang", max_documents: int = 2_000) -> ByteNetwork | None:
     """Train on at most ``max_documents`` of the labelled texts that have a
     letter, in the order of a hash of their id; None if there are none.  Of
-    rows that share an id, one takes part."""
+    rows that share an id, one takes part.  Only drawn windows leave the
+    executors, however long the texts are."""
+    @F.pandas_udf("binary")
+    def drawn(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: draw_windows(text).tobytes())
+
     labelled = documents.select(id_col, text_col, lang_col).dropna().filter(has_letter(text_col))
     keys = bounded_sample(labelled.select(id_col).distinct(), id_col, max_documents)
     rows = (labelled.join(F.broadcast(keys), id_col).groupBy(id_col)
                     .agg(F.min(F.struct(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))).alias("first"))
-                    .orderBy(id_col).select("first.*").collect())
-    return train_network([row.text for row in rows], [row.lang for row in rows]) if rows else None
+                    .select(id_col, drawn("first.text").alias("windows"), "first.lang").orderBy(id_col).collect())
+    texts = [np.frombuffer(row.windows, dtype=np.uint8).reshape(-1, WINDOW) for row in rows]
+    return train_network(texts, [row.lang for row in rows]) if rows else None
 
 
 def has_letter(text_col: str):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from concord.llm import block_max, language, quality, toxicity
+from concord.llm.sampling import split_part
 from concord.sources.tables import read_table
 
 
@@ -38,10 +39,30 @@ def test_language_sample_takes_one_text_an_id(spark, monkeypatch):
     documents = spark.createDataFrame(rows, "doc_id int, text string, lang string")
     language.fit_languages(documents)
     language.fit_languages(documents, max_documents=10)
-    assert sorted(seen[0]) == sorted(["text 0", *(f"mot {i}" for i in range(2, 40))])
+    texts = [windows.tobytes().rstrip(b"\0").decode() for windows in seen[0]]
+    assert sorted(texts) == sorted(["text 0", *(f"mot {i}" for i in range(2, 40))])
     assert 1 < len(seen[1]) <= 10
 
 
+def test_language_network_matches_a_plain_convolution():
+    text = "Ein Haus, ein Garten und viele Bäume. " * 9
+    windows, _ = language.windows_of([text])
+    network = language.train_network([windows, windows[:, ::-1]], ["de", "xx"], epochs=1, max_windows=64)
+    got = network.probabilities(windows, network.pair_tables())
+    for window, chances in zip(windows, got, strict=True):
+        pooled = [max(sum(table[i][window[at + i]][f] for i in range(width))
+                      for at in range(language.WINDOW - width + 1))
+                  for width, table in zip(language.WIDTHS, network.filters) for f in range(language.FILTERS)]
+        scores = np.exp(np.array([*pooled, 1]) @ network.output)
+        assert np.allclose(chances, scores / scores.sum(), atol=1e-4)
+
+
+def test_language_draws_from_all_of_a_long_text():
+    text = "".join(f"{i:0{language.WINDOW}d}" for i in range(1000))
+    drawn = [int(window.tobytes()) for window in language.draw_windows(text)]
+    assert len(set(drawn)) == language.TEXT_WINDOWS and min(drawn) < 100 and max(drawn) > 900
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Made-up texts; "zark" and "blip" stand for insults.
     draw = np.random.default_rng(1)
@@ -107,6 +128,38 @@ def test_toxicity_without_examples(spark):
     assert [r.score for r in toxicity.score_toxicity(texts, none).collect()] == [0.0, 0.0]
 
 
+def test_quality_of_held_out_documents(spark, sf001):
+    ratings = read_table(spark, sf001, "labels").select("doc_id", "quality", quality.grade().alias("grade"))
+    rated = read_table(spark, sf001, "documents").select("doc_id", "text").join(ratings, "doc_id").dropna()
+    held_out = split_part("doc_id", 4) == 2
+    model = quality.fit_quality(rated.filter(~held_out), "text", "grade")
+    found = quality.score_quality(rated.filter(held_out), model, 1).toPandas()
+    assert len(found) > 20 and area_under_curve(found["quality"], found["tail_probability"]) > 0.97
+
+
+def test_ordinal_fit_reaches_the_highest_likelihood():
+    rng = np.random.default_rng(3)
+    x = np.zeros((300, quality.FEATURES), dtype=np.float32)
+    x[:, 0] = rng.uniform(-1, 1, 300)
+    grades = np.digitize(x[:, 0] + rng.logistic(0, 0.3, 300), [-0.2, 0.5])
+
+    def loss(weight, first, second):
+        tails = 1 / (1 + np.exp(np.subtract.outer([first, second], weight * x[:, 0].astype(float))))
+        chance = np.choose(grades, [1 - tails[0], tails[0] - tails[1], tails[1]])
+        return -np.log(chance).mean() + 1e-4 / 2 * weight ** 2
+
+    model = quality.fit_ordinal(x, grades, steps=1500, rate=0.03)
+    best = loss(model.weights[0], *model.thresholds)
+    for step in np.array(np.meshgrid(*[[-0.2, 0, 0.2]] * 3)).reshape(3, -1).T:
+        assert loss(model.weights[0] + step[0], *(model.thresholds + step[1:])) >= best - 1e-6
+
+
+def test_quality_of_empty_tables(spark):
+    none = spark.createDataFrame([], "text string, grade int")
+    assert quality.fit_quality(none, "text", "grade") is None
+    assert quality.score_quality(none, None, 1).collect() == []
+
+
 def test_quality_ranks_rated_documents(spark, sf001):
     found = quality.document_quality(spark, sf001).toPandas()
     labels = read_table(spark, sf001, "labels").toPandas()

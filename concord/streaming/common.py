@@ -19,6 +19,23 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.load(path)
 
 
+STATE = "spark.sql.streaming.stateStore."
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams that ``spark`` starts from now on keep their state in RocksDB.
+
+    Spark's default keeps every key on the heap and copies them all in each
+    batch; these streams hold a key for each message, and never drop one.  A
+    store that the session's owner has set stays.
+    """
+    if STATE + "providerClass" not in spark.conf.getAll:
+        spark.conf.set(STATE + "providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set(STATE + "rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set(STATE + "rocksdb.boundedMemoryUsage", "true")
+
+
 def start(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
           output_mode: str = "append", available_now: bool = True,
           processing_time: str | None = None, name: str | None = None) -> StreamingQuery:

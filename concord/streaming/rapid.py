@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from concord.functions.dates import ntz_micros
 from concord.sources.versions import read_batches, write_batch
-from concord.streaming.common import start
-
-FLAGS = "auth_id bigint, account_id bigint, at bigint, requests bigint"
-
-
-def count_recent(width: int, limit: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Keep the authorizations of one account and slot and of the slot before,
-    and report those of the slot that new messages bring to ``limit`` or beyond."""
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        account, slot = key
-        known = dict(zip(*state.get)) if state.exists else {}
-        before = len(known)
-        for batch in batches:
-            known.update(zip(batch["auth_id"].tolist(), batch["at"].tolist()))
-        if len(known) == before:  # only messages that were sent again
-            return
-        state.update((list(known.keys()), list(known.values())))
-        times = sorted(known.values())
-        found = [(auth, account, at, n) for auth, at in known.items() if at // width == slot
-                 and (n := bisect_right(times, at) - bisect_left(times, at - width)) >= limit]
-        yield pd.DataFrame(found, columns=["auth_id", "account_id", "at", "requests"])
-    return count
+from concord.streaming.common import keep_state_on_disk, start
+
+SLOT_WIDTHS = 6  # a slot's length, as a multiple of the time in which authorizations are counted
+
+
+def slot_of(at: Column, length: int) -> Column:
+    """The start of the slot in which ``at`` lies."""
+    return at - F.pmod(at, F.lit(length))
+
+
+def flag_slots(slots: DataFrame, width: int, limit: int) -> DataFrame:
+    """The authorizations of each slot that at least ``limit`` - 1 others precede
+    by at most ``width``.  ``seen`` holds those of the slot and of the ``width``
+    before it, which only count."""
+    @F.pandas_udf("array<bigint>")
+    def count_recent(times: pd.Series) -> pd.Series:
+        return times.map(lambda at: np.searchsorted(at, at, "right") - np.searchsorted(at, at - width))
+
+    busy = slots.filter(F.size("seen") >= limit).withColumn("seen", F.array_sort("seen"))
+    counted = busy.withColumn("requests", count_recent("seen.at"))
+    each = counted.select("account_id", "slot", F.explode(F.arrays_zip("seen", "requests")).alias("one"))
+    return (each.filter((F.col("one.seen.at") >= F.col("slot")) & (F.col("one.requests") >= limit))
+                .select("one.seen.auth_id", "account_id", "one.seen.at", "one.requests"))
 
 
 def start_rapid_authorizations(requests: DataFrame, table: str, checkpoint: str, minutes: int = 60, limit: int = 3,
@@ -42,20 +40,24 @@ def start_rapid_authorizations(requests: DataFrame, table: str, checkpoint: str,
     """Flag each authorization that at least ``limit`` - 1 others of its account
     precede by at most ``minutes``, however late and in whatever order they come.
 
-    Time is cut into slots of ``minutes``.  A message goes to its own slot and to
-    the next, so each slot of an account can be counted alone and a busy account
-    spreads over many tasks.  Counts only grow: a flag is written again when more
-    messages arrive, and ``rapid_authorizations`` reads the last one.  As any
-    message may still come, the state keeps the id and time of each.
+    Time is cut into slots.  A message goes to its own slot and, from the last
+    ``minutes`` of that, to the next one too, so each slot of an account can be
+    counted alone and a busy account spreads over many tasks.  Spark gathers the
+    messages of each slot; most slots hold fewer than ``limit`` and go no further.
+    Counts only grow: a flag is written again when more messages arrive, and
+    ``rapid_authorizations`` reads the last one.  As any message may still come,
+    the state keeps the id and time of each.
     """
+    keep_state_on_disk(requests.sparkSession)
     width = minutes * 60_000_000
-    slot = F.floor(F.col("at") / width)
-    placed = (requests.select("auth_id", "account_id", ntz_micros("requested_at").alias("at"))
-                      .select("*", F.explode(F.array(slot, slot + 1)).alias("slot")))
-    flags = placed.groupBy("account_id", "slot").applyInPandasWithState(
-        count_recent(width, limit), FLAGS, "ids array<bigint>, times array<bigint>", "update", GroupStateTimeout.NoTimeout)
-    return start(flags, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint, "update", available_now,
-                 name="rapid_authorizations")
+    length = SLOT_WIDTHS * width
+    at = F.col("at")
+    slots = (requests.select("auth_id", "account_id", ntz_micros("requested_at").alias("at"))
+                     .select("*", F.explode(F.array_distinct(F.array(slot_of(at, length), slot_of(at + width, length))))
+                             .alias("slot"))
+                     .groupBy("account_id", "slot").agg(F.collect_set(F.struct("at", "auth_id")).alias("seen")))
+    return start(slots, lambda batch, batch_id: write_batch(flag_slots(batch, width, limit), table, batch_id),
+                 checkpoint, "update", available_now, name="rapid_authorizations")
 
 
 def ntz_from_micros(micros: str) -> Column:

@@ -198,3 +198,14 @@ def test_rapid_authorizations_whatever_the_order_of_arrival(spark):
         run_to_end(rapid.start_rapid_authorizations(stream, table, ck))
     found = {r.auth_id: tuple(r)[1:] for r in rapid.rapid_authorizations(spark, table).collect()}
     assert found == want and len(want) > 10
+
+
+def test_lone_authorizations_are_kept_about_once(spark):
+    run = tempfile.mkdtemp(prefix="st-lone-")
+    landing, table, ck = (os.path.join(run, x) for x in ("landing", "table", "ck"))
+    at = F.expr("TIMESTAMP_NTZ'2026-01-01 00:00:00' + make_dt_interval(0, 0, id * 7)").alias("requested_at")
+    spark.range(1000).select(F.col("id").alias("auth_id"), F.col("id").alias("account_id"), at).coalesce(1).write.parquet(landing)
+    query = rapid.start_rapid_authorizations(file_stream(spark, landing, spark.read.parquet(landing).schema), table, ck)
+    run_to_end(query)
+    assert 1000 <= query.lastProgress["stateOperators"][0]["numRowsTotal"] < 1250
+    assert rapid.rapid_authorizations(spark, table).count() == 0

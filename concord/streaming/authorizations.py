@@ -3,54 +3,28 @@ analytics table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from concord.functions.dates import calendar_day
 from concord.plans.authorizations import label_authorizations
-from concord.streaming.common import start
-
-
-def append_new_ids(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer appending rows whose ``auth_id`` the table lacks.
-
-    The table is partitioned by request day and is read only for the days
-    present in the batch (partition pruning), so a batch costs its own days,
-    not the table's history.  A replayed message, in the same batch or a
-    later one, and a batch re-run after a failure all find their ids
-    already written.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        unique = batch.dropDuplicates(["auth_id"]).cache()
-        fresh = unique
-        # the request days of one batch: a few calendar dates
-        days = [r.day for r in unique.select("day").distinct().collect()]
-        try:
-            existing = (spark.read.parquet(table).filter(F.col("day").isin(days))
-                        .select("auth_id", "day"))
-            fresh = fresh.join(existing, ["auth_id", "day"], "left_anti")
-        except Exception as exc:  # the first batch creates the table
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
-                    and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        fresh.write.mode("append").partitionBy("day").parquet(table)
-        unique.unpersist()
-    return write
+from concord.sources.versions import read_batches, write_batch
+from concord.streaming.common import keep_state_on_disk, start
 
 
 def start_authorization_routing(requests: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
-    """Label each arriving authorization and append it once to ``table``."""
-    spark = requests.sparkSession
-    labeled = label_authorizations(requests).select(
-        "auth_id", "label", calendar_day("requested_at").alias("day"))
-    return start(labeled, append_new_ids(spark, table), checkpoint, "append", available_now,
-                 name="authorization_routing")
+    """Label each arriving authorization and append it once to ``table``.
+
+    The stream's state holds the ids seen so far, so a batch costs its own
+    messages and never reads the table.  A message may be replayed at any time,
+    so no id is dropped from the state.  A batch that is run again after a
+    failure replaces what it wrote before.
+    """
+    keep_state_on_disk(requests.sparkSession)
+    labeled = label_authorizations(requests).select("auth_id", "label").dropDuplicates(["auth_id"])
+    return start(labeled, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint, "append",
+                 available_now, name="authorization_routing")
 
 
 def analytics_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("auth_id", "label")
-
+    return read_batches(spark, table).select("auth_id", "label")

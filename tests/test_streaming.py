@@ -72,6 +72,19 @@ def test_authorization_stream_appends_each_id_once(spark):
     assert got == [(1, "case_with_call"), (2, "case_without_call"), (3, "system_declined")]
 
 
+def test_authorizations_of_many_days_take_few_files(spark):
+    run = tempfile.mkdtemp(prefix="st-days-")
+    landing, table, ck = (os.path.join(run, x) for x in ("landing", "table", "ck"))
+    flags = [F.lit(False).alias(c) for c in ("system_declined", "basic_fraud", "funds_declined", "fraud_rules_met", "outbound_call")]
+    day = F.expr("TIMESTAMP_NTZ'2026-01-01 00:00:00' + make_dt_interval(id % 90)").alias("requested_at")
+    spark.range(900).select(F.col("id").alias("auth_id"), day, *flags).coalesce(1).write.parquet(landing)
+    stream = file_stream(spark, landing, spark.read.parquet(landing).schema)
+    run_to_end(authorizations.start_authorization_routing(stream, table, ck))
+    written = authorizations.analytics_table(spark, table)
+    assert written.count() == 900
+    assert len(written.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_operations_stream_equals_batch_summary(spark, sf001):
     from concord.plans.operations import daily_operations
     run = tempfile.mkdtemp(prefix="st-ops-")

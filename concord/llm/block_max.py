@@ -4,8 +4,9 @@ Vectors lie in blocks of 64.  For each rare term the index holds the blocks in
 which it occurs, its largest weight in each and, behind that, its vectors there.
 The largest weights bound the score that any vector of a block can reach.  The
 most promising blocks are read first; then only those whose bound still reaches
-the k-th best score found.  Frequent terms, which occur in nearly every block
-and could skip nothing, go through a matrix product.
+the k-th best score found.  Where too many blocks can matter, the lists are read
+whole.  Frequent terms, which occur in nearly every block and could skip
+nothing, go through a matrix product.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 BLOCK = 64
 FREQUENT = 0.05        # terms in a larger share of the vectors go through the matrix product
 PROMISING = 2          # blocks that give the first score to beat
+MANY = 0.2             # of the blocks; when more can matter, whole lists are read, which is faster than picking
 TERMS_TOGETHER = 4096  # whose bounds are worked out at a time
 SLACK = 1e-5           # covers the rounding of scores and bounds
 
@@ -91,6 +93,24 @@ class BlockMaxIndex:
                 k: int) -> list[tuple[float, int]]:
         """Add the rare terms to ``scores`` in every block that can hold one of the
         ``k`` best, and return these."""
+        # Rare terms only add to a score, so the k-th best so far is a score to beat.
+        least = np.partition(scores, scores.size - k, axis=None)[-k] if scores.size > k else 0
+        if np.count_nonzero(bounds >= max(least - SLACK, 1e-9)) > MANY * self.blocks:
+            self.add_lists(scores, self.first[self.lists[terms]], self.first[self.lists[terms + 1]], weights)
+            read = np.ones(self.blocks, dtype=bool)
+        else:
+            read = self.read_blocks(terms, weights, scores, bounds, k)
+        found = scores.ravel() if read.all() else scores[read].ravel()
+        least = max(np.partition(found, -k)[-k] if len(found) > k else 0, 1e-9)
+        near = np.flatnonzero(found >= max(least - 1e-6, 1e-9))
+        best = np.flatnonzero(read)[near // BLOCK] * BLOCK + near % BLOCK
+        pairs = zip(scores.ravel()[best].tolist(), self.vector[best].tolist())
+        return sorted(pairs, key=lambda x: (-round(x[0], 6), x[1]))[:k]
+
+    def read_blocks(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, bounds: np.ndarray,
+                    k: int) -> np.ndarray:
+        """Complete ``scores`` in the most promising blocks, then in those whose
+        bound still reaches the ``k``-th best; returns which blocks were read."""
         sizes = self.lists[terms + 1] - self.lists[terms]
         lists = spans(self.lists[terms], sizes)
         block, weight = self.block[lists], np.repeat(weights, sizes)
@@ -99,16 +119,16 @@ class BlockMaxIndex:
         wanted[np.argsort(-bounds)[:PROMISING]] = True
         while wanted.any():
             here = np.flatnonzero(wanted[block])
-            first = self.first[lists[here]]
-            held = self.first[lists[here] + 1] - first
-            entries = spans(first, held)
-            scores += np.bincount(self.place[entries], self.weight[entries] * np.repeat(weight[here], held),
-                                  scores.size).reshape(scores.shape)
+            self.add_lists(scores, self.first[lists[here]], self.first[lists[here] + 1], weight[here])
             read |= wanted
             found = scores[read].ravel()
             least = max(np.partition(found, -k)[-k] if len(found) > k else 0, 1e-9)
             wanted = ~read & (bounds >= least - SLACK) & (bounds > 0)
-        best = np.flatnonzero(read)[:, None] * BLOCK + np.arange(BLOCK)
-        best = best.ravel()[found >= max(least - 1e-6, 1e-9)]
-        near = ((float(scores.flat[place]), int(self.vector[place])) for place in best)
-        return sorted(near, key=lambda x: (-round(x[0], 6), x[1]))[:k]
+        return read
+
+    def add_lists(self, scores: np.ndarray, first: np.ndarray, end: np.ndarray, weights: np.ndarray) -> None:
+        """Add to ``scores`` what the vectors from each ``first`` to its ``end`` get
+        from a term of such weight."""
+        entries = spans(first, end - first)
+        scores += np.bincount(self.place[entries], self.weight[entries] * np.repeat(weights, end - first),
+                              scores.size).reshape(scores.shape)

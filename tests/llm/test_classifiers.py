@@ -112,6 +112,20 @@ def test_blocks_that_cannot_matter_are_skipped():
     assert (scores.max(axis=1) > 0).sum() <= 3 < index.blocks
 
 
+def test_whole_lists_and_picked_blocks_give_the_same(monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = [(np.sort(draw.choice(3000, 20, replace=False)), draw.uniform(0.1, 1, 20)) for _ in range(2000)]
+    index = block_max.BlockMaxIndex(vectors, 3000)
+    passes = []
+    picked = index.read_blocks
+    monkeypatch.setattr(index, "read_blocks", lambda *args: passes.append(1) or picked(*args))
+    found = []
+    for many in (0, 1):
+        monkeypatch.setattr(block_max, "MANY", many)
+        found.append(index.search(vectors[:50], 5))
+    assert found[0] == found[1] and len(passes) == 50
+
+
 def test_rare_words_of_few_examples_count(spark):
     # Made-up texts; "zark" and "blip" stand for insults, each in one example.
     rows = [(1, "you zark", 1), (2, "you blip", 1), *((i, f"you w{i}", 0) for i in range(3, 12))]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from concord.llm.batches import in_small_batches
 from concord.llm.components import connected_components
 from concord.llm.grouped import by_tile, deal_tiles, neighbour_pairs, star_edges, whole_tiles
+from concord.llm.prefilter import add_may_match
 from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import read_table
 
@@ -267,9 +268,11 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     families = connected_components(candidate_edges(distinct.select("node", "tokens"), similarity, recall))
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     members = families.join(sizes, "component").join(
-        distinct.select("node", "copies", F.col("low").alias("id"), "text_key"), "node")
-    same_row = members["id"].eqNullSafe(texts["id"]) & (members["text_key"] == texts["text_key"])
-    wanted = members.join(texts.select("id", "text_key", "text"), same_row).dropDuplicates(["node"])
+        distinct.select("node", "copies", F.col("low").alias("id"), "text_key"), "node").checkpoint()
+    # Most texts are in no family; only those that may be are shuffled.
+    near = add_may_match(texts, members, ["id", "text_key"], "near").filter("near")
+    same_row = members["id"].eqNullSafe(near["id"]) & (members["text_key"] == near["text_key"])
+    wanted = members.join(near.select("id", "text_key", "text"), same_row).dropDuplicates(["node"])
     tiles = deal_tiles(wanted, "component", "node", "size", FAMILY_ROWS)
     found = compare_families(tiles.select("tile", "chunk", "alone", "node", "copies", "text"), similarity).checkpoint()
     component = connected_components(found.filter("links = 0").select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -14,6 +14,7 @@ from concord.llm.decontaminate import add_passages
 from concord.llm.jaccard import join_similar
 from concord.llm.language import UNKNOWN, fit_languages, has_letter, predict_language
 from concord.llm.pieces import encode_and_verify
+from concord.llm.prefilter import add_may_match
 from concord.llm.sampling import labelled_texts
 from concord.llm.token_counts import default_model
 from concord.llm.toxicity import score_toxicity
@@ -53,13 +54,18 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Ids may repeat or be NULL, so every row gets a key of its own.  The keyed
     rows are written once; keys made anew by each reader could differ.
+    Rows that are surely no repeats are passed on where they are read, so whole
+    texts are shuffled only for the others.
     """
     path = work_folder(spark, "corpus", "keyed", fresh=True)
     docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_place")).write.parquet(path)
     keyed = spark.read.parquet(path)
     key = F.struct(F.isnull("_row.doc_id").alias("unnamed"), F.col("_row.doc_id").alias("id"), F.col("_place").alias("place"))
-    repeats = join_similar(keyed.select(key.alias("key"), "_row.text"), "key").filter("NOT kept")
-    return keyed.join(repeats.select("key.place"), F.col("_place") == F.col("place"), "left_anti").select("_row.*")
+    classes = join_similar(keyed.select(key.alias("key"), "_row.text"), "key")
+    repeats = classes.filter("NOT kept").select(F.col("key.place").alias("_place")).checkpoint()
+    checked = add_may_match(keyed, repeats, ["_place"], "_may_repeat")
+    unique = checked.filter("NOT _may_repeat")
+    return unique.unionByName(checked.filter("_may_repeat").join(repeats, "_place", "left_anti")).select("_row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

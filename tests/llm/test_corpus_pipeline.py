@@ -1,5 +1,7 @@
 """All stages on odd rows, and what each one removes."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,24 @@ def test_one_row_of_each_class_stays(spark, sf0001):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (3, c), (3, d), (4, None)], key=str)
 
 
+def shuffled_bytes(spark):
+    """Size of the shuffle files that the session holds."""
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = blocks.getAllFiles()
+    return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_"))
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark, sf0001):
+    draw = random.Random(4)  # made-up words that do not compress
+    texts = [" ".join(draw.randbytes(6).hex() for _ in range(3000)) for _ in range(200)]
+    rows = [*enumerate(texts), (200, texts[0]), (201, texts[1] + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before = shuffled_bytes(spark)
+    kept = corpus_pipeline.keep_one_per_class(spark, docs, sf0001).select("doc_id", F.length("text")).collect()
+    assert sorted(map(tuple, kept)) == [(i, len(text)) for i, text in enumerate(texts)]
+    assert shuffled_bytes(spark) - before < sum(map(len, texts)) / 2
+
+
 def test_stages_on_empty_documents(spark, odd):
     docs = read_table(spark, odd, "documents").limit(0)
     assert all(frame.isEmpty() for frame in run_stages(spark, docs, odd).values())

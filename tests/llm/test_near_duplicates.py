@@ -6,6 +6,7 @@ import numpy as np
 
 from concord.llm import jaccard, near_vectors
 from concord.llm.components import connected_components
+from concord.llm.prefilter import add_may_match
 
 
 def reached(ids, linked):
@@ -25,6 +26,15 @@ def test_components_of_a_long_path(spark):
     assert {r.node: r.component for r in found} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_rows_that_match_a_key_are_marked(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id", "IF(id % 7 = 0, NULL, id) AS part")
+    keys = rows.filter("id % 3 = 0")
+    found = add_may_match(rows, keys, ["id", "part"], "near").collect()
+    assert len(found) == 6000 and all(r.near for r in found if r.id % 3 == 0)
+    assert sum(r.near for r in found) < 2010
+    assert not any(r.near for r in add_may_match(rows, keys.limit(0), ["id"], "near").collect())
+
+
 def test_similar_texts_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BUCKET_ROWS", 8)
     monkeypatch.setattr(jaccard, "FAMILY_ROWS", 16)
